@@ -1,0 +1,76 @@
+"""Joins that stay balanced when one key holds a large share of the rows.
+
+A sort-merge join sends every row of one key to one task. The tracker's data
+has such keys: a robot visit can hold a large fraction of all hits, and a few
+dictionary entries (home pages, event vocabularies) are referenced by almost
+every hit. :func:`left_join_hot_split` finds those keys by counting, joins
+their rows against a broadcast copy of just the matching dimension rows, and
+leaves all other keys to the ordinary shuffle join.
+
+The broadcast is bounded by construction: a key is hot only when it holds
+more than ``total / max_hot_keys`` rows, so there are fewer than
+``max_hot_keys`` hot keys, and the dimension side holds at most one row per
+key.
+"""
+
+from __future__ import annotations
+
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+_HOT = "__hot_key"
+
+
+@dataclass(frozen=True)
+class HotKeyPolicy:
+    """When a key counts as hot.
+
+    ``min_rows``: a key below this many rows never needs splitting; it is
+    about what one task handles comfortably. ``max_hot_keys``: the most keys
+    ever treated as hot, which bounds the broadcast dimension rows.
+    """
+
+    min_rows: int = 1_000_000
+    max_hot_keys: int = 10_000
+
+
+def hot_keys(df: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
+    """Keys of ``df[key]`` holding more than the hot threshold of rows.
+
+    Runs one small job to learn the total row count; the key counts are
+    partially aggregated in each task, so a hot key is reduced to one row per
+    task before any shuffle. The returned frame has fewer than
+    ``policy.max_hot_keys`` rows.
+    """
+    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
+    threshold = max(policy.min_rows, -(-total // policy.max_hot_keys))
+    return counts.where(F.col("count") > F.lit(threshold)).select(key)
+
+
+def left_join_hot_split(
+    big: DataFrame,
+    dim: DataFrame,
+    key: str,
+    policy: HotKeyPolicy | None = None,
+    dim_key: str | None = None,
+) -> DataFrame:
+    """``big`` left-joined to ``dim`` (unique in its key) on ``key``.
+
+    Rows of hot keys meet a broadcast of their (few) dimension rows; the rest
+    go through the ordinary join, which Spark plans as a broadcast or a
+    sort-merge join from the sizes it sees. The output holds exactly the rows
+    and columns of ``big.join(dim, key, "left")``.
+    """
+    policy = policy or HotKeyPolicy()
+    dim_key = dim_key or key
+    if dim_key != key:
+        dim = dim.withColumnRenamed(dim_key, key)
+    hot = hot_keys(big, key, policy).withColumn(_HOT, F.lit(True))
+    marked = big.join(F.broadcast(hot), key, "left")
+    hot_dim = dim.join(F.broadcast(hot.select(key)), key, "left_semi")
+    hot_rows = marked.where(F.col(_HOT)).drop(_HOT).join(F.broadcast(hot_dim), key, "left")
+    cold_rows = marked.where(F.col(_HOT).isNull()).drop(_HOT).join(dim, key, "left")
+    return hot_rows.unionByName(cold_rows)
