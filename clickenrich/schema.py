@@ -52,8 +52,23 @@ NOTIFICATIONS_DDL = (
 )
 
 
+_TYPES = {
+    "bigint": T.LongType(),
+    "int": T.IntegerType(),
+    "string": T.StringType(),
+    "binary": T.BinaryType(),
+    "double": T.DoubleType(),
+    "timestamp_ntz": T.TimestampNTZType(),
+}
+
+
 def _struct(ddl: str) -> T.StructType:
-    return T.StructType.fromDDL(ddl)
+    """StructType of a flat ``name type, ...`` list (no session needed)."""
+    fields = []
+    for item in ddl.split(","):
+        name, type_name = item.split()
+        fields.append(T.StructField(name, _TYPES[type_name], True))
+    return T.StructType(fields)
 
 
 HITS_SCHEMA = _struct(HITS_DDL)
