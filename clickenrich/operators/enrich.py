@@ -45,8 +45,22 @@ def enriched_visits(visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
     ``visits`` already holds one current state per visit.
     """
     state = visits if current else current_visits(visits)
+    return _visit_half(state, actions, ["idvisit"], strategy, policy)
+
+
+def enriched_visit_states(visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
+                          policy: HotKeyPolicy | None = None) -> DataFrame:
+    """The visit half for every recorded state, one row per
+    ``(idvisit, visit_last_action_time)``: what a document built while that
+    state was the latest one would carry."""
+    states = visits.dropDuplicates(["idvisit", "visit_last_action_time"])
+    return _visit_half(states, actions, ["idvisit", "visit_last_action_time"], strategy, policy)
+
+
+def _visit_half(state: DataFrame, actions: DataFrame, key: list[str], strategy: str,
+                policy: HotKeyPolicy | None) -> DataFrame:
     decoded = state.select(
-        "idvisit",
+        *key,
         "user_id",
         config_fingerprint("config_id").alias("config_id"),
         *[r.key for r in VISIT_ROLES],
@@ -54,9 +68,10 @@ def enriched_visits(visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
         datetime_text_to_timestamp("visit_first_action_time").alias("visit_first_action_time"),
         *VISIT_COPIED,
     )
-    keep = ["idvisit", "user_id", "config_id", "location_ip", "visit_first_action_time", *VISIT_COPIED]
-    resolved = resolve_visit_roles(decoded, actions, keep=keep, strategy=strategy, policy=policy)
-    return resolved.select("idvisit", *VISIT_DOCUMENT_FIELDS)
+    keep = [*key, "user_id", "config_id", "location_ip", "visit_first_action_time", *VISIT_COPIED]
+    resolved = resolve_visit_roles(decoded, actions, keep=keep, strategy=strategy, policy=policy,
+                                   row_key=key)
+    return resolved.select(*key, *VISIT_DOCUMENT_FIELDS)
 
 
 def hit_half(hits: DataFrame, actions: DataFrame, strategy: str = AUTO,

@@ -83,9 +83,9 @@ def _resolve_broadcast(rows: DataFrame, dictionary: DataFrame, roles: Sequence[R
 
 
 def _resolve_shuffle(rows: DataFrame, dictionary: DataFrame, roles: Sequence[Role],
-                     row_key: str, keep: Sequence[str], policy: HotKeyPolicy | None) -> DataFrame:
+                     row_key: Sequence[str], keep: Sequence[str], policy: HotKeyPolicy | None) -> DataFrame:
     refs = rows.select(
-        row_key,
+        *row_key,
         F.inline(F.array(*[
             F.struct(F.lit(i).alias("role"), F.col(r.key).cast("bigint").alias("key"))
             for i, r in enumerate(roles)
@@ -93,12 +93,12 @@ def _resolve_shuffle(rows: DataFrame, dictionary: DataFrame, roles: Sequence[Rol
     ).where(F.col("key").isNotNull())
     dim = dictionary.withColumnRenamed("idaction", "key")
     resolved = left_join_hot_split(refs, dim, "key", policy)
-    packed = resolved.groupBy(row_key).agg(
+    packed = resolved.groupBy(*row_key).agg(
         F.map_from_entries(F.collect_list(F.struct(
             F.col("role"), F.struct("name", "type", "url_prefix"),
         ))).alias("__found")
     )
-    out = rows.join(packed, row_key, "left")
+    out = rows.join(packed, list(row_key), "left")
     outputs: list[F.Column] = []
     for i, role in enumerate(roles):
         hit = F.col("__found").getItem(F.lit(i))
@@ -111,16 +111,18 @@ def resolve_roles(
     rows: DataFrame,
     actions: DataFrame,
     roles: Sequence[Role],
-    row_key: str,
+    row_key: str | Sequence[str],
     keep: Sequence[str] | None = None,
     strategy: str = AUTO,
     policy: HotKeyPolicy | None = None,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
-    """``rows`` (unique in ``row_key``) with every role's id, name and type.
+    """``rows`` (unique in ``row_key``, one column or several) with every
+    role's id, name and type.
 
     ``keep`` lists the columns of ``rows`` to carry through (default: all).
     """
+    row_key = [row_key] if isinstance(row_key, str) else list(row_key)
     keep = list(keep) if keep is not None else list(rows.columns)
     dictionary = action_dictionary(actions)
     plan = choose_strategy(actions, strategy, broadcast_limit)
@@ -136,9 +138,11 @@ def resolve_hit_roles(hits: DataFrame, actions: DataFrame, keep: Sequence[str] =
 
 
 def resolve_visit_roles(visits: DataFrame, actions: DataFrame, keep: Sequence[str] = ("idvisit",),
-                        strategy: str = AUTO, policy: HotKeyPolicy | None = None) -> DataFrame:
-    """Visits (one row per idvisit) with their entry and exit roles resolved."""
-    return resolve_roles(visits, actions, VISIT_ROLES, "idvisit", keep, strategy, policy)
+                        strategy: str = AUTO, policy: HotKeyPolicy | None = None,
+                        row_key: str | Sequence[str] = "idvisit") -> DataFrame:
+    """Visits (one row per ``row_key``, by default one per idvisit) with
+    their entry and exit roles resolved."""
+    return resolve_roles(visits, actions, VISIT_ROLES, row_key, keep, strategy, policy)
 
 
 def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame,

@@ -12,7 +12,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickenrich.functions.decode import visitor_id_text
-from clickenrich.operators.enrich import attach_visit_half, enriched_visits, hit_half
+from clickenrich.operators.asof import visit_state_as_of
+from clickenrich.operators.enrich import (
+    attach_visit_half,
+    enriched_visit_states,
+    enriched_visits,
+    hit_half,
+    visit_state_times,
+)
 from clickenrich.operators.lookups import AUTO, resolve_roles
 from clickenrich.operators.notifications import match_hits, unannounced_hits
 from clickenrich.operators.snapshots import current_visits, distinct_hits
@@ -82,3 +89,43 @@ def notification_page_views(notifications: DataFrame, hits: DataFrame, visits: D
         "msg_id", "idlink_va", "url", "page_title",
         visitor_id_text("idvisitor").alias("idvisitor"), "location_country",
     )
+
+
+def _live_requests(notifications: DataFrame, hits: DataFrame, visits: DataFrame) -> DataFrame:
+    """``(msg_id, idlink_va, idvisit, received_at, seen_state_time)`` for every
+    match: the visit state recorded when the message arrived."""
+    matches = match_hits(notifications, hits, keep=("received_at",)).select("msg_id", "idlink_va", "received_at")
+    hit_visits = hits.select("idlink_va", "idvisit").dropDuplicates(["idlink_va"])
+    requests = matches.join(hit_visits, "idlink_va", "inner")
+    return visit_state_as_of(requests, visits, at="received_at", key=["msg_id", "idlink_va"])
+
+
+def live_lookup_documents(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
+                          actions: DataFrame, strategy: str = AUTO,
+                          policy: HotKeyPolicy | None = None) -> DataFrame:
+    """One document per accepted message and matching hit, with the visit as
+    recorded when the message arrived (the latest state not after its
+    arrival), as a stream reading the live visit table would build it.
+    Columns: ``msg_id``, the 112 fields, ``visit_state_time`` (the state used)."""
+    requests = _live_requests(notifications, hits, visits)
+    half = hit_half(distinct_hits(hits).join(requests.select("idlink_va").distinct(), "idlink_va", "left_semi"),
+                    actions, strategy, policy, distinct=True)
+    wanted = requests.select("idvisit").distinct()
+    states = enriched_visit_states(visits.join(wanted, "idvisit", "left_semi"), actions, strategy, policy)
+    states = states.withColumnRenamed("visit_last_action_time", "seen_state_time")
+    docs = (
+        requests.select("msg_id", "idlink_va", "seen_state_time")
+        .join(half, "idlink_va", "inner")
+        .join(states, ["idvisit", "seen_state_time"], "left")
+    )
+    return docs.select("msg_id", *DOCUMENT_FIELDS, F.col("seen_state_time").alias("visit_state_time"))
+
+
+def stale_live_documents(notifications: DataFrame, hits: DataFrame, visits: DataFrame) -> DataFrame:
+    """Live documents whose visit changed after the message was processed:
+    the state seen at arrival differs from the visit's latest state."""
+    requests = _live_requests(notifications, hits, visits)
+    latest = visit_state_times(visits).withColumnRenamed("visit_state_time", "current_state_time")
+    joined = left_join_hot_split(requests, latest, "idvisit")
+    return joined.where(~F.col("seen_state_time").eqNullSafe(F.col("current_state_time"))).select(
+        "msg_id", "idlink_va", "idvisit", "seen_state_time", "current_state_time")
