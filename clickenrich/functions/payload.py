@@ -14,7 +14,7 @@ no Python is involved.
 
 from __future__ import annotations
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickenrich.functions.columns import as_column
@@ -55,16 +55,41 @@ def parse_payload(value: Column | str) -> Column:
 
     ``reason`` is null for a usable payload and one of ``empty``,
     ``malformed`` or ``missing_uuid`` otherwise; ``uuid`` is null unless the
-    payload is usable.
+    payload is usable. On a DataFrame prefer :func:`with_parsed_payload`,
+    which reads each payload only twice.
     """
     value = as_column(value)
     member = F.from_json(value, "uuid string", _STRICT_JSON).getField("uuid")
-    blank = _is_blank(value)
-    well_formed = _is_single_object(value)
-    reason = (
+    reason = _reason(_is_blank(value), _is_single_object(value), member)
+    return F.struct(F.when(reason.isNull(), member).alias("uuid"), reason.alias("reason"))
+
+
+def _reason(blank: Column, single: Column, member: Column) -> Column:
+    return (
         F.when(blank, F.lit(EMPTY))
-        .when(~well_formed, F.lit(MALFORMED))
+        .when(~single, F.lit(MALFORMED))
         .when(member.isNull(), F.lit(MISSING_UUID))
     )
-    uuid = F.when(reason.isNull(), member)
-    return F.struct(uuid.alias("uuid"), reason.alias("reason"))
+
+
+def with_parsed_payload(df: DataFrame, value: str = "value") -> DataFrame:
+    """``df`` with ``uuid`` and ``reason`` columns decoded from ``value``.
+
+    The two JSON readings are made once per message, into their own
+    columns, before the outcome is derived from them (a single CASE
+    expression would re-evaluate them per branch).
+    """
+    v = F.col(value)
+    # The readings are produced by a generator, which later filters cannot be
+    # pushed below; otherwise the optimizer would copy the JSON readings into
+    # every filter and join condition that tests the outcome.
+    readings = F.struct(
+        F.from_json(v, "uuid string", _STRICT_JSON).getField("uuid").alias("__member"),
+        _is_single_object(v).alias("__single"),
+        _is_blank(v).alias("__blank"),
+    )
+    staged = df.select("*", F.inline(F.array(readings)))
+    reason = _reason(F.col("__blank"), F.col("__single"), F.col("__member"))
+    return staged.withColumn("reason", reason).withColumn(
+        "uuid", F.when(F.col("reason").isNull(), F.col("__member"))
+    ).drop("__member", "__single", "__blank")

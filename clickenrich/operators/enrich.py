@@ -18,7 +18,7 @@ from clickenrich.functions.decode import (
     ipv4_text,
     visitor_id_text,
 )
-from clickenrich.operators.lookups import AUTO, resolve_hit_roles, resolve_visit_roles
+from clickenrich.operators.lookups import AUTO, choose_strategy, resolve_hit_roles, resolve_visit_roles
 from clickenrich.operators.snapshots import current_visits, distinct_hits
 from clickenrich.plans.skew import HotKeyPolicy, left_join_hot_split
 from clickenrich.schema import (
@@ -85,13 +85,15 @@ def hit_half(hits: DataFrame, actions: DataFrame, strategy: str = AUTO,
 
 
 def attach_visit_half(hit_rows: DataFrame, visit_half: DataFrame,
-                      policy: HotKeyPolicy | None = None) -> DataFrame:
+                      policy: HotKeyPolicy | None = None,
+                      key_source: DataFrame | None = None) -> DataFrame:
     """Hit rows left-joined to the visit half on ``idvisit``, laid out as documents.
 
     A visit holding a large share of the hits (a robot) is joined through a
     bounded broadcast of its single visit row, so no task receives all of it.
+    ``key_source``: a narrow frame of the hits' ``idvisit`` to count visits on.
     """
-    joined = left_join_hot_split(hit_rows, visit_half, "idvisit", policy)
+    joined = left_join_hot_split(hit_rows, visit_half, "idvisit", policy, key_source, spread=["idlink_va"])
     extra = [c for c in hit_rows.columns if c not in DOCUMENT_FIELDS]
     return joined.select(*DOCUMENT_FIELDS, *extra)
 
@@ -99,10 +101,12 @@ def attach_visit_half(hit_rows: DataFrame, visit_half: DataFrame,
 def enrich_hits(hits: DataFrame, visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
                 policy: HotKeyPolicy | None = None) -> DataFrame:
     """Every distinct hit as one 112-field document (the backfill)."""
+    strategy = choose_strategy(actions, strategy)
     return attach_visit_half(
         hit_half(hits, actions, strategy, policy),
         enriched_visits(visits, actions, strategy, policy),
         policy,
+        key_source=hits.select("idvisit"),
     )
 
 
@@ -117,7 +121,8 @@ def attach_visit(hits: DataFrame, visits: DataFrame, policy: HotKeyPolicy | None
     """Each distinct hit with the time of its visit's current state (null
     when the visit is missing; the hit is kept)."""
     h = hits.select("idlink_va", "idvisit").dropDuplicates(["idlink_va"])
-    return left_join_hot_split(h, visit_state_times(visits), "idvisit", policy).select(
+    return left_join_hot_split(h, visit_state_times(visits), "idvisit", policy,
+                               hits.select("idvisit"), spread=["idlink_va"]).select(
         "idlink_va", "idvisit", "visit_state_time")
 
 
@@ -130,7 +135,7 @@ def hits_without_visit(hits: DataFrame, visits: DataFrame,
     known = visits.select("idvisit").distinct().withColumn("__present", F.lit(True))
     h = hits.select("idlink_va", "idvisit", "server_time").dropDuplicates(["idlink_va"])
     return (
-        left_join_hot_split(h, known, "idvisit", policy)
+        left_join_hot_split(h, known, "idvisit", policy, hits.select("idvisit"), spread=["idlink_va"])
         .where(F.col("__present").isNull())
         .select("idlink_va", "idvisit", "server_time")
     )

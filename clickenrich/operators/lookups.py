@@ -92,7 +92,7 @@ def _resolve_shuffle(rows: DataFrame, dictionary: DataFrame, roles: Sequence[Rol
         ])),
     ).where(F.col("key").isNotNull())
     dim = dictionary.withColumnRenamed("idaction", "key")
-    resolved = left_join_hot_split(refs, dim, "key", policy)
+    resolved = left_join_hot_split(refs, dim, "key", policy, spread=[*row_key, "role"])
     packed = resolved.groupBy(*row_key).agg(
         F.map_from_entries(F.collect_list(F.struct(
             F.col("role"), F.struct("name", "type", "url_prefix"),
@@ -155,17 +155,18 @@ def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame,
     never pile up in one task), and the others are matched against the
     dictionary once, with hot entries through a bounded broadcast.
     """
-    def refs(df: DataFrame, roles: Sequence[Role]) -> DataFrame:
-        return df.select(F.inline(F.array(*[
+    def refs(df: DataFrame, row: str, roles: Sequence[Role]) -> DataFrame:
+        return df.select(F.col(row).alias("row"), F.inline(F.array(*[
             F.struct(F.lit(r.name).alias("role"), F.col(r.key).cast("bigint").alias("key"))
             for r in roles
         ])))
 
-    all_refs = refs(hits, HIT_ROLES).unionByName(refs(visits, VISIT_ROLES))
+    all_refs = refs(hits, "idlink_va", HIT_ROLES).unionByName(refs(visits, "idvisit", VISIT_ROLES))
     nulls = all_refs.groupBy("role").agg(
         F.count_if(F.col("key").isNull()).alias("null_rows"))
     known = action_dictionary(actions).select(F.col("idaction").alias("key"), F.lit(True).alias("known"))
-    matched = left_join_hot_split(all_refs.where(F.col("key").isNotNull()), known, "key", policy)
+    matched = left_join_hot_split(all_refs.where(F.col("key").isNotNull()), known, "key", policy,
+                                  spread=["row", "role"])
     dangling = matched.where(F.col("known").isNull()).groupBy("role").agg(
         F.count(F.lit(1)).alias("dangling_rows"),
         F.count_distinct("key").alias("dangling_keys"),

@@ -15,15 +15,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.functions.payload import EMPTY, MALFORMED, MISSING_UUID, parse_payload
+from clickenrich.functions.payload import EMPTY, MALFORMED, MISSING_UUID, with_parsed_payload
+from clickenrich.plans.partitioning import spread_small_input
 
 
 def parse_notifications(notifications: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per message: ``msg_id``, ``uuid``, ``reason`` (null when accepted),
     plus any ``keep`` columns of the message. No shuffle."""
-    return notifications.select(
-        "msg_id", *keep, parse_payload("value").alias("p")
-    ).select("msg_id", F.col("p.uuid").alias("uuid"), F.col("p.reason").alias("reason"), *keep)
+    messages = spread_small_input(notifications.select("msg_id", "value", *[k for k in keep if k != "value"]))
+    return with_parsed_payload(messages).select("msg_id", "uuid", "reason", *keep)
 
 
 def reject_notifications(notifications: DataFrame) -> DataFrame:
@@ -95,15 +95,16 @@ def notification_outcomes(notifications: DataFrame, hits: DataFrame) -> DataFram
     parsed = parse_notifications(notifications)
     keys = announced_hit_keys(hits)
     per_uuid = keys.groupBy("kafka_push_uuid").agg(F.count(F.lit(1)).alias("hits"))
-    joined = parsed.join(per_uuid, parsed["uuid"] == per_uuid["kafka_push_uuid"], "left")
-    outcome = F.coalesce(
-        F.col("reason"),
-        F.when(F.col("hits").isNull(), F.lit("unmatched")).otherwise(F.lit("matched")),
-    )
-    counted = joined.groupBy(outcome.alias("outcome")).agg(
-        F.count(F.lit(1)).alias("messages"),
-        F.coalesce(F.sum("hits"), F.lit(0)).cast("bigint").alias("documents"),
-    )
+    # Only accepted messages take part in the join: rejected ones have no
+    # uuid, and null keys would all meet in one task.
+    accepted = parsed.where(F.col("reason").isNull())
+    joined = accepted.join(per_uuid, accepted["uuid"] == per_uuid["kafka_push_uuid"], "left")
+    matched = joined.groupBy(
+        F.when(F.col("hits").isNull(), F.lit("unmatched")).otherwise(F.lit("matched")).alias("outcome")
+    ).agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("hits"), F.lit(0)).alias("documents"))
+    rejected = parsed.where(F.col("reason").isNotNull()).groupBy(F.col("reason").alias("outcome")).agg(
+        F.count(F.lit(1)).alias("messages"), F.lit(0).cast("bigint").alias("documents"))
+    counted = matched.unionByName(rejected)
     spark = notifications.sparkSession
     names = spark.createDataFrame(
         [(o, i) for i, o in enumerate((EMPTY, MALFORMED, MISSING_UUID, "unmatched", "matched"))],
@@ -158,10 +159,7 @@ def announcement_delay(notifications: DataFrame, hits: DataFrame) -> DataFrame:
     message's arrival (fractions kept; negative when the message came first)."""
     matches = match_hits(notifications, hits, keep=("received_at",))
     times = hits.select("idlink_va", "server_time").dropDuplicates(["idlink_va"])
-    seconds = (
-        F.unix_micros(F.col("received_at").cast("timestamp"))
-        - F.unix_micros(F.col("server_time").cast("timestamp"))
-    ) / F.lit(1_000_000.0)
+    seconds = F.timestamp_diff("MICROSECOND", F.col("server_time"), F.col("received_at")) / F.lit(1_000_000.0)
     return matches.join(times, "idlink_va", "inner").select(
         "msg_id", "idlink_va", seconds.cast("double").alias("delay_seconds"))
 

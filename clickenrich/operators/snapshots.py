@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickenrich.plans.partitioning import spread_small_input
 from clickenrich.schema import HITS_SCHEMA, VISITS_SCHEMA
 
 
@@ -18,8 +19,11 @@ def distinct_hits(hits: DataFrame) -> DataFrame:
     """Each hit once (one row per ``idlink_va``), all columns as stored.
 
     One shuffle on ``idlink_va``; ids are unique, so the exchange is even.
+    Copies are rare, so nothing is gained by combining before the shuffle:
+    the rows are exchanged first and the copies dropped in parallel after it.
     """
-    return hits.dropDuplicates(["idlink_va"]).select([f.name for f in HITS_SCHEMA.fields])
+    return hits.repartition("idlink_va").dropDuplicates(["idlink_va"]).select(
+        [f.name for f in HITS_SCHEMA.fields])
 
 
 def distinct_visit_states(visits: DataFrame) -> DataFrame:
@@ -39,7 +43,7 @@ def current_visits(visits: DataFrame) -> DataFrame:
     """
     cols = [f.name for f in VISITS_SCHEMA.fields]
     state = F.struct(*[F.col(c) for c in cols])
-    latest = visits.groupBy("idvisit").agg(F.max_by(state, F.col("visit_last_action_time")).alias("s"))
+    latest = spread_small_input(visits).groupBy("idvisit").agg(F.max_by(state, F.col("visit_last_action_time")).alias("s"))
     return latest.select([F.col("s").getField(c).alias(c) for c in cols])
 
 

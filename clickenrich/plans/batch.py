@@ -20,7 +20,7 @@ from clickenrich.operators.enrich import (
     hit_half,
     visit_state_times,
 )
-from clickenrich.operators.lookups import AUTO, resolve_roles
+from clickenrich.operators.lookups import AUTO, choose_strategy, resolve_roles
 from clickenrich.operators.notifications import match_hits, unannounced_hits
 from clickenrich.operators.snapshots import current_visits, distinct_hits
 from clickenrich.plans.skew import HotKeyPolicy, left_join_hot_split
@@ -29,13 +29,18 @@ from clickenrich.schema import DOCUMENT_FIELDS, HIT_ROLES
 
 def documents_for_hits(hit_ids: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
                        strategy: str = AUTO, policy: HotKeyPolicy | None = None) -> DataFrame:
-    """Documents of the distinct hits whose ``idlink_va`` is in ``hit_ids``."""
+    """Documents of the distinct hits whose ``idlink_va`` is in ``hit_ids``.
+
+    The visit table is pruned to the visits of those hits before its
+    current states are taken, and the dictionary plan is chosen once."""
+    strategy = choose_strategy(actions, strategy)
     wanted = hit_ids.select("idlink_va").distinct()
     chosen = distinct_hits(hits).join(wanted, "idlink_va", "left_semi")
     half = hit_half(chosen, actions, strategy, policy, distinct=True)
-    wanted_visits = half.select("idvisit").distinct()
+    wanted_visits = chosen.select("idvisit").distinct()
     visit_rows = visits.join(wanted_visits, "idvisit", "left_semi")
-    return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy, policy), policy)
+    return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy, policy), policy,
+                             key_source=chosen.select("idvisit"))
 
 
 def batch_enrich_notifications(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
@@ -79,12 +84,14 @@ def notification_page_views(notifications: DataFrame, hits: DataFrame, visits: D
         .dropDuplicates(["idlink_va"])
         .join(wanted, "idlink_va", "left_semi")
     )
+    strategy = choose_strategy(actions, strategy)
     roles = [r for r in HIT_ROLES if r.name in ("url", "page_title")]
     named = resolve_roles(chosen, actions, roles, "idlink_va",
                           keep=["idlink_va", "idvisit", "idvisitor"], strategy=strategy, policy=policy)
     countries = current_visits(visits.join(chosen.select("idvisit").distinct(), "idvisit", "left_semi")) \
         .select("idvisit", "location_country")
-    with_country = left_join_hot_split(named, countries, "idvisit", policy)
+    with_country = left_join_hot_split(named, countries, "idvisit", policy, chosen.select("idvisit"),
+                                       spread=["idlink_va"])
     return matches.join(with_country, "idlink_va", "inner").select(
         "msg_id", "idlink_va", "url", "page_title",
         visitor_id_text("idvisitor").alias("idvisitor"), "location_country",
@@ -107,6 +114,7 @@ def live_lookup_documents(notifications: DataFrame, hits: DataFrame, visits: Dat
     recorded when the message arrived (the latest state not after its
     arrival), as a stream reading the live visit table would build it.
     Columns: ``msg_id``, the 112 fields, ``visit_state_time`` (the state used)."""
+    strategy = choose_strategy(actions, strategy)
     requests = _live_requests(notifications, hits, visits)
     half = hit_half(distinct_hits(hits).join(requests.select("idlink_va").distinct(), "idlink_va", "left_semi"),
                     actions, strategy, policy, distinct=True)
@@ -126,6 +134,7 @@ def stale_live_documents(notifications: DataFrame, hits: DataFrame, visits: Data
     the state seen at arrival differs from the visit's latest state."""
     requests = _live_requests(notifications, hits, visits)
     latest = visit_state_times(visits).withColumnRenamed("visit_state_time", "current_state_time")
-    joined = left_join_hot_split(requests, latest, "idvisit")
+    joined = left_join_hot_split(requests, latest, "idvisit", key_source=hits.select("idvisit"),
+                                 spread=["msg_id", "idlink_va"])
     return joined.where(~F.col("seen_state_time").eqNullSafe(F.col("current_state_time"))).select(
         "msg_id", "idlink_va", "idvisit", "seen_state_time", "current_state_time")

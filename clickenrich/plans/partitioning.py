@@ -1,0 +1,20 @@
+"""Input partitioning helpers."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+
+def spread_small_input(df: DataFrame) -> DataFrame:
+    """``df`` spread over all cores when its source gives fewer splits than
+    the cluster's default parallelism (a single small file, one row group).
+
+    Row-by-row work that precedes the first shuffle (payload parsing,
+    partial aggregation of wide rows) then runs on every core. A large input
+    already has enough splits and is returned unchanged, so no shuffle is
+    added at scale. Looking at the split count plans the scan but runs no job.
+    """
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= parallelism:
+        return df
+    return df.repartition(parallelism)

@@ -1,53 +1,65 @@
 """Joins that stay balanced when one key holds a large share of the rows.
 
-A sort-merge join sends every row of one key to one task. The tracker's data
+A shuffle join sends every row of one key to one task. The tracker's data
 has such keys: a robot visit can hold a large fraction of all hits, and a few
 dictionary entries (home pages, event vocabularies) are referenced by almost
-every hit. :func:`left_join_hot_split` finds those keys by counting, joins
-their rows against a broadcast copy of just the matching dimension rows, and
-leaves all other keys to the ordinary shuffle join.
-
-The broadcast is bounded by construction: a key is hot only when it holds
-more than ``total / max_hot_keys`` rows, so there are fewer than
-``max_hot_keys`` hot keys, and the dimension side holds at most one row per
-key.
+every hit. :func:`left_join_hot_split` finds those keys by counting and
+salts them: the rows of a hot key are spread over several join keys
+``(key, salt)``, and the key's single dimension row is replicated once per
+salt. Cold keys keep salt 0 and are joined as usual, in the same join.
+
+Everything is bounded by construction: a key is hot only when it holds more
+than ``total / max_hot_keys`` rows, so there are fewer than ``max_hot_keys``
+hot keys; each is split into at most ``max_splits`` parts, so the replicated
+dimension rows number at most ``max_hot_keys * max_splits``.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-_HOT = "__hot_key"
+_SPLITS = "__splits"
+_SALT = "__salt"
 
 
 @dataclass(frozen=True)
 class HotKeyPolicy:
-    """When a key counts as hot.
+    """When a key counts as hot and how far it is spread.
 
-    ``min_rows``: a key below this many rows never needs splitting; it is
-    about what one task handles comfortably. ``max_hot_keys``: the most keys
-    ever treated as hot, which bounds the broadcast dimension rows.
+    ``min_rows``: rows one task handles comfortably; a key below it is never
+    split, and a hot key gets one split per ``min_rows`` rows. ``max_hot_keys``
+    bounds the number of hot keys, ``max_splits`` the splits of one key.
+    ``null_splits``: rows with a null key match nothing, so they are spread
+    over this many salts instead of landing in one task.
     """
 
     min_rows: int = 1_000_000
     max_hot_keys: int = 10_000
+    max_splits: int = 256
+    null_splits: int = 64
 
 
 def hot_keys(df: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
-    """Keys of ``df[key]`` holding more than the hot threshold of rows.
+    """``(key, __splits)`` for the keys of ``df`` holding more than the hot
+    threshold of rows; fewer than ``policy.max_hot_keys`` rows.
 
-    Runs one small job to learn the total row count; the key counts are
+    Runs one small job to learn the total row count. The key counts are
     partially aggregated in each task, so a hot key is reduced to one row per
-    task before any shuffle. The returned frame has fewer than
-    ``policy.max_hot_keys`` rows.
+    task before any shuffle.
     """
     counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
     total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
     threshold = max(policy.min_rows, -(-total // policy.max_hot_keys))
-    return counts.where(F.col("count") > F.lit(threshold)).select(key)
+    splits = F.least(F.ceil(F.col("count") / F.lit(policy.min_rows)), F.lit(policy.max_splits))
+    return counts.where(F.col("count") > F.lit(threshold)).select(key, splits.cast("int").alias(_SPLITS))
+
+
+def _spread_hash(df: DataFrame, spread: list[str] | None) -> Column:
+    cols = spread if spread else df.columns
+    return F.xxhash64(*[F.col(c) for c in cols])
 
 
 def left_join_hot_split(
@@ -55,22 +67,34 @@ def left_join_hot_split(
     dim: DataFrame,
     key: str,
     policy: HotKeyPolicy | None = None,
-    dim_key: str | None = None,
+    key_source: DataFrame | None = None,
+    spread: list[str] | None = None,
 ) -> DataFrame:
-    """``big`` left-joined to ``dim`` (unique in its key) on ``key``.
-
-    Rows of hot keys meet a broadcast of their (few) dimension rows; the rest
-    go through the ordinary join, which Spark plans as a broadcast or a
-    sort-merge join from the sizes it sees. The output holds exactly the rows
-    and columns of ``big.join(dim, key, "left")``.
+    """``big`` left-joined to ``dim`` (unique in ``key``) on ``key``.
+
+    The output holds exactly the rows and columns of
+    ``big.join(dim, key, "left")``; Spark still chooses between a broadcast
+    and a sort-merge join from the sizes it sees, but no join task receives
+    more than about ``policy.min_rows`` rows of one key.
+
+    ``key_source``: a cheaper frame with the same key distribution (for
+    example the key column of the raw table ``big`` was built from); the key
+    counts are taken from it instead of computing ``big`` twice.
+    ``spread``: columns of ``big`` whose hash picks a row's salt (default: all).
+    The salt is a pure function of the row, so a retried task sends every row
+    to the same place again.
     """
     policy = policy or HotKeyPolicy()
-    dim_key = dim_key or key
-    if dim_key != key:
-        dim = dim.withColumnRenamed(dim_key, key)
-    hot = hot_keys(big, key, policy).withColumn(_HOT, F.lit(True))
-    marked = big.join(F.broadcast(hot), key, "left")
-    hot_dim = dim.join(F.broadcast(hot.select(key)), key, "left_semi")
-    hot_rows = marked.where(F.col(_HOT)).drop(_HOT).join(F.broadcast(hot_dim), key, "left")
-    cold_rows = marked.where(F.col(_HOT).isNull()).drop(_HOT).join(dim, key, "left")
-    return hot_rows.unionByName(cold_rows)
+    source = key_source if key_source is not None else big.select(key)
+    hot = F.broadcast(hot_keys(source, key, policy))
+    h = _spread_hash(big, spread)
+    salt = F.when(
+        F.col(key).isNull(), F.pmod(h, F.lit(policy.null_splits))
+    ).otherwise(F.pmod(h, F.coalesce(F.col(_SPLITS), F.lit(1)).cast("long")))
+    salted_big = big.join(hot, key, "left").withColumn(_SALT, salt.cast("int")).drop(_SPLITS)
+    salted_dim = (
+        dim.join(hot, key, "left")
+        .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SPLITS), F.lit(1)) - 1)))
+        .drop(_SPLITS)
+    )
+    return salted_big.join(salted_dim, [key, _SALT], "left").drop(_SALT)
