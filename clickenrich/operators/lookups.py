@@ -101,7 +101,7 @@ def _resolve_shuffle(rows: DataFrame, dictionary: DataFrame, roles: Sequence[Rol
     out = rows.join(packed, list(row_key), "left")
     outputs: list[F.Column] = []
     for i, role in enumerate(roles):
-        hit = F.col("__found").getItem(F.lit(i))
+        hit = F.col("__found")[F.lit(i)]
         outputs += _role_outputs(role, F.col(role.key), hit.getField("name"),
                                  hit.getField("type"), hit.getField("url_prefix"))
     return out.select([F.col(c) for c in keep] + outputs)

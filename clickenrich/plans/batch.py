@@ -15,6 +15,7 @@ from clickenrich.functions.decode import visitor_id_text
 from clickenrich.operators.asof import visit_state_as_of
 from clickenrich.operators.enrich import (
     attach_visit_half,
+    enrich_hits,
     enriched_visit_states,
     enriched_visits,
     hit_half,
@@ -43,23 +44,35 @@ def documents_for_hits(hit_ids: DataFrame, hits: DataFrame, visits: DataFrame, a
                              key_source=chosen.select("idvisit"))
 
 
+def _documents(matches: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
+               strategy: str, policy: HotKeyPolicy | None, prune: bool) -> DataFrame:
+    if prune:
+        docs = documents_for_hits(matches, hits, visits, actions, strategy, policy)
+    else:
+        docs = enrich_hits(hits, visits, actions, strategy, policy)
+    return matches.join(docs, "idlink_va", "inner").select("msg_id", *DOCUMENT_FIELDS)
+
+
 def batch_enrich_notifications(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
                                actions: DataFrame, strategy: str = AUTO,
-                               policy: HotKeyPolicy | None = None) -> DataFrame:
+                               policy: HotKeyPolicy | None = None, prune: bool = False) -> DataFrame:
     """One document per accepted message and matching hit: ``msg_id`` then
-    the 112 fields. A message re-sent under a new id gives a second document."""
+    the 112 fields. A message re-sent under a new id gives a second document.
+
+    ``prune``: build documents only for the matched hits. Worth it for a
+    small batch of messages against a large hit log (a micro-batch); a
+    replay of the whole log matches most hits, so it enriches all of them
+    once and pairs them with the matches by hit id."""
     matches = match_hits(notifications, hits).select("msg_id", "idlink_va")
-    docs = documents_for_hits(matches, hits, visits, actions, strategy, policy)
-    return matches.join(docs, "idlink_va", "inner").select("msg_id", *DOCUMENT_FIELDS)
+    return _documents(matches, hits, visits, actions, strategy, policy, prune)
 
 
 def first_match_documents(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
                           actions: DataFrame, strategy: str = AUTO,
-                          policy: HotKeyPolicy | None = None) -> DataFrame:
+                          policy: HotKeyPolicy | None = None, prune: bool = False) -> DataFrame:
     """One document per accepted message that matches: its lowest hit id."""
     matches = match_hits(notifications, hits).groupBy("msg_id").agg(F.min("idlink_va").alias("idlink_va"))
-    docs = documents_for_hits(matches, hits, visits, actions, strategy, policy)
-    return matches.join(docs, "idlink_va", "inner").select("msg_id", *DOCUMENT_FIELDS)
+    return _documents(matches, hits, visits, actions, strategy, policy, prune)
 
 
 def backfill_unannounced_documents(notifications: DataFrame, hits: DataFrame, visits: DataFrame,

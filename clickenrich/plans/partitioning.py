@@ -13,7 +13,10 @@ def spread_small_input(df: DataFrame) -> DataFrame:
     partial aggregation of wide rows) then runs on every core. A large input
     already has enough splits and is returned unchanged, so no shuffle is
     added at scale. Looking at the split count plans the scan but runs no job.
+    A stream is returned unchanged: its micro-batches are sized by the source.
     """
+    if df.isStreaming:
+        return df
     parallelism = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= parallelism:
         return df

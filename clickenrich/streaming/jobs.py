@@ -157,9 +157,9 @@ def build_documents(messages: DataFrame, hits: DataFrame, visits: DataFrame, act
     if options.live:
         docs = plans.live_lookup_documents(messages, hits, visits, actions).drop("visit_state_time")
     elif options.match == "first":
-        docs = plans.first_match_documents(messages, hits, visits, actions)
+        docs = plans.first_match_documents(messages, hits, visits, actions, prune=True)
     else:
-        docs = plans.batch_enrich_notifications(messages, hits, visits, actions)
+        docs = plans.batch_enrich_notifications(messages, hits, visits, actions, prune=True)
     return docs.withColumn("doc_id", layouts.document_id("msg_id", "idlink_va"))
 
 

@@ -1,0 +1,37 @@
+"""The salted hot-key join returns exactly the rows of a plain left join."""
+
+from __future__ import annotations
+
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from clickenrich.plans.skew import HotKeyPolicy, hot_keys, left_join_hot_split
+
+
+def _rows(df, cols):
+    return Counter(tuple(r[c] for c in cols) for r in df.collect())
+
+
+def test_hot_split_equals_plain_join(spark):
+    # One key holds a third of the rows; another has no dimension row; some keys are null.
+    big = spark.range(3000).select(
+        F.col("id").alias("row"),
+        F.when(F.col("id") % 3 == 0, F.lit(1)).when(F.col("id") % 17 == 0, F.lit(None))
+        .otherwise(F.col("id") % 50).cast("long").alias("k"),
+    )
+    dim = spark.range(0, 60).where("id != 7").select(F.col("id").alias("k"), (F.col("id") * 10).alias("v"))
+    policy = HotKeyPolicy(min_rows=100, max_hot_keys=10, max_splits=8, null_splits=4)
+    hot = hot_keys(big.select("k"), "k", policy).collect()
+    assert [r.k for r in hot] == [1]
+    assert hot[0]["__splits"] == 8
+    got = left_join_hot_split(big, dim, "k", policy, spread=["row"])
+    want = big.join(dim, "k", "left")
+    cols = ["row", "k", "v"]
+    assert _rows(got, cols) == _rows(want, cols)
+
+
+def test_hot_key_count_is_bounded(spark):
+    big = spark.range(10_000).select((F.col("id") % 20).alias("k"))
+    policy = HotKeyPolicy(min_rows=1, max_hot_keys=5)
+    assert len(hot_keys(big, "k", policy).collect()) < 5
