@@ -24,11 +24,9 @@ from clickenrich.plans.skew import HotKeyPolicy, left_join_hot_split
 from clickenrich.schema import (
     DOCUMENT_FIELDS,
     HIT_CUSTOM,
-    HIT_ROLES,
     VISIT_COPIED,
     VISIT_DOCUMENT_FIELDS,
     VISIT_ROLES,
-    role_columns,
 )
 
 # Hit columns a document needs besides the role keys.
@@ -140,10 +138,3 @@ def hits_without_visit(hits: DataFrame, visits: DataFrame,
         .select("idlink_va", "idvisit", "server_time")
     )
 
-
-def document_columns() -> list[str]:
-    return list(DOCUMENT_FIELDS)
-
-
-def hit_role_columns() -> list[str]:
-    return [c for r in HIT_ROLES for c in role_columns(r)]

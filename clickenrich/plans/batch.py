@@ -134,11 +134,12 @@ def live_lookup_documents(notifications: DataFrame, hits: DataFrame, visits: Dat
     wanted = requests.select("idvisit").distinct()
     states = enriched_visit_states(visits.join(wanted, "idvisit", "left_semi"), actions, strategy, policy)
     states = states.withColumnRenamed("visit_last_action_time", "seen_state_time")
-    docs = (
-        requests.select("msg_id", "idlink_va", "seen_state_time")
-        .join(half, "idlink_va", "inner")
-        .join(states, ["idvisit", "seen_state_time"], "left")
-    )
+    # Many messages of a robot visit see the same few states: that join key
+    # is hot, so it goes through the salted split.
+    with_hit = requests.select("msg_id", "idlink_va", "seen_state_time").join(half, "idlink_va", "inner")
+    docs = left_join_hot_split(with_hit, states, ["idvisit", "seen_state_time"], policy,
+                               key_source=requests.select("idvisit", "seen_state_time"),
+                               spread=["msg_id", "idlink_va"])
     return docs.select("msg_id", *DOCUMENT_FIELDS, F.col("seen_state_time").alias("visit_state_time"))
 
 

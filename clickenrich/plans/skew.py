@@ -42,19 +42,24 @@ class HotKeyPolicy:
     null_splits: int = 64
 
 
-def hot_keys(df: DataFrame, key: str, policy: HotKeyPolicy) -> DataFrame:
-    """``(key, __splits)`` for the keys of ``df`` holding more than the hot
-    threshold of rows; fewer than ``policy.max_hot_keys`` rows.
+def hot_keys(df: DataFrame, key: str | list[str], policy: HotKeyPolicy) -> DataFrame:
+    """``(key..., __splits)`` for the keys of ``df`` holding more than the hot
+    threshold of rows; fewer than ``policy.max_hot_keys`` rows. ``key`` is
+    one column or several.
 
     Runs one small job to learn the total row count. The key counts are
     partially aggregated in each task, so a hot key is reduced to one row per
     task before any shuffle.
     """
-    counts = df.where(F.col(key).isNotNull()).groupBy(key).count()
+    keys = [key] if isinstance(key, str) else list(key)
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(k).isNotNull()
+    counts = df.where(present).groupBy(*keys).count()
     total = counts.agg(F.sum("count").alias("n")).first()["n"] or 0
     threshold = max(policy.min_rows, -(-total // policy.max_hot_keys))
     splits = F.least(F.ceil(F.col("count") / F.lit(policy.min_rows)), F.lit(policy.max_splits))
-    return counts.where(F.col("count") > F.lit(threshold)).select(key, splits.cast("int").alias(_SPLITS))
+    return counts.where(F.col("count") > F.lit(threshold)).select(*keys, splits.cast("int").alias(_SPLITS))
 
 
 def _spread_hash(df: DataFrame, spread: list[str] | None) -> Column:
@@ -65,12 +70,13 @@ def _spread_hash(df: DataFrame, spread: list[str] | None) -> Column:
 def left_join_hot_split(
     big: DataFrame,
     dim: DataFrame,
-    key: str,
+    key: str | list[str],
     policy: HotKeyPolicy | None = None,
     key_source: DataFrame | None = None,
     spread: list[str] | None = None,
 ) -> DataFrame:
-    """``big`` left-joined to ``dim`` (unique in ``key``) on ``key``.
+    """``big`` left-joined to ``dim`` (unique in ``key``) on ``key`` (one
+    column or several).
 
     The output holds exactly the rows and columns of
     ``big.join(dim, key, "left")``; Spark still chooses between a broadcast
@@ -85,16 +91,19 @@ def left_join_hot_split(
     to the same place again.
     """
     policy = policy or HotKeyPolicy()
-    source = key_source if key_source is not None else big.select(key)
-    hot = F.broadcast(hot_keys(source, key, policy))
+    keys = [key] if isinstance(key, str) else list(key)
+    source = key_source if key_source is not None else big.select(*keys)
+    hot = F.broadcast(hot_keys(source, keys, policy))
     h = _spread_hash(big, spread)
-    salt = F.when(
-        F.col(key).isNull(), F.pmod(h, F.lit(policy.null_splits))
-    ).otherwise(F.pmod(h, F.coalesce(F.col(_SPLITS), F.lit(1)).cast("long")))
-    salted_big = big.join(hot, key, "left").withColumn(_SALT, salt.cast("int")).drop(_SPLITS)
+    missing = F.lit(False)
+    for k in keys:
+        missing = missing | F.col(k).isNull()
+    salt = F.when(missing, F.pmod(h, F.lit(policy.null_splits))).otherwise(
+        F.pmod(h, F.coalesce(F.col(_SPLITS), F.lit(1)).cast("long")))
+    salted_big = big.join(hot, keys, "left").withColumn(_SALT, salt.cast("int")).drop(_SPLITS)
     salted_dim = (
-        dim.join(hot, key, "left")
+        dim.join(hot, keys, "left")
         .withColumn(_SALT, F.explode(F.sequence(F.lit(0), F.coalesce(F.col(_SPLITS), F.lit(1)) - 1)))
         .drop(_SPLITS)
     )
-    return salted_big.join(salted_dim, [key, _SALT], "left").drop(_SALT)
+    return salted_big.join(salted_dim, [*keys, _SALT], "left").drop(_SALT)

@@ -68,8 +68,10 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
     )
     if existing is not None:
         merged = merged.checkpoint(eager=True)
+    # The merge output is spread evenly by key; each task writes one file per
+    # bucket it holds, so no task has to take a whole bucket.
     (
-        merged.repartition(BUCKET)
+        merged.sortWithinPartitions(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
@@ -97,21 +99,26 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
     return spark.read.parquet(path).drop(BUCKET)
 
 
-def archive_documents(docs: DataFrame, path: str, files_per_day: int = 4,
-                      max_records_per_file: int = 1_000_000) -> None:
+def archive_documents(docs: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write documents to ``path`` partitioned by ``idsite`` and ``event_date``.
 
-    Rows of one site and day are spread over ``files_per_day`` writer tasks
-    (by a hash of the hit id), so a dominant site never lands in one task;
-    rewriting a day replaces only that day's folders.
+    Each site and day gets one writer task per ``rows_per_file`` rows: the
+    rows are counted per site and day first (one small, pre-aggregated
+    table of site-days) and a hash of the hit id picks the writer. A dominant
+    site is thus split over as many tasks as it needs, and small site-days
+    stay in one file. Rewriting a day replaces only that day's folders.
     """
     dated = docs.withColumn("event_date", F.to_date("server_time"))
-    spread = F.pmod(F.xxhash64("idlink_va"), F.lit(files_per_day))
+    writers = dated.groupBy("idsite", "event_date").agg(
+        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__writers"))
+    salted = dated.join(F.broadcast(writers), ["idsite", "event_date"], "left").withColumn(
+        "__writer", F.pmod(F.xxhash64("idlink_va"), F.col("__writers")))
     (
-        dated.repartition("idsite", "event_date", spread)
+        salted.repartition("idsite", "event_date", "__writer")
+        .drop("__writers", "__writer")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .option("maxRecordsPerFile", str(max_records_per_file))
+        .option("maxRecordsPerFile", str(rows_per_file))
         .partitionBy("idsite", "event_date")
         .parquet(path)
     )
@@ -145,6 +152,38 @@ def publish_records(records: DataFrame, feed: FileFeed | KafkaFeed, mode: str =
     records.write.mode(mode).json(feed.path)
 
 
+@dataclass(frozen=True)
+class DocumentCollection:
+    """A document-store collection written through Spark's MongoDB connector.
+
+    Documents are written with ``_id`` set to their stable ``doc_id`` and the
+    ``replace`` operation, so a replayed batch overwrites its documents
+    instead of adding copies."""
+
+    connection_uri: str
+    database: str
+    collection: str
+    options: Mapping[str, str] = field(default_factory=dict)
+
+
+def write_documents(docs: DataFrame, target: DocumentCollection) -> None:
+    """Upsert documents (which carry ``doc_id``) into a document collection."""
+    w = (
+        docs.withColumn("_id", F.col("doc_id"))
+        .write.format("mongodb")
+        .mode("append")
+        .option("connection.uri", target.connection_uri)
+        .option("database", target.database)
+        .option("collection", target.collection)
+        .option("operationType", "replace")
+        .option("idFieldList", "_id")
+        .option("ignoreNullValues", "false")
+    )
+    for k, v in target.options.items():
+        w = w.option(k, v)
+    w.save()
+
+
 def append_new_documents(spark: SparkSession, hits: DataFrame, visits: DataFrame, actions: DataFrame,
                          path: str) -> None:
     """Append documents for the hits that have none at ``path`` yet.

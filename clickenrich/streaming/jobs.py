@@ -139,7 +139,8 @@ class EnrichOptions:
     the stream on a failed batch (it is retried from the checkpoint on
     restart); ``"quarantine"`` keeps the batch's raw messages and the error
     and goes on. ``archive`` and ``feed`` add the archive folder and the
-    training feed as further outputs of every batch.
+    training feed as further outputs of every batch. ``document_store``
+    sends the documents to a document collection instead of the store folder.
     """
 
     match: str = "all"
@@ -149,6 +150,7 @@ class EnrichOptions:
     archive: bool = False
     feed: bool = False
     max_document_bytes: int = DEFAULT_MAX_DOCUMENT_BYTES
+    document_store: sinks.DocumentCollection | None = None
 
 
 def build_documents(messages: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
@@ -204,7 +206,10 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
             good, failed = split_failed_documents(docs, options.max_document_bytes)
             totals = Observation(f"batch_{batch_id}")
             observed = good.observe(totals, F.count(F.lit(1)).alias("documents"))
-            _write_batch_partition(observed, folders.store, batch_id)
+            if options.document_store is not None:
+                sinks.write_documents(observed, options.document_store)
+            else:
+                _write_batch_partition(observed, folders.store, batch_id)
             _write_batch_partition(failed, folders.dead_letter, batch_id)
             _write_batch_partition(good.select("msg_id", "idlink_va", "doc_id"), folders.receipts, batch_id)
             if options.archive:
@@ -247,6 +252,3 @@ def stream_enrich_documents(stream: DataFrame, open_tables: TablesOpener, folder
     w = w.trigger(availableNow=True) if available_now else w.trigger(processingTime=processing_time)
     return w.start()
 
-
-def read_output(spark: SparkSession, path: str) -> DataFrame | None:
-    return sinks.read_or_none(spark, path)
