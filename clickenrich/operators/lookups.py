@@ -146,14 +146,15 @@ def resolve_visit_roles(visits: DataFrame, actions: DataFrame, keep: Sequence[st
 
 
 def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame,
-                         policy: HotKeyPolicy | None = None) -> DataFrame:
+                         policy: HotKeyPolicy | None = None, strategy: str = AUTO) -> DataFrame:
     """Per role: rows whose key points to no action, distinct such keys, null keys.
 
     ``hits`` must hold each hit once and ``visits`` each visit's current
     state. All fourteen roles are counted in one pass: the keys are unpivoted
     into narrow references, null keys are counted without any join (so they
     never pile up in one task), and the others are matched against the
-    dictionary once, with hot entries through a bounded broadcast.
+    dictionary once: a broadcast of it when it is measured small, else a
+    shuffle join with hot entries salted.
     """
     def refs(df: DataFrame, row: str, roles: Sequence[Role]) -> DataFrame:
         return df.select(F.col(row).alias("row"), F.inline(F.array(*[
@@ -165,8 +166,11 @@ def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame,
     nulls = all_refs.groupBy("role").agg(
         F.count_if(F.col("key").isNull()).alias("null_rows"))
     known = action_dictionary(actions).select(F.col("idaction").alias("key"), F.lit(True).alias("known"))
-    matched = left_join_hot_split(all_refs.where(F.col("key").isNotNull()), known, "key", policy,
-                                  spread=["row", "role"])
+    present = all_refs.where(F.col("key").isNotNull())
+    if choose_strategy(actions, strategy) == BROADCAST:
+        matched = present.join(F.broadcast(known), "key", "left")
+    else:
+        matched = left_join_hot_split(present, known, "key", policy, spread=["row", "role"])
     dangling = matched.where(F.col("known").isNull()).groupBy("role").agg(
         F.count(F.lit(1)).alias("dangling_rows"),
         F.count_distinct("key").alias("dangling_keys"),

@@ -23,7 +23,7 @@ from clickenrich.operators.enrich import (
 )
 from clickenrich.operators.lookups import AUTO, choose_strategy, resolve_roles
 from clickenrich.operators.notifications import match_hits, unannounced_hits
-from clickenrich.operators.snapshots import current_visits, distinct_hits
+from clickenrich.operators.snapshots import distinct_hits
 from clickenrich.plans.skew import HotKeyPolicy, left_join_hot_split
 from clickenrich.schema import DOCUMENT_FIELDS, HIT_ROLES
 
@@ -91,19 +91,19 @@ def notification_page_views(notifications: DataFrame, hits: DataFrame, visits: D
     decoded visitor id and its visit's country. Only the two roles and the
     one visit column are looked up."""
     matches = match_hits(notifications, hits).select("msg_id", "idlink_va")
-    wanted = matches.select("idlink_va").distinct()
     chosen = (
         hits.select("idlink_va", "idvisit", "idvisitor", "idaction_url", "idaction_name")
+        .repartition("idlink_va")
         .dropDuplicates(["idlink_va"])
-        .join(wanted, "idlink_va", "left_semi")
     )
     strategy = choose_strategy(actions, strategy)
     roles = [r for r in HIT_ROLES if r.name in ("url", "page_title")]
     named = resolve_roles(chosen, actions, roles, "idlink_va",
                           keep=["idlink_va", "idvisit", "idvisitor"], strategy=strategy, policy=policy)
-    countries = current_visits(visits.join(chosen.select("idvisit").distinct(), "idvisit", "left_semi")) \
-        .select("idvisit", "location_country")
-    with_country = left_join_hot_split(named, countries, "idvisit", policy, chosen.select("idvisit"),
+    # Only the country of each visit's latest state is needed: a narrow max_by.
+    countries = visits.groupBy("idvisit").agg(
+        F.max_by("location_country", "visit_last_action_time").alias("location_country"))
+    with_country = left_join_hot_split(named, countries, "idvisit", policy, hits.select("idvisit"),
                                        spread=["idlink_va"])
     return matches.join(with_country, "idlink_va", "inner").select(
         "msg_id", "idlink_va", "url", "page_title",
