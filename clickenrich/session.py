@@ -46,6 +46,10 @@ def shared_dir(spark: SparkSession) -> str:
 
 def job_dir(spark: SparkSession, job: str, source: str) -> str:
     """A folder for one job over one input, stable across runs, so a rerun
-    resumes from its checkpoint instead of starting over."""
+    resumes from its checkpoint instead of starting over. The library version
+    is part of the path: a new version never resumes an older one's stream
+    checkpoints."""
+    from clickenrich import __version__
+
     digest = hashlib.sha256(os.path.abspath(source).encode()).hexdigest()[:16]
-    return os.path.join(shared_dir(spark), "clickenrich", job, digest)
+    return os.path.join(shared_dir(spark), "clickenrich", __version__, job, digest)
