@@ -50,8 +50,10 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
     """Merge ``updates`` into the bucketed table at ``path``, one row per ``key``.
 
     With ``order_by`` the row with the greatest value wins, whichever side it
-    is on (a late, older row never replaces a newer one); without it the
-    update wins. Only touched buckets are read and rewritten.
+    is on (a late, older row never replaces a newer one, and on a tie the
+    stored row stays, since equal states are copies); without it the update
+    wins. Only the buckets where an update wins are rewritten, so replaying
+    data that is already stored rewrites nothing.
     """
     cols = list(updates.columns)
     fresh = _with_bucket(updates, key, buckets).withColumn("__new", F.lit(1))
@@ -60,18 +62,21 @@ def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
         touched = fresh.select(BUCKET).distinct()
         old = existing.join(touched, BUCKET, "left_semi").select(*cols, BUCKET).withColumn("__new", F.lit(0))
         fresh = fresh.unionByName(old)
-    rank = F.struct(*([F.col(order_by)] if order_by else []), F.col("__new"))
-    row = F.struct(*[F.col(c) for c in cols], F.col(BUCKET))
+    tie_to_new = F.col("__new") if order_by is None else -F.col("__new")
+    rank = F.struct(*([F.col(order_by)] if order_by else []), tie_to_new)
+    row = F.struct(*[F.col(c) for c in cols], F.col(BUCKET), F.col("__new"))
     merged = (
         fresh.groupBy(key).agg(F.max_by(row, rank).alias("r"))
-        .select([F.col("r").getField(c).alias(c) for c in cols + [BUCKET]])
+        .select([F.col("r").getField(c).alias(c) for c in cols + [BUCKET, "__new"]])
     )
     if existing is not None:
-        merged = merged.checkpoint(eager=True)
+        changed = merged.where(F.col("__new") == 1).select(BUCKET).distinct()
+        merged = merged.join(changed, BUCKET, "left_semi").checkpoint(eager=True)
     # The merge output is spread evenly by key; each task writes one file per
     # bucket it holds, so no task has to take a whole bucket.
     (
-        merged.sortWithinPartitions(BUCKET)
+        merged.drop("__new")
+        .sortWithinPartitions(BUCKET)
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BUCKET)
