@@ -179,9 +179,9 @@ VISIT_DOCUMENT_FIELDS = (
     + VISIT_COPIED
 )
 
-# Field names under which the original writers stored two of the fields.
-# The second writer spelled the IP key with a trailing comma and space, the
-# first with a trailing space; both spelled the category type with an extra n.
+# Field names under which the legacy layouts store two of the fields.
+# The text layout spells the IP key with a trailing comma and space, the
+# typed layout with a trailing space; both spell the category type with an extra n.
 STRING_WRITER_RENAMES = {"location_ip": "location_ip, ", "event_category_type": "event_categoryn_type"}
 TYPED_WRITER_RENAMES = {"location_ip": "location_ip ", "event_category_type": "event_categoryn_type"}
 

@@ -15,7 +15,7 @@ def _refuse_constant(name):
 
 
 def strict_reading(value):
-    """(uuid, reason) as the contract of a usable payload defines them."""
+    """(uuid, reason) by the definition of a usable payload."""
     if value is None or value.strip(" \t\n\r") == "":
         return None, "empty"
     try:
