@@ -50,6 +50,12 @@ def current_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.upsert_current_visits(spark, visits, out)
 
 
+def hit_order_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hits recorded as earlier than a lower-id hit of their visit (late extracts)."""
+    (hits,) = _t(spark, tables_dir, "hits")
+    return snapshots.hit_order_lateness(hits)
+
+
 def decode_visitor_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     (hits,) = _t(spark, tables_dir, "hits")
     return hits.select("idlink_va", visitor_id_text("idvisitor").alias("idvisitor")) \

@@ -8,7 +8,7 @@ greatest ``visit_last_action_time`` is the current one.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from clickenrich.plans.partitioning import spread_small_input
@@ -55,3 +55,43 @@ def merge_visit_states(current: DataFrame, updates: DataFrame) -> DataFrame:
     """
     cols = [f.name for f in VISITS_SCHEMA.fields]
     return current_visits(current.select(cols).unionByName(updates.select(cols)))
+
+
+def hit_order_lateness(hits: DataFrame, buckets: int = 1024) -> DataFrame:
+    """Hits recorded as earlier than a hit with a lower id in the same visit.
+
+    For each distinct hit: the latest ``server_time`` among the visit's hits
+    with a lower ``idlink_va``; the hit is late when its own time is older.
+    Returns ``idlink_va``, ``idvisit``, ``server_time``, ``previous_latest_time``
+    and ``lateness_seconds`` for the late hits.
+
+    A running maximum over each visit in id order would put a robot visit's
+    hits into one task. Instead the id range is cut into ``buckets`` ranges:
+    each (visit, range) is resolved by a window over its own rows, and the
+    latest time of the visit's earlier ranges is carried in from a summary
+    with one row per visit and range.
+    """
+    h = hits.select("idlink_va", "idvisit", "server_time").dropDuplicates(["idlink_va"])
+    lo, hi = h.agg(F.min("idlink_va"), F.max("idlink_va")).first()
+    if lo is None:
+        return h.select("idlink_va", "idvisit", "server_time",
+                        F.col("server_time").alias("previous_latest_time"),
+                        F.lit(0.0).alias("lateness_seconds")).where(F.lit(False))
+    width = max(1, -(-(hi - lo + 1) // buckets))
+    ranged = h.withColumn("__r", F.floor((F.col("idlink_va") - F.lit(lo)) / F.lit(width)))
+    per_range = ranged.groupBy("idvisit", "__r").agg(F.max("server_time").alias("__range_max"))
+    before = Window.partitionBy("idvisit").orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)
+    carry = per_range.withColumn("__carry", F.max("__range_max").over(before)).select("idvisit", "__r", "__carry")
+    inside = Window.partitionBy("idvisit", "__r").orderBy("idlink_va").rowsBetween(Window.unboundedPreceding, -1)
+    within = ranged.withColumn("__in", F.max("server_time").over(inside))
+    prev = F.greatest(F.col("__in"), F.col("__carry"))
+    return (
+        within.join(carry, ["idvisit", "__r"], "left")
+        .withColumn("previous_latest_time", prev)
+        .where(F.col("server_time") < F.col("previous_latest_time"))
+        .select(
+            "idlink_va", "idvisit", "server_time", "previous_latest_time",
+            (F.timestamp_diff("MICROSECOND", F.col("server_time"), F.col("previous_latest_time"))
+             / F.lit(1_000_000.0)).alias("lateness_seconds"),
+        )
+    )
