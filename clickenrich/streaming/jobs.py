@@ -141,6 +141,11 @@ class EnrichOptions:
     and goes on. ``archive`` and ``feed`` add the archive folder and the
     training feed as further outputs of every batch. ``document_store``
     sends the documents to a document collection instead of the store folder.
+    ``key_pushdown_limit``: when a batch carries at most this many distinct
+    uuids, they are pushed into the hit scan as a literal ``isin`` filter
+    (an index look-up on a JDBC source), and the matched visit ids into the
+    visit scan likewise; larger batches use plain joins. Only the keys of one
+    bounded micro-batch reach the driver.
     """
 
     match: str = "all"
@@ -151,6 +156,7 @@ class EnrichOptions:
     feed: bool = False
     max_document_bytes: int = DEFAULT_MAX_DOCUMENT_BYTES
     document_store: sinks.DocumentCollection | None = None
+    key_pushdown_limit: int | None = None
 
 
 def build_documents(messages: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
@@ -165,6 +171,30 @@ def build_documents(messages: DataFrame, hits: DataFrame, visits: DataFrame, act
     return docs.withColumn("doc_id", layouts.document_id("msg_id", "idlink_va"))
 
 
+def _bounded_keys(df: DataFrame, column: str, limit: int) -> list | None:
+    keys = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
+    if len(keys) > limit:
+        return None
+    return [r[0] for r in keys]
+
+
+def push_batch_keys(messages: DataFrame, hits: DataFrame, visits: DataFrame,
+                    limit: int) -> tuple[DataFrame, DataFrame]:
+    """``hits`` and ``visits`` restricted to the keys of a micro-batch by
+    literal filters, when the batch has at most ``limit`` distinct uuids
+    (and its hits at most ``limit`` visits); otherwise unchanged."""
+    from clickenrich.operators.notifications import accepted_notifications
+
+    uuids = _bounded_keys(accepted_notifications(messages, keep=()), "uuid", limit)
+    if uuids is None:
+        return hits, visits
+    hits = hits.where(F.col("kafka_push_uuid").isin(uuids))
+    visit_ids = _bounded_keys(hits, "idvisit", limit)
+    if visit_ids is not None:
+        visits = visits.where(F.col("idvisit").isin(visit_ids))
+    return hits, visits
+
+
 def lay_out(docs: DataFrame, layout: str) -> DataFrame:
     extra = ("msg_id", "doc_id")
     if layout == "string":
@@ -201,6 +231,8 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
     try:
         try:
             hits, visits, actions = open_tables()
+            if options.key_pushdown_limit:
+                hits, visits = push_batch_keys(messages, hits, visits, options.key_pushdown_limit)
             docs = lay_out(build_documents(messages, hits, visits, actions, options), options.layout)
             docs = docs.persist()
             good, failed = split_failed_documents(docs, options.max_document_bytes)

@@ -108,3 +108,18 @@ def test_oversized_documents_go_to_dead_letter(spark, scratch_dir):
     total = batch_enrich_notifications(notes, *jobs.parquet_tables(spark, d)()).count()
     assert failed.count() > 0 and stored + failed.count() == total
     assert failed.where(~F.col("error").startswith("document exceeds")).count() == 0
+
+
+def test_key_pushdown_gives_the_same_documents(spark, scratch_dir):
+    d = tables("sf0.001")
+    notes = read_table(spark, d, "notifications")
+    opener = jobs.parquet_tables(spark, d)
+    plain = jobs.StreamFolders(os.path.join(scratch_dir, "plain"))
+    pushed = jobs.StreamFolders(os.path.join(scratch_dir, "pushed"))
+    tiny = jobs.StreamFolders(os.path.join(scratch_dir, "tiny"))
+    jobs.enrich_batch(notes, 0, opener, plain, jobs.EnrichOptions())
+    jobs.enrich_batch(notes, 0, opener, pushed, jobs.EnrichOptions(key_pushdown_limit=100_000))
+    jobs.enrich_batch(notes, 0, opener, tiny, jobs.EnrichOptions(key_pushdown_limit=5))
+    want = normalized(spark.read.parquet(plain.store).collect())
+    assert normalized(spark.read.parquet(pushed.store).collect()) == want
+    assert normalized(spark.read.parquet(tiny.store).collect()) == want
