@@ -9,9 +9,9 @@ similarity with tight bounds at any set size.
 
 Bands of bins name the candidates, and full sets confirm every link. Documents
 with equal sets are one node. Of a bucket, each member is first compared with
-one leader; only members that stay in another component than their bucket's
-leader are then compared with the rest of the bucket, so a large group of
-copies costs one comparison per member, and no link between groups is lost.
+one leader; only members that stay outside of their bucket's largest component
+are then compared with the rest of the bucket, so a large group of copies costs
+a few comparisons per member, and no link between groups is lost.
 """
 
 from __future__ import annotations
@@ -29,6 +29,8 @@ from clickenrich.llm.components import connected_components
 from clickenrich.llm.text import LOWER_TABLE, cut_lineage, map_texts
 
 EMPTY = np.uint64(2**64 - 1)
+#: Documents of one family that a task compares with as many others.
+BLOCK = 1500
 
 
 @dataclass(frozen=True)
@@ -40,9 +42,9 @@ class Similarity:
     percent: int = 80
     bands: int = 42
     rows: int = 6
-    #: Pairs whose sketches agree less than this are not compared in full: six
+    #: Pairs whose sketches agree less than this are not compared in full: five
     #: standard deviations below the limit.
-    agreement: float = 0.65
+    agreement: float = 0.67
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -150,38 +152,104 @@ def near_duplicates(docs: DataFrame, sim: Similarity = Similarity()) -> DataFram
     nodes = all_docs.join(same.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
 
     members = nodes.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("b"))
-    leaders = members.groupBy("bucket").agg(F.min("b").alias("a"), F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(members.join(leaders.drop("n"), "bucket"))
-    met = members.select(F.col("b").alias("doc_id")).distinct()
+    shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
+    members = cut_lineage(members.join(shared, "bucket"))
+    # What others were copied from meets most of them, and leads its buckets.
+    company = cut_lineage(members.groupBy("b").agg(F.sum("n").alias("met")))
+    members = cut_lineage(members.drop("n").join(company, "b"))
     sets = cut_lineage(map_texts(
-        docs.select("doc_id", "text").join(met, "doc_id", "left_semi"), "items array<long>",
-        lambda texts: {"items": [shingles(t, sim.words).view(np.int64) for t in texts]}))
-
-    to_leader = _alike(members.where("a < b").select("a", "b").distinct(), nodes, sim)
-    nearest = to_leader.groupBy("b").agg(F.max_by("a", F.struct("agreement", -F.col("a"))).alias("a"))
+        docs.select("doc_id", "text").join(company.select(F.col("b").alias("doc_id")), "doc_id", "left_semi"),
+        "items array<long>", lambda texts: {"items": [shingles(t, sim.words).view(np.int64) for t in texts]}))
+
+    leaders = members.groupBy("bucket").agg(F.max_by("b", F.struct("met", -F.col("b"))).alias("a"))
+    to_leader = _alike(_pairs(members.join(leaders, "bucket")), nodes, sim)
+    other = F.explode(F.array(F.struct(F.col("a").alias("of"), F.col("b").alias("to")),
+                              F.struct(F.col("b").alias("of"), F.col("a").alias("to"))))
+    nearest = _pairs(
+        to_leader.select("agreement", other.alias("x")).groupBy("x.of")
+        .agg(F.max_by("x.to", F.struct("agreement", -F.col("x.to"))).alias("a")).select("a", F.col("of").alias("b")))
     groups = connected_components(_linked(nearest, sets, sim))
+    for _ in range(2):
+        apart = _placed(members, groups).where("of != main.of")
+        with_leader = _pairs(apart.select("b", F.col("main.leader").alias("a")))
+        groups = _merged(groups, _linked(_alike(with_leader, nodes, sim), sets, sim))
+    groups = _merged(groups, _rest(_placed(members, groups), nodes, sets, sim))
 
-    # Members that are not in their bucket's largest component meet the others.
-    placed = cut_lineage(
-        members.join(groups.withColumnRenamed("id", "b"), "b", "left")
-        .select("bucket", "b", F.coalesce("component", "b").alias("of_b")))
-    largest = placed.groupBy("bucket", "of_b").count().groupBy("bucket").agg(
-        F.max_by("of_b", F.struct("count", "of_b")).alias("main"))
-    apart = placed.join(largest, "bucket").where("of_b != main").select(
-        "bucket", F.col("b").alias("a"), F.col("of_b").alias("of_a"))
-    across = placed.join(apart, "bucket").where("of_a != of_b").select(
-        F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
-    more = _linked(_alike(across, nodes, sim), sets, sim)
-    names = groups.select(F.col("id"), F.col("component").alias("name"))
-    more = more.join(names.withColumnRenamed("id", "a"), "a", "left").select(
-        F.coalesce("name", "a").alias("a"), "b").join(names.withColumnRenamed("id", "b"), "b", "left").select(
-        "a", F.coalesce("name", "b").alias("b"))
-    merged = connected_components(more).select(F.col("id").alias("name"), F.col("component").alias("smallest"))
-
+    names = groups.select("id", F.col("component").alias("name"))
     return (
         all_docs.select("doc_id", "n_shingles", "digest").join(same, "digest", "left")
         .join(names.withColumnRenamed("id", "node"), "node", "left")
-        .withColumn("name", F.coalesce("name", "node", "doc_id"))
-        .join(merged, "name", "left")
-        .select("doc_id", "n_shingles", F.coalesce("smallest", "name").alias("component_id"))
+        .select("doc_id", "n_shingles", F.coalesce("name", "node", "doc_id").alias("component_id"))
         .withColumn("kept", F.col("doc_id") == F.col("component_id")))
+
+
+def _pairs(rows: DataFrame) -> DataFrame:
+    """Distinct pairs of different documents, the smaller id first."""
+    return rows.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
+def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """Members of buckets with their component (``of``), and their bucket's
+    largest component and its leader (``main``)."""
+    of = groups.select(F.col("id").alias("b"), F.col("component").alias("of"))
+    placed = cut_lineage(members.join(of, "b", "left").withColumn("of", F.coalesce("of", "b")))
+    lead = F.max_by("b", F.struct("met", -F.col("b"))).alias("leader")
+    largest = placed.groupBy("bucket", "of").agg(F.count("*").alias("n"), lead).groupBy("bucket").agg(
+        F.max_by(F.struct("of", "leader"), F.struct("n", "of")).alias("main"), F.count("*").alias("components"))
+    return placed.join(largest.where("components > 1"), "bucket")
+
+
+def _rest(placed: DataFrame, nodes: DataFrame, sets: DataFrame, sim: Similarity) -> DataFrame:
+    """Links of the members still outside of their bucket's largest component
+    with anything else in the bucket.
+
+    Buckets with one leader hold much the same documents, so they are searched
+    as one family. A family is cut into blocks of about ``BLOCK`` documents, and
+    every pair of blocks is a task's group; only links leave it.
+    """
+    family = cut_lineage(placed.groupBy(F.col("main.leader").alias("leader"), F.col("b").alias("doc_id")).agg(
+        F.max(F.col("of") != F.col("main.of")).alias("apart"), F.first("of").alias("of")))
+    blocks = family.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
+    dealt = family.join(blocks, "leader").withColumn("own", F.pmod(F.hash("doc_id"), "blocks")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+    full = dealt.join(nodes.select("doc_id", "n_shingles", "sketch"), "doc_id").join(sets, "doc_id")
+    columns = ["doc_id", "of", "n_shingles", "sketch", "items"]
+    asking = full.where("apart").select("leader", F.col("own").alias("x"), F.col("other").alias("y"), *columns)
+    all_of = full.select("leader", F.col("other").alias("x"), F.col("own").alias("y"), *columns)
+
+    def search(left: pa.Table, right: pa.Table) -> pa.Table:
+        links = []
+        if left.num_rows and right.num_rows:
+            (ids, of, size, marks, items), (ids_b, of_b, size_b, marks_b, items_b) = (
+                (*(t[c].to_numpy() for c in columns[:3]),
+                 np.frombuffer(b"".join(t["sketch"].to_pylist()), np.uint8).reshape(t.num_rows, -1),
+                 t["items"].to_numpy(zero_copy_only=False)) for t in (left, right))
+            of, of_b = of.copy(), of_b.copy()
+            for i in range(len(ids)):
+                near = np.flatnonzero((of_b != of[i]) & (100 * np.minimum(size[i], size_b)
+                                                         >= sim.percent * np.maximum(size[i], size_b)))
+                near = near[(marks_b[near] == marks[i]).mean(axis=1) >= sim.agreement]
+                for j in near:
+                    union = len(np.unique(np.concatenate([items[i], items_b[j]])))
+                    if of_b[j] != of[i] and 100 * (size[i] + size_b[j] - union) >= sim.percent * union:
+                        links.append((ids[i], ids_b[j]))
+                        of[of == of_b[j]] = of[i]  # one link joins the two components
+                        of_b[of_b == of_b[j]] = of[i]
+        a, b = zip(*links, strict=True) if links else ((), ())
+        return pa.table({"a": pa.array(a, pa.int64()), "b": pa.array(b, pa.int64())})
+
+    key = ["leader", "x", "y"]
+    all_of = all_of.toDF(*all_of.columns)  # columns of its own, beside those of the same table
+    return asking.groupBy(*key).cogroup(all_of.groupBy(*key)).applyInArrow(search, "a long, b long")
+
+
+def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
+    """The components with further links between documents."""
+    of = {x: groups.select(F.col("id").alias(x), F.col("component").alias(f"of_{x}")) for x in "ab"}
+    between = links.join(of["a"], "a", "left").join(of["b"], "b", "left").select(
+        F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
+    joined = connected_components(between).select(F.col("id").alias("was"), F.col("component").alias("now"))
+    return cut_lineage(
+        groups.join(joined, F.col("component") == F.col("was"), "left")
+        .select("id", F.coalesce("now", "component").alias("component"))
+        .union(joined.join(groups.select(F.col("id").alias("was")), "was", "left_anti").select("was", "now")))
