@@ -13,9 +13,9 @@ from pyspark.sql import functions as F
 from clickenrich.functions.columns import as_column
 
 # A timestamp written by the tracker: YYYY-MM-DD HH:MM:SS.
-_DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_DATETIME_TEXT = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A time of day HH:MM:SS with hours 00-23 and minutes and seconds 00-59.
-_TIME_OF_DAY_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]$"
+_TIME_OF_DAY_TEXT = r"^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]\z"
 # Hex text of a value that fits in 32 bits, whatever the number of leading zero bytes.
 _FITS_32_BITS = r"^0*[0-9A-F]{1,8}$"
 
@@ -58,12 +58,6 @@ def datetime_text_to_timestamp(c: Column | str) -> Column:
     return F.when(c.rlike(_DATETIME_TEXT), c.try_cast("timestamp_ntz"))
 
 
-def to_whole_seconds(c: Column | str) -> Column:
-    """A timestamp or timestamp text truncated to whole seconds, without a zone."""
-    c = as_column(c)
-    return F.date_trunc("second", c.try_cast("timestamp_ntz")).cast("timestamp_ntz")
-
-
 def time_of_day_text(c: Column | str) -> Column:
     """The stored text when it is a valid HH:MM:SS time of day, else null."""
     c = as_column(c)

@@ -3,12 +3,12 @@
 A payload is usable when, trimmed of white space, it is exactly one strict
 JSON object (double quotes, no trailing text) with a non-null member named
 ``uuid``; if the member repeats, the last one counts. A string uuid is taken
-with its escapes decoded; any other JSON value is kept as its compact JSON text.
+with its escapes decoded; a number is kept as written, any other JSON value as its compact JSON text.
 
 Spark's JSON readers stop at the end of the first value and ignore what
-follows, so strictness is checked by wrapping the payload as ``[payload,0]``:
-that text reads as a two-element array ending in the 0 only when the payload
-is exactly one strict JSON value. Both readings run in the JVM with Jackson;
+follows, so strictness is checked by wrapping the payload as
+``[payload,"hash of the payload"]``: that text reads as a two-element array
+ending in the hash only when the payload is exactly one strict JSON value. Both readings run in the JVM with Jackson;
 no Python is involved.
 """
 
@@ -17,13 +17,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.functions.columns import as_column
-
 EMPTY = "empty"
 MALFORMED = "malformed"
 MISSING_UUID = "missing_uuid"
 REASONS = (EMPTY, MALFORMED, MISSING_UUID)
 
+# A number behind the key, as in "uuid": 1.50
+_NUMBER_MEMBER = r'"uuid"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
+
 # Strict reading: no single quotes, no NaN or Infinity, no comments.
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -35,33 +36,20 @@ _STRICT_JSON = {
 }
 
 
-def _is_blank(value: Column) -> Column:
-    return value.isNull() | value.rlike(r"^\s*$")
-
-
 def _is_single_object(value: Column) -> Column:
-    wrapped = F.concat(F.lit("["), value, F.lit(",0]"))
+    end = F.sha2(value, 256)  # text that the payload itself cannot hold
+    wrapped = F.concat(F.lit("["), value, F.lit(',"'), end, F.lit('"]'))
     items = F.from_json(wrapped, "array<string>", _STRICT_JSON)
-    single = (
-        value.rlike(r"^\s*\{")
-        & (F.size(items) == F.lit(2))
-        & (items.getItem(1) == F.lit("0"))
-    )
+    single = value.startswith("{") & (F.size(items) == F.lit(2)) & (items.getItem(1) == end)
     return F.coalesce(single, F.lit(False))
 
 
-def parse_payload(value: Column | str) -> Column:
-    """Struct ``(uuid string, reason string)`` for one payload column.
-
-    ``reason`` is null for a usable payload and one of ``empty``,
-    ``malformed`` or ``missing_uuid`` otherwise; ``uuid`` is null unless the
-    payload is usable. On a DataFrame prefer :func:`with_parsed_payload`,
-    which reads each payload only twice.
-    """
-    value = as_column(value)
-    member = F.from_json(value, "uuid string", _STRICT_JSON).getField("uuid")
-    reason = _reason(_is_blank(value), _is_single_object(value), member)
-    return F.struct(F.when(reason.isNull(), member).alias("uuid"), reason.alias("reason"))
+def _as_written(member: Column, value: Column) -> Column:
+    """The reader rewrites long and fractional numbers; this takes the last
+    literal of equal value that stands behind the key."""
+    literals = F.regexp_extract_all(value, F.lit(_NUMBER_MEMBER), F.lit(1))
+    same = F.filter(literals, lambda n: n.try_cast("double") == member.try_cast("double"))
+    return F.when(member.rlike(r"^-?[0-9]"), F.coalesce(F.try_element_at(same, F.lit(-1)), member)).otherwise(member)
 
 
 def _reason(blank: Column, single: Column, member: Column) -> Column:
@@ -79,14 +67,14 @@ def with_parsed_payload(df: DataFrame, value: str = "value") -> DataFrame:
     columns, before the outcome is derived from them (a single CASE
     expression would re-evaluate them per branch).
     """
-    v = F.col(value)
+    v = F.regexp_replace(F.col(value), r"^\s+|\s+\z", "")
     # The readings are produced by a generator, which later filters cannot be
     # pushed below; otherwise the optimizer would copy the JSON readings into
     # every filter and join condition that tests the outcome.
     readings = F.struct(
-        F.from_json(v, "uuid string", _STRICT_JSON).getField("uuid").alias("__member"),
+        _as_written(F.from_json(v, "uuid string", _STRICT_JSON).getField("uuid"), v).alias("__member"),
         _is_single_object(v).alias("__single"),
-        _is_blank(v).alias("__blank"),
+        (v.isNull() | (v == "")).alias("__blank"),
     )
     staged = df.select("*", F.inline(F.array(readings)))
     reason = _reason(F.col("__blank"), F.col("__single"), F.col("__member"))

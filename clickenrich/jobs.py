@@ -135,10 +135,15 @@ def parse_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def reject_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Unusable messages appended to a reject table, returned read back."""
+    """Unusable messages appended to a reject table, returned read back. A
+    rerun adds only messages that the table does not hold yet."""
     (n,) = _t(spark, tables_dir, "notifications")
     out = os.path.join(job_dir(spark, "reject_notifications", tables_dir), "table")
-    sinks.write_table(notes.reject_notifications(n), out)
+    rejected = notes.reject_notifications(n)
+    held = sinks.read_or_none(spark, out)
+    if held is not None:
+        rejected = rejected.join(held.select("msg_id"), "msg_id", "left_anti")
+    sinks.write_table(rejected, out, mode="append")
     return spark.read.parquet(out)
 
 

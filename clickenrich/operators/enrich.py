@@ -20,7 +20,6 @@ from clickenrich.functions.decode import (
 )
 from clickenrich.operators.lookups import AUTO, choose_strategy, resolve_hit_roles, resolve_visit_roles
 from clickenrich.operators.snapshots import current_visits, distinct_hits
-from clickenrich.plans.skew import HotKeyPolicy, left_join_hot_split
 from clickenrich.schema import (
     DOCUMENT_FIELDS,
     HIT_CUSTOM,
@@ -33,8 +32,7 @@ from clickenrich.schema import (
 _HIT_BASE = ("idlink_va", "idsite", "kafka_push_uuid", "idvisitor", "idvisit", "server_time")
 
 
-def enriched_visits(visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
-                    policy: HotKeyPolicy | None = None, current: bool = False) -> DataFrame:
+def enriched_visits(visits: DataFrame, actions: DataFrame, strategy: str = AUTO, current: bool = False) -> DataFrame:
     """The visit half of the documents, one row per ``idvisit``.
 
     Each visit's current state with the device id fingerprinted, the address
@@ -43,20 +41,18 @@ def enriched_visits(visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
     ``visits`` already holds one current state per visit.
     """
     state = visits if current else current_visits(visits)
-    return _visit_half(state, actions, ["idvisit"], strategy, policy)
+    return _visit_half(state, actions, ["idvisit"], strategy)
 
 
-def enriched_visit_states(visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
-                          policy: HotKeyPolicy | None = None) -> DataFrame:
+def enriched_visit_states(visits: DataFrame, actions: DataFrame, strategy: str = AUTO) -> DataFrame:
     """The visit half for every recorded state, one row per
     ``(idvisit, visit_last_action_time)``: what a document built while that
     state was the latest one would carry."""
     states = visits.dropDuplicates(["idvisit", "visit_last_action_time"])
-    return _visit_half(states, actions, ["idvisit", "visit_last_action_time"], strategy, policy)
+    return _visit_half(states, actions, ["idvisit", "visit_last_action_time"], strategy)
 
 
-def _visit_half(state: DataFrame, actions: DataFrame, key: list[str], strategy: str,
-                policy: HotKeyPolicy | None) -> DataFrame:
+def _visit_half(state: DataFrame, actions: DataFrame, key: list[str], strategy: str) -> DataFrame:
     decoded = state.select(
         *key,
         "user_id",
@@ -67,44 +63,37 @@ def _visit_half(state: DataFrame, actions: DataFrame, key: list[str], strategy:
         *VISIT_COPIED,
     )
     keep = [*key, "user_id", "config_id", "location_ip", "visit_first_action_time", *VISIT_COPIED]
-    resolved = resolve_visit_roles(decoded, actions, keep=keep, strategy=strategy, policy=policy,
+    resolved = resolve_visit_roles(decoded, actions, keep=keep, strategy=strategy,
                                    row_key=key)
     return resolved.select(*key, *VISIT_DOCUMENT_FIELDS)
 
 
-def hit_half(hits: DataFrame, actions: DataFrame, strategy: str = AUTO,
-             policy: HotKeyPolicy | None = None, distinct: bool = False) -> DataFrame:
+def hit_half(hits: DataFrame, actions: DataFrame, strategy: str = AUTO, distinct: bool = False) -> DataFrame:
     """The hit half of the documents: each distinct hit with its ten roles
     resolved and its visitor id decoded."""
     h = hits if distinct else distinct_hits(hits)
     keep = [*_HIT_BASE, *HIT_CUSTOM]
-    resolved = resolve_hit_roles(h, actions, keep=keep, strategy=strategy, policy=policy)
+    resolved = resolve_hit_roles(h, actions, keep=keep, strategy=strategy)
     return resolved.withColumn("idvisitor", visitor_id_text("idvisitor"))
 
 
-def attach_visit_half(hit_rows: DataFrame, visit_half: DataFrame,
-                      policy: HotKeyPolicy | None = None,
-                      key_source: DataFrame | None = None) -> DataFrame:
+def attach_visit_half(hit_rows: DataFrame, visit_half: DataFrame) -> DataFrame:
     """Hit rows left-joined to the visit half on ``idvisit``, laid out as documents.
 
-    A visit holding a large share of the hits (a robot) is joined through a
-    bounded broadcast of its single visit row, so no task receives all of it.
-    ``key_source``: a narrow frame of the hits' ``idvisit`` to count visits on.
+    A visit may hold a large share of the hits (a robot). In a left join
+    adaptive execution splits such a partition and repeats its one visit row.
     """
-    joined = left_join_hot_split(hit_rows, visit_half, "idvisit", policy, key_source, spread=["idlink_va"])
+    joined = hit_rows.join(visit_half, "idvisit", "left")
     extra = [c for c in hit_rows.columns if c not in DOCUMENT_FIELDS]
     return joined.select(*DOCUMENT_FIELDS, *extra)
 
 
-def enrich_hits(hits: DataFrame, visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
-                policy: HotKeyPolicy | None = None) -> DataFrame:
+def enrich_hits(hits: DataFrame, visits: DataFrame, actions: DataFrame, strategy: str = AUTO) -> DataFrame:
     """Every distinct hit as one 112-field document (the backfill)."""
     strategy = choose_strategy(actions, strategy)
     return attach_visit_half(
-        hit_half(hits, actions, strategy, policy),
-        enriched_visits(visits, actions, strategy, policy),
-        policy,
-        key_source=hits.select("idvisit"),
+        hit_half(hits, actions, strategy),
+        enriched_visits(visits, actions, strategy),
     )
 
 
@@ -115,25 +104,20 @@ def visit_state_times(visits: DataFrame) -> DataFrame:
     return visits.groupBy("idvisit").agg(F.max("visit_last_action_time").alias("visit_state_time"))
 
 
-def attach_visit(hits: DataFrame, visits: DataFrame, policy: HotKeyPolicy | None = None) -> DataFrame:
+def attach_visit(hits: DataFrame, visits: DataFrame) -> DataFrame:
     """Each distinct hit with the time of its visit's current state (null
     when the visit is missing; the hit is kept)."""
     h = hits.select("idlink_va", "idvisit").dropDuplicates(["idlink_va"])
-    return left_join_hot_split(h, visit_state_times(visits), "idvisit", policy,
-                               hits.select("idvisit"), spread=["idlink_va"]).select(
+    return h.join(visit_state_times(visits), "idvisit", "left").select(
         "idlink_va", "idvisit", "visit_state_time")
 
 
-def hits_without_visit(hits: DataFrame, visits: DataFrame,
-                       policy: HotKeyPolicy | None = None) -> DataFrame:
-    """Distinct hits whose visit has no row in the visit table.
-
-    The anti-match goes through the hot-key split, so a robot visit's hits
-    are checked against a broadcast of its one visit id."""
+def hits_without_visit(hits: DataFrame, visits: DataFrame) -> DataFrame:
+    """Distinct hits whose visit has no row in the visit table."""
     known = visits.select("idvisit").distinct().withColumn("__present", F.lit(True))
     h = hits.select("idlink_va", "idvisit", "server_time").dropDuplicates(["idlink_va"])
     return (
-        left_join_hot_split(h, known, "idvisit", policy, hits.select("idvisit"), spread=["idlink_va"])
+        h.join(known, "idvisit", "left")
         .where(F.col("__present").isNull())
         .select("idlink_va", "idvisit", "server_time")
     )

@@ -11,8 +11,7 @@ Two plans give the same rows:
   one broadcast hash join per role. No shuffle; chosen when the dictionary
   is measured to be small.
 * ``shuffle``: the keys of all roles are unpivoted into narrow
-  ``(row, role, key)`` references, joined with the dictionary once (hot
-  entries through a bounded broadcast, the rest by a shuffle join), gathered
+  ``(row, role, key)`` references, joined with the dictionary once, gathered
   back per row (at most fourteen references each) and joined to the rows on
   their unique id. The wide rows are never shuffled for the look-ups.
 """
@@ -24,7 +23,6 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.plans.skew import HotKeyPolicy, left_join_hot_split
 from clickenrich.schema import HIT_ROLES, VISIT_ROLES, Role
 
 BROADCAST = "broadcast"
@@ -83,7 +81,7 @@ def _resolve_broadcast(rows: DataFrame, dictionary: DataFrame, roles: Sequence[R
 
 
 def _resolve_shuffle(rows: DataFrame, dictionary: DataFrame, roles: Sequence[Role],
-                     row_key: Sequence[str], keep: Sequence[str], policy: HotKeyPolicy | None) -> DataFrame:
+                     row_key: Sequence[str], keep: Sequence[str]) -> DataFrame:
     refs = rows.select(
         *row_key,
         F.inline(F.array(*[
@@ -92,7 +90,7 @@ def _resolve_shuffle(rows: DataFrame, dictionary: DataFrame, roles: Sequence[Rol
         ])),
     ).where(F.col("key").isNotNull())
     dim = dictionary.withColumnRenamed("idaction", "key")
-    resolved = left_join_hot_split(refs, dim, "key", policy, spread=[*row_key, "role"])
+    resolved = refs.join(dim, "key", "left")
     packed = resolved.groupBy(*row_key).agg(
         F.map_from_entries(F.collect_list(F.struct(
             F.col("role"), F.struct("name", "type", "url_prefix"),
@@ -114,7 +112,6 @@ def resolve_roles(
     row_key: str | Sequence[str],
     keep: Sequence[str] | None = None,
     strategy: str = AUTO,
-    policy: HotKeyPolicy | None = None,
     broadcast_limit: int = DEFAULT_BROADCAST_LIMIT,
 ) -> DataFrame:
     """``rows`` (unique in ``row_key``, one column or several) with every
@@ -128,25 +125,24 @@ def resolve_roles(
     plan = choose_strategy(actions, strategy, broadcast_limit)
     if plan == BROADCAST:
         return _resolve_broadcast(rows, dictionary, roles, keep)
-    return _resolve_shuffle(rows, dictionary, roles, row_key, keep, policy)
+    return _resolve_shuffle(rows, dictionary, roles, row_key, keep)
 
 
 def resolve_hit_roles(hits: DataFrame, actions: DataFrame, keep: Sequence[str] = ("idlink_va",),
-                      strategy: str = AUTO, policy: HotKeyPolicy | None = None) -> DataFrame:
+                      strategy: str = AUTO) -> DataFrame:
     """Distinct hits with their ten roles resolved."""
-    return resolve_roles(hits, actions, HIT_ROLES, "idlink_va", keep, strategy, policy)
+    return resolve_roles(hits, actions, HIT_ROLES, "idlink_va", keep, strategy)
 
 
 def resolve_visit_roles(visits: DataFrame, actions: DataFrame, keep: Sequence[str] = ("idvisit",),
-                        strategy: str = AUTO, policy: HotKeyPolicy | None = None,
+                        strategy: str = AUTO,
                         row_key: str | Sequence[str] = "idvisit") -> DataFrame:
     """Visits (one row per ``row_key``, by default one per idvisit) with
     their entry and exit roles resolved."""
-    return resolve_roles(visits, actions, VISIT_ROLES, row_key, keep, strategy, policy)
+    return resolve_roles(visits, actions, VISIT_ROLES, row_key, keep, strategy)
 
 
-def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame,
-                         policy: HotKeyPolicy | None = None, strategy: str = AUTO) -> DataFrame:
+def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame, strategy: str = AUTO) -> DataFrame:
     """Per role: rows whose key points to no action, distinct such keys, null keys.
 
     ``hits`` must hold each hit once and ``visits`` each visit's current
@@ -154,7 +150,7 @@ def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame,
     into narrow references, null keys are counted without any join (so they
     never pile up in one task), and the others are matched against the
     dictionary once: a broadcast of it when it is measured small, else a
-    shuffle join with hot entries salted.
+    shuffle join.
     """
     def refs(df: DataFrame, row: str, roles: Sequence[Role]) -> DataFrame:
         return df.select(F.col(row).alias("row"), F.inline(F.array(*[
@@ -170,7 +166,7 @@ def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame,
     if choose_strategy(actions, strategy) == BROADCAST:
         matched = present.join(F.broadcast(known), "key", "left")
     else:
-        matched = left_join_hot_split(present, known, "key", policy, spread=["row", "role"])
+        matched = present.join(known, "key", "left")
     dangling = matched.where(F.col("known").isNull()).groupBy("role").agg(
         F.count(F.lit(1)).alias("dangling_rows"),
         F.count_distinct("key").alias("dangling_keys"),

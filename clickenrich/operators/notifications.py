@@ -16,13 +16,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickenrich.functions.payload import EMPTY, MALFORMED, MISSING_UUID, with_parsed_payload
-from clickenrich.plans.partitioning import spread_small_input
 
 
 def parse_notifications(notifications: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """One row per message: ``msg_id``, ``uuid``, ``reason`` (null when accepted),
     plus any ``keep`` columns of the message. No shuffle."""
-    messages = spread_small_input(notifications.select("msg_id", "value", *[k for k in keep if k != "value"]))
+    messages = notifications.select("msg_id", "value", *[k for k in keep if k != "value"])
     return with_parsed_payload(messages).select("msg_id", "uuid", "reason", *keep)
 
 

@@ -24,38 +24,35 @@ from clickenrich.operators.enrich import (
 from clickenrich.operators.lookups import AUTO, choose_strategy, resolve_roles
 from clickenrich.operators.notifications import match_hits, unannounced_hits
 from clickenrich.operators.snapshots import distinct_hits
-from clickenrich.plans.skew import HotKeyPolicy, left_join_hot_split
 from clickenrich.schema import DOCUMENT_FIELDS, HIT_ROLES
 
 
 def documents_for_hits(hit_ids: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
-                       strategy: str = AUTO, policy: HotKeyPolicy | None = None) -> DataFrame:
+                       strategy: str = AUTO) -> DataFrame:
     """Documents of the distinct hits whose ``idlink_va`` is in ``hit_ids``.
 
     The visit table is pruned to the visits of those hits before its
     current states are taken, and the dictionary plan is chosen once."""
     strategy = choose_strategy(actions, strategy)
     wanted = hit_ids.select("idlink_va").distinct()
-    chosen = distinct_hits(hits).join(wanted, "idlink_va", "left_semi")
-    half = hit_half(chosen, actions, strategy, policy, distinct=True)
+    chosen = distinct_hits(hits.join(wanted, "idlink_va", "left_semi"))
+    half = hit_half(chosen, actions, strategy, distinct=True)
     wanted_visits = chosen.select("idvisit").distinct()
     visit_rows = visits.join(wanted_visits, "idvisit", "left_semi")
-    return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy, policy), policy,
-                             key_source=chosen.select("idvisit"))
+    return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy))
 
 
 def _documents(matches: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
-               strategy: str, policy: HotKeyPolicy | None, prune: bool) -> DataFrame:
+               strategy: str, prune: bool) -> DataFrame:
     if prune:
-        docs = documents_for_hits(matches, hits, visits, actions, strategy, policy)
+        docs = documents_for_hits(matches, hits, visits, actions, strategy)
     else:
-        docs = enrich_hits(hits, visits, actions, strategy, policy)
+        docs = enrich_hits(hits, visits, actions, strategy)
     return matches.join(docs, "idlink_va", "inner").select("msg_id", *DOCUMENT_FIELDS)
 
 
 def batch_enrich_notifications(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
-                               actions: DataFrame, strategy: str = AUTO,
-                               policy: HotKeyPolicy | None = None, prune: bool = False) -> DataFrame:
+                               actions: DataFrame, strategy: str = AUTO, prune: bool = False) -> DataFrame:
     """One document per accepted message and matching hit: ``msg_id`` then
     the 112 fields. A message re-sent under a new id gives a second document.
 
@@ -64,29 +61,26 @@ def batch_enrich_notifications(notifications: DataFrame, hits: DataFrame, visits
     replay of the whole log matches most hits, so it enriches all of them
     once and pairs them with the matches by hit id."""
     matches = match_hits(notifications, hits).select("msg_id", "idlink_va")
-    return _documents(matches, hits, visits, actions, strategy, policy, prune)
+    return _documents(matches, hits, visits, actions, strategy, prune)
 
 
 def first_match_documents(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
-                          actions: DataFrame, strategy: str = AUTO,
-                          policy: HotKeyPolicy | None = None, prune: bool = False) -> DataFrame:
+                          actions: DataFrame, strategy: str = AUTO, prune: bool = False) -> DataFrame:
     """One document per accepted message that matches: its lowest hit id."""
     matches = match_hits(notifications, hits).groupBy("msg_id").agg(F.min("idlink_va").alias("idlink_va"))
-    return _documents(matches, hits, visits, actions, strategy, policy, prune)
+    return _documents(matches, hits, visits, actions, strategy, prune)
 
 
 def backfill_unannounced_documents(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
-                                   actions: DataFrame, strategy: str = AUTO,
-                                   policy: HotKeyPolicy | None = None) -> DataFrame:
+                                   actions: DataFrame, strategy: str = AUTO) -> DataFrame:
     """Documents of the hits that carry a uuid no accepted message announced,
     so that the stream and this backfill together cover every pushed hit."""
     ids = unannounced_hits(notifications, hits).select("idlink_va")
-    return documents_for_hits(ids, hits, visits, actions, strategy, policy)
+    return documents_for_hits(ids, hits, visits, actions, strategy)
 
 
 def notification_page_views(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
-                            actions: DataFrame, strategy: str = AUTO,
-                            policy: HotKeyPolicy | None = None) -> DataFrame:
+                            actions: DataFrame, strategy: str = AUTO) -> DataFrame:
     """For every message-to-hit match: the hit's page URL and title, its
     decoded visitor id and its visit's country. Only the two roles and the
     one visit column are looked up."""
@@ -99,12 +93,11 @@ def notification_page_views(notifications: DataFrame, hits: DataFrame, visits: D
     strategy = choose_strategy(actions, strategy)
     roles = [r for r in HIT_ROLES if r.name in ("url", "page_title")]
     named = resolve_roles(chosen, actions, roles, "idlink_va",
-                          keep=["idlink_va", "idvisit", "idvisitor"], strategy=strategy, policy=policy)
+                          keep=["idlink_va", "idvisit", "idvisitor"], strategy=strategy)
     # Only the country of each visit's latest state is needed: a narrow max_by.
     countries = visits.groupBy("idvisit").agg(
         F.max_by("location_country", "visit_last_action_time").alias("location_country"))
-    with_country = left_join_hot_split(named, countries, "idvisit", policy, hits.select("idvisit"),
-                                       spread=["idlink_va"])
+    with_country = named.join(countries, "idvisit", "left")
     return matches.join(with_country, "idlink_va", "inner").select(
         "msg_id", "idlink_va", "url", "page_title",
         visitor_id_text("idvisitor").alias("idvisitor"), "location_country",
@@ -121,25 +114,20 @@ def _live_requests(notifications: DataFrame, hits: DataFrame, visits: DataFrame)
 
 
 def live_lookup_documents(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
-                          actions: DataFrame, strategy: str = AUTO,
-                          policy: HotKeyPolicy | None = None) -> DataFrame:
+                          actions: DataFrame, strategy: str = AUTO) -> DataFrame:
     """One document per accepted message and matching hit, with the visit as
     recorded when the message arrived (the latest state not after its
     arrival), as a stream reading the live visit table would build it.
     Columns: ``msg_id``, the 112 fields, ``visit_state_time`` (the state used)."""
     strategy = choose_strategy(actions, strategy)
     requests = _live_requests(notifications, hits, visits)
-    half = hit_half(distinct_hits(hits).join(requests.select("idlink_va").distinct(), "idlink_va", "left_semi"),
-                    actions, strategy, policy, distinct=True)
+    half = hit_half(distinct_hits(hits.join(requests.select("idlink_va").distinct(), "idlink_va", "left_semi")),
+                    actions, strategy, distinct=True)
     wanted = requests.select("idvisit").distinct()
-    states = enriched_visit_states(visits.join(wanted, "idvisit", "left_semi"), actions, strategy, policy)
+    states = enriched_visit_states(visits.join(wanted, "idvisit", "left_semi"), actions, strategy)
     states = states.withColumnRenamed("visit_last_action_time", "seen_state_time")
-    # Many messages of a robot visit see the same few states: that join key
-    # is hot, so it goes through the salted split.
     with_hit = requests.select("msg_id", "idlink_va", "seen_state_time").join(half, "idlink_va", "inner")
-    docs = left_join_hot_split(with_hit, states, ["idvisit", "seen_state_time"], policy,
-                               key_source=requests.select("idvisit", "seen_state_time"),
-                               spread=["msg_id", "idlink_va"])
+    docs = with_hit.join(states, ["idvisit", "seen_state_time"], "left")
     return docs.select("msg_id", *DOCUMENT_FIELDS, F.col("seen_state_time").alias("visit_state_time"))
 
 
@@ -148,7 +136,6 @@ def stale_live_documents(notifications: DataFrame, hits: DataFrame, visits: Data
     the state seen at arrival differs from the visit's latest state."""
     requests = _live_requests(notifications, hits, visits)
     latest = visit_state_times(visits).withColumnRenamed("visit_state_time", "current_state_time")
-    joined = left_join_hot_split(requests, latest, "idvisit", key_source=hits.select("idvisit"),
-                                 spread=["msg_id", "idlink_va"])
+    joined = requests.join(latest, "idvisit", "left")
     return joined.where(~F.col("seen_state_time").eqNullSafe(F.col("current_state_time"))).select(
         "msg_id", "idlink_va", "idvisit", "seen_state_time", "current_state_time")

@@ -51,5 +51,5 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
     checkpoints."""
     from clickenrich import __version__
 
-    digest = hashlib.sha256(os.path.abspath(source).encode()).hexdigest()[:16]
+    digest = hashlib.sha256((source if "://" in source else os.path.abspath(source)).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "clickenrich", __version__, job, digest)

@@ -8,7 +8,7 @@ exactly-once across stops and restarts.
 The enrichment runs in ``foreachBatch``: for each micro-batch the log
 tables are opened again (so the batch sees them as they are now) and pruned
 to the batch's keys before the joins. Every write of a batch goes to that
-batch's own partition (``batch_id=N``) with dynamic partition overwrite, so
+batch's own folder (``batch_id=N``), which it overwrites, so
 a batch that is replayed after a failure replaces its own output instead of
 adding to it: the store, the receipts, the archive and the feed each hold
 every document once.
@@ -35,9 +35,6 @@ log = logging.getLogger(__name__)
 
 TablesOpener = Callable[[], tuple[DataFrame, DataFrame, DataFrame]]
 
-# Largest document a store accepts (the document store's 16 MiB limit).
-DEFAULT_MAX_DOCUMENT_BYTES = 16 * 1024 * 1024
-
 
 def parquet_tables(spark: SparkSession, tables_dir: str) -> TablesOpener:
     """Opens hits, visits and actions from their Parquet snapshots, anew at
@@ -119,13 +116,20 @@ def stream_unmatched_notifications(stream: DataFrame, hits: DataFrame, table: st
 
 def _write_batch_partition(df: DataFrame, path: str, batch_id: int,
                            partition_by: tuple[str, ...] = ()) -> None:
-    (
-        df.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(*partition_by, "batch_id")
-        .parquet(path)
-    )
+    """Replace the batch's own folder, also when there is nothing to write now."""
+    df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(
+        _batch_folder(path, batch_id))
+
+
+def _batch_folder(path: str, batch_id: int) -> str:
+    return f"{path}/batch_id={batch_id}"
+
+
+def _take_back(spark: SparkSession, paths: list[str], batch_id: int) -> None:
+    """Remove what a failed batch has just written."""
+    for path in paths:
+        folder = spark._jvm.org.apache.hadoop.fs.Path(_batch_folder(path, batch_id))
+        folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
 
 
 @dataclass(frozen=True)
@@ -141,11 +145,8 @@ class EnrichOptions:
     and goes on. ``archive`` and ``feed`` add the archive folder and the
     training feed as further outputs of every batch. ``document_store``
     sends the documents to a document collection instead of the store folder.
-    ``key_pushdown_limit``: when a batch carries at most this many distinct
-    uuids, they are pushed into the hit scan as a literal ``isin`` filter
-    (an index look-up on a JDBC source), and the matched visit ids into the
-    visit scan likewise; larger batches use plain joins. Only the keys of one
-    bounded micro-batch reach the driver.
+    ``max_document_bytes`` is the limit of a store that refuses larger ones;
+    files take documents of any size.
     """
 
     match: str = "all"
@@ -154,9 +155,8 @@ class EnrichOptions:
     on_error: str = "fail"
     archive: bool = False
     feed: bool = False
-    max_document_bytes: int = DEFAULT_MAX_DOCUMENT_BYTES
+    max_document_bytes: int | None = None
     document_store: sinks.DocumentCollection | None = None
-    key_pushdown_limit: int | None = None
 
 
 def build_documents(messages: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
@@ -171,54 +171,31 @@ def build_documents(messages: DataFrame, hits: DataFrame, visits: DataFrame, act
     return docs.withColumn("doc_id", layouts.document_id("msg_id", "idlink_va"))
 
 
-def _bounded_keys(df: DataFrame, column: str, limit: int) -> list | None:
-    keys = df.select(column).where(F.col(column).isNotNull()).distinct().limit(limit + 1).collect()
-    if len(keys) > limit:
-        return None
-    return [r[0] for r in keys]
-
-
-def push_batch_keys(messages: DataFrame, hits: DataFrame, visits: DataFrame,
-                    limit: int) -> tuple[DataFrame, DataFrame]:
-    """``hits`` and ``visits`` restricted to the keys of a micro-batch by
-    literal filters, when the batch has at most ``limit`` distinct uuids
-    (and its hits at most ``limit`` visits); otherwise unchanged."""
-    from clickenrich.operators.notifications import accepted_notifications
-
-    uuids = _bounded_keys(accepted_notifications(messages, keep=()), "uuid", limit)
-    if uuids is None:
-        return hits, visits
-    hits = hits.where(F.col("kafka_push_uuid").isin(uuids))
-    visit_ids = _bounded_keys(hits, "idvisit", limit)
-    if visit_ids is not None:
-        visits = visits.where(F.col("idvisit").isin(visit_ids))
-    return hits, visits
-
-
 def lay_out(docs: DataFrame, layout: str) -> DataFrame:
     extra = ("msg_id", "doc_id")
     if layout == "string":
-        return layouts.string_documents(docs, extra=extra)
+        return layouts.string_documents(docs, extra=extra, original_names=True)
     if layout == "compat":
         return layouts.compat_documents(docs, extra=extra)
     return layouts.typed_documents(docs, extra=extra)
 
 
-def split_failed_documents(docs: DataFrame, max_bytes: int) -> tuple[DataFrame, DataFrame]:
+def split_failed_documents(docs: DataFrame, max_bytes: int | None) -> tuple[DataFrame, DataFrame]:
     """``(good, failed)``: a document fails when it cannot be stored (no hit
     id, no store id, or larger than ``max_bytes`` as JSON); failed rows keep
-    their ids and an ``error`` text."""
-    size = F.octet_length(F.to_json(F.struct(*[F.col(c) for c in docs.columns])))
+    their ids, the whole ``document`` as JSON and an ``error`` text."""
+    document = F.to_json(F.struct(*[F.col(c) for c in docs.columns]))
+    too_large = F.lit(False) if max_bytes is None else F.octet_length(document) > F.lit(max_bytes)
     error = (
         F.when(F.col("idlink_va").isNull(), F.lit("document has no hit id"))
         .when(F.col("doc_id").isNull(), F.lit("document has no store id"))
-        .when(size > F.lit(max_bytes), F.concat(F.lit("document exceeds "), F.lit(str(max_bytes)),
+        .when(too_large, F.concat(F.lit("document exceeds "), F.lit(str(max_bytes)),
                                                 F.lit(" bytes")))
     )
     checked = docs.withColumn("__error", error)
     good = checked.where(F.col("__error").isNull()).drop("__error")
     failed = checked.where(F.col("__error").isNotNull()).select(
-        "msg_id", "idlink_va", "doc_id", F.col("__error").alias("error"))
+        "msg_id", "idlink_va", "doc_id", document.alias("document"), F.col("__error").alias("error"))
     return good, failed
 
 
@@ -227,12 +204,11 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
     """Process one micro-batch: documents to the store, failed documents to
     the dead-letter folder, then receipts and the batch's totals."""
     spark = batch.sparkSession
-    messages = batch.persist()
+    messages, docs = batch.persist(), None
+    outputs = [folders.store, folders.dead_letter, folders.receipts, folders.archive, folders.feed]
     try:
         try:
             hits, visits, actions = open_tables()
-            if options.key_pushdown_limit:
-                hits, visits = push_batch_keys(messages, hits, visits, options.key_pushdown_limit)
             docs = lay_out(build_documents(messages, hits, visits, actions, options), options.layout)
             docs = docs.persist()
             good, failed = split_failed_documents(docs, options.max_document_bytes)
@@ -251,7 +227,6 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
                 _write_batch_partition(layouts.training_records(good), folders.feed, batch_id)
             counts = totals.get
             failed_n = failed.count()
-            docs.unpersist()
             _report(spark, folders, batch_id, "ok", messages.count(), counts.get("documents", 0),
                     failed_n, None)
             log.info("batch %s: %s documents stored, %s failed", batch_id, counts.get("documents", 0), failed_n)
@@ -259,11 +234,14 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
             if options.on_error != "quarantine":
                 raise
             log.error("batch %s failed and is quarantined: %s", batch_id, e)
-            _write_batch_partition(messages.withColumn("error", F.lit(str(e)[:2000])),
+            _take_back(spark, outputs, batch_id)
+            _write_batch_partition(messages.withColumn("error", F.lit(str(e))),
                                    folders.quarantine, batch_id)
-            _report(spark, folders, batch_id, "quarantined", messages.count(), 0, 0, str(e)[:2000])
+            _report(spark, folders, batch_id, "quarantined", messages.count(), 0, 0, str(e))
     finally:
         messages.unpersist()
+        if docs is not None:
+            docs.unpersist()
 
 
 def _report(spark: SparkSession, folders: StreamFolders, batch_id: int, status: str, messages: int,

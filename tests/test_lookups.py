@@ -1,4 +1,4 @@
-"""Both dictionary plans give the same documents, also with hot entries split."""
+"""Both dictionary plans give the same documents."""
 
 from __future__ import annotations
 
@@ -7,7 +7,6 @@ from collections import Counter
 from clickenrich.operators import enrich
 from clickenrich.operators.lookups import BROADCAST, SHUFFLE, dangling_action_keys
 from clickenrich.operators.snapshots import current_visits, distinct_hits
-from clickenrich.plans.skew import HotKeyPolicy
 from clickenrich.sources.tables import read_table
 from conftest import tables
 from oracle import normalized
@@ -19,16 +18,14 @@ def _tables(spark, scale):
 
 def test_strategies_agree(spark):
     hits, visits, actions = _tables(spark, "odd")
-    tight = HotKeyPolicy(min_rows=20, max_hot_keys=50, max_splits=4)
     a = enrich.enrich_hits(hits, visits, actions, strategy=BROADCAST)
-    b = enrich.enrich_hits(hits, visits, actions, strategy=SHUFFLE, policy=tight)
+    b = enrich.enrich_hits(hits, visits, actions, strategy=SHUFFLE)
     assert a.columns == b.columns
     assert normalized(a.collect()) == normalized(b.collect())
 
 
-def test_dangling_counts_with_hot_split(spark):
+def test_dangling_counts_agree(spark):
     hits, visits, actions = _tables(spark, "odd")
     h, v = distinct_hits(hits), current_visits(visits)
-    tight = HotKeyPolicy(min_rows=20, max_hot_keys=50, max_splits=4)
-    assert Counter(map(tuple, dangling_action_keys(h, v, actions, tight).collect())) == \
-        Counter(map(tuple, dangling_action_keys(h, v, actions).collect()))
+    assert Counter(map(tuple, dangling_action_keys(h, v, actions, BROADCAST).collect())) == \
+        Counter(map(tuple, dangling_action_keys(h, v, actions, SHUFFLE).collect()))

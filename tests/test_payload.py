@@ -49,6 +49,8 @@ VECTORS = [
     ('{"uuid":"a"},{"b":1}', None, "malformed"),
     ('{"uuid":', None, "malformed"),
     ('[{"uuid":"a"}]', None, "malformed"),
+    ('{"uuid":"a"},0]', None, "malformed"),
+    ('{"uuid":"a"},0] junk', None, "malformed"),
     ("7", None, "malformed"),
     ("{'uuid':'a'}", None, "malformed"),
     ('{"uuid":NaN}', None, "malformed"),
@@ -73,13 +75,19 @@ def test_vectors(spark):
     assert got == [(u, r) for _, u, r in VECTORS]
 
 
+def test_numbers_stay_as_written(spark):
+    texts = ["1.50", "1e5", "-0.10", "12345678901234567890.123456789", "7"]
+    assert _parse(spark, ['{"x": 1, "uuid": ' + t + "}" for t in texts]) == [(t, None) for t in texts]
+    assert _parse(spark, ['\f{"uuid":"a"}\v']) == [("a", None)]
+
+
 def test_vectors_agree_with_strict_reading():
     for value, uuid, reason in VECTORS:
         assert strict_reading(value) == (uuid, reason), value
 
 
 json_values = st.recursive(
-    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.text(max_size=8),
+    st.none() | st.booleans() | st.integers(-10**6, 10**6) | st.floats(-1e6, 1e6) | st.text(max_size=8),
     lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=5), inner, max_size=3),
     max_leaves=6,
 )

@@ -12,7 +12,7 @@ from clickenrich.operators.notifications import reject_notifications
 from clickenrich.plans.batch import batch_enrich_notifications
 from clickenrich.sources.notifications import MessageFiles, read_notification_stream
 from clickenrich.sources.tables import read_table
-from clickenrich.streaming import jobs
+from clickenrich.streaming import jobs, offline
 from conftest import tables
 from oracle import normalized
 
@@ -110,16 +110,33 @@ def test_oversized_documents_go_to_dead_letter(spark, scratch_dir):
     assert failed.where(~F.col("error").startswith("document exceeds")).count() == 0
 
 
-def test_key_pushdown_gives_the_same_documents(spark, scratch_dir):
+def test_a_failed_batch_leaves_nothing_and_can_be_replayed(spark, scratch_dir, monkeypatch):
     d = tables("sf0.001")
     notes = read_table(spark, d, "notifications")
     opener = jobs.parquet_tables(spark, d)
-    plain = jobs.StreamFolders(os.path.join(scratch_dir, "plain"))
-    pushed = jobs.StreamFolders(os.path.join(scratch_dir, "pushed"))
-    tiny = jobs.StreamFolders(os.path.join(scratch_dir, "tiny"))
-    jobs.enrich_batch(notes, 0, opener, plain, jobs.EnrichOptions())
-    jobs.enrich_batch(notes, 0, opener, pushed, jobs.EnrichOptions(key_pushdown_limit=100_000))
-    jobs.enrich_batch(notes, 0, opener, tiny, jobs.EnrichOptions(key_pushdown_limit=5))
-    want = normalized(spark.read.parquet(plain.store).collect())
-    assert normalized(spark.read.parquet(pushed.store).collect()) == want
-    assert normalized(spark.read.parquet(tiny.store).collect()) == want
+    folders = jobs.StreamFolders(os.path.join(scratch_dir, "out"))
+    options = jobs.EnrichOptions(feed=True, on_error="quarantine")
+
+    def fails(*_):
+        raise RuntimeError("made-up failure after the store was written")
+
+    with monkeypatch.context() as m:
+        m.setattr(jobs.layouts, "training_records", fails)
+        jobs.enrich_batch(notes, 3, opener, folders, options)
+    assert not os.path.exists(os.path.join(folders.store, "batch_id=3"))
+    again = spark.read.parquet(folders.quarantine).select(*notes.columns)
+    jobs.enrich_batch(again, 4, opener, folders, options)
+    store = spark.read.parquet(folders.store)
+    assert store.count() == store.select("doc_id").distinct().count() \
+        == batch_enrich_notifications(notes, *opener()).count()
+
+
+def test_a_message_log_of_several_files_is_read_whole(spark, scratch_dir):
+    given = tables("sf0.001")
+    for name in ("notifications", "hits", "visits", "actions"):
+        spark.read.parquet(f"{given}/{name}.parquet").repartition(3).write.parquet(f"{scratch_dir}/{name}.parquet")
+    for job in (offline.land_notifications, offline.stream_reject_notifications, offline.stream_unmatched_notifications,
+                offline.stream_training_feed):
+        one, several = job(spark, given), job(spark, scratch_dir)
+        assert one.count() == several.count() > 0
+        assert one.exceptAll(several.select(*one.columns)).isEmpty()
