@@ -7,9 +7,9 @@ Three models predict the next id from what a block held so far:
 * order 0: how often each band of the vocabulary was used.
 
 How far each of the first two is trusted depends on how often both were right
-lately: counts of their joint record mix the three into one distribution, and
-the range coder codes the id with it. Encoder and decoder keep the same counts,
-so no table is stored.
+lately: their joint record mixes the three into one distribution, and the range
+coder codes the id with it. Encoder and decoder keep the same records, so no
+table is stored.
 
 Every block of ``BLOCK_IDS`` ids starts from nothing, has its own checksum and
 can be read alone. All blocks of a batch advance together, one id at a time, as
@@ -26,152 +26,157 @@ BLOCK_IDS = 2048
 #: Remembered ids per order and block; a context's place is its hash.
 SLOTS = 1024
 #: First id of each vocabulary band. Public vocabularies number common tokens
-#: first, so bands widen in proportion to the id.
-BANDS = np.unique(np.concatenate([np.arange(0, 256, 32), np.geomspace(256, 65536, 41).astype(np.int64)]))
-_WIDTHS = np.diff(BANDS)
-_BAND_OF = np.repeat(np.arange(len(_WIDTHS)), _WIDTHS)
-_AT_OR_ABOVE = np.triu(np.ones((len(_WIDTHS), len(_WIDTHS)), np.int32))
-_LOW, _SMALL = 2**48 - 1, 2**24
-
-
-class _Predictors:
+#: first, so bands widen with the id; widths are powers of two.
+BANDS = np.array([*range(0, 256, 32), *(2**k + q * 2**(k - 2) for k in range(8, 16) for q in range(4))], np.int32)
+_N = len(BANDS)
+#: Per band, and for "no band" behind them: the highest offset, and its bits.
+_LAST = np.append(np.diff(BANDS, append=65536) - 1, 0).astype(np.int32)
+_BITS = np.array([int(n).bit_length() for n in _LAST], np.uint64)
+_BAND_OF = np.repeat(np.arange(_N), _LAST[:-1] + 1)
+_STARTS = np.append(BANDS, 0).astype(np.int32)
+#: Bands share 2**9 parts of the range, by their use up to the last renewal.
+_SHARE_BITS, _SHARES, _RENEWAL = 9, 512, 64
+
+
+class _Blocks:
     """What the blocks have seen, and the range coder's state."""
 
     def __init__(self, blocks: int):
         every = np.arange(blocks)
         self.first, self.record = every * SLOTS, every * 32
-        self.seen = [np.zeros(blocks * SLOTS, np.int64) for _ in range(2)]  # id * 4 + trust, by order
-        self.events = [np.full(blocks * 32, n) for n in (1, 1, 2)]
-        self.bands = np.tile(np.arange(1, len(_WIDTHS) + 1), (blocks, 1)).astype(np.int32)  # running sums
-        self.rows = every * len(_WIDTHS)
-        self.every, self.last = every, np.zeros(blocks, np.int64)
-        self.places = [self.first, self.first]
-        self.low, self.width = np.zeros(blocks, np.int64), np.full(blocks, _LOW)
+        self.seen = [np.zeros(blocks * SLOTS, np.int32) for _ in range(2)]  # id * 4 + trust, by order
+        self.right = [np.full(blocks * 32, 2**14) for _ in range(2)]  # chance in 2**16, by order
+        self.last, self.places = np.zeros(blocks, np.int32), [self.first, self.first]
+        self.low, self.width = np.zeros(blocks, np.uint64), np.full(blocks, 2**64 - 1, np.uint64)
+        self.rows, self.parts = every * (_N + 1), every * _SHARES
+        self.used, self.recent = np.ones((blocks, _N), np.int64), []
+        self._share_out()
+
+    def _share_out(self) -> None:
+        """Divide the parts among the bands by use; each gets one at least."""
+        share = 1 + self.used * (_SHARES - _N) // self.used.sum(axis=1, keepdims=True)
+        share[np.arange(len(share)), self.used.argmax(axis=1)] += _SHARES - share.sum(axis=1)
+        whole = np.full((len(share), 1), _SHARES)
+        self.size = np.hstack([share, whole]).ravel().view(np.uint64)
+        self.before = np.hstack([share.cumsum(axis=1) - share, 0 * whole]).ravel().view(np.uint64)
+        self.band_at = np.repeat(np.tile(np.arange(_N, dtype=np.uint8), len(share)), share.ravel())
 
     def predict(self) -> None:
-        two, one = (s.take(p) for s, p in zip(self.seen, self.places, strict=True))
+        """The two guesses, and where in 256 parts their shares end."""
+        two, one = self.known = [s.take(p) for s, p in zip(self.seen, self.places, strict=True)]
         self.guess = two >> 2, one >> 2
-        self.known = two, one
         self.at = self.record + ((two & 3) << 3 | (one & 3) << 1 | (self.guess[0] == self.guess[1]))
-        self.counts = [e.take(self.at) for e in self.events]
-
-    def band_range(self, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """Running sums of band use before and after each block's band."""
-        flat = self.bands.ravel()
-        return flat.take(np.maximum(self.rows + band - 1, 0)) * (band > 0), flat.take(self.rows + band)
-
-    def narrow(self, before: np.ndarray, size: np.ndarray, total: np.ndarray) -> np.ndarray:
-        """Shrink the ranges to [before, before + size) of total. Returns the
-        blocks whose leading 16 bits are final; a range that got too small
-        across such a boundary is cut there first."""
-        part = self.width // total
+        self.chance = [r.take(self.at) for r in self.right]
+        self.end_two = 1 + (self.chance[0] * 240 >> 16)
+        self.end_one = self.end_two + 1 + (self.chance[1] * (248 - self.end_two) >> 16)
+
+    def narrow(self, before: np.ndarray, size: np.ndarray | int, bits: np.ndarray | int) -> None:
+        """Shrink the ranges to [before, before + size) of 2**bits parts."""
+        part = self.width >> bits
         self.low += part * before
         self.width = part * size
-        return self.settled()
 
-    def settled(self) -> np.ndarray:
-        small = np.flatnonzero(((self.low ^ (self.low + self.width)) < 2**32) | (self.width < _SMALL))
-        return self._cut(small)
+    def narrow_to_model(self, two: np.ndarray, one: np.ndarray) -> None:
+        """Shrink to the share of order 2, order 1 or else order 0."""
+        start = np.where(two, 0, np.where(one, self.end_two, self.end_one))
+        end = np.where(two, self.end_two, np.where(one, self.end_one, 256))
+        self.narrow(start.view(np.uint64), (end - start).view(np.uint64), 8)
+
+    def narrow_to_band(self, band: np.ndarray) -> None:
+        row = self.rows + band
+        self.narrow(self.before.take(row), self.size.take(row), _SHARE_BITS)
 
-    def _cut(self, ready: np.ndarray) -> np.ndarray:
+    def settle(self) -> tuple[np.ndarray, np.ndarray]:
+        """Blocks whose range got small, and their leading 32 bits, which are
+        shifted out. A range across a boundary keeps its larger side."""
+        ready = np.flatnonzero(self.width < 2**32)
         low, width = self.low.take(ready), self.width.take(ready)
-        across = (low ^ (low + width)) >= 2**32
-        if across.any():
-            self.width[ready[across]] = -low[across] & (_SMALL - 1)
-        return ready
-
-    def shift(self, ready: np.ndarray) -> np.ndarray:
-        low, width = (self.low.take(ready) << 16) & _LOW, self.width.take(ready) << 16
-        self.low[ready], self.width[ready] = low, width
-        return self._cut(ready[((low ^ (low + width)) < 2**32) | (width < _SMALL)])
-
-    def learn(self, ids: np.ndarray, event: np.ndarray, band: np.ndarray) -> None:
-        for k, (count, held) in enumerate(zip(self.events, self.counts, strict=True)):
-            count[self.at] = held + (event == k)
+        below = 2**32 - (low & 0xFFFFFFFF)
+        above = np.where(width > below, width - below, 0)
+        up = above > below
+        low = np.where(up, low + below, low)
+        self.low[ready] = low << 32
+        self.width[ready] = np.where(up, above, np.minimum(width, below)) << 32
+        return ready, low >> 32
+
+    def learn(self, ids: np.ndarray, two: np.ndarray, one: np.ndarray) -> None:
+        for right, chance, hit, asked in zip(self.right, self.chance, (two, one), (True, ~two), strict=True):
+            right[self.at] = chance + ((hit * 65535 - chance) >> 4) * asked
         for seen, place, known, guess in zip(self.seen, self.places, self.known, self.guess, strict=True):
             trust = known & 3
             seen[place] = np.where(guess == ids, known + (trust < 3), np.where(trust > 0, known - 1, ids << 2))
-        self.bands += _AT_OR_ABOVE.take(band, axis=0)
-        pair = self.last * 0x9E3779B1 + ids * 0x85EBCA6B
+        pair = self.last * 0x2C1B3C6D + ids * 0x297A2D39
         self.places = [self.first + ((pair >> 15) & (SLOTS - 1)), self.first + (ids & (SLOTS - 1))]
         self.last = ids
+        self.recent.append(ids)
+        if len(self.recent) == _RENEWAL:
+            at = np.arange(len(ids)) * _N + _BAND_OF.take(np.stack(self.recent), mode="clip")
+            self.used += np.bincount(at.ravel(), minlength=self.used.size).reshape(self.used.shape)
+            self.recent = []
+            self._share_out()
 
 
 def encode(ids: np.ndarray) -> bytes:
     """Ids below 65,536 as coded blocks behind a table of their sizes."""
     blocks = -(-len(ids) // BLOCK_IDS)
-    table = np.zeros((BLOCK_IDS, blocks), np.int64)
-    padded = np.zeros(blocks * BLOCK_IDS, np.int64)
+    padded = np.zeros(blocks * BLOCK_IDS, np.int32)
     padded[:len(ids)] = ids
-    table[:] = padded.reshape(blocks, BLOCK_IDS).T
-    state, every = _Predictors(blocks), np.arange(blocks)
-    out, size = np.zeros((blocks, 4 * BLOCK_IDS), np.uint16), np.zeros(blocks, np.int64)
-
-    def put(ready: np.ndarray) -> None:
-        while len(ready):
-            out[ready, size[ready]] = state.low[ready] >> 32
-            size[ready] += 1
-            ready = state.shift(ready)
-
+    table = np.ascontiguousarray(padded.reshape(blocks, BLOCK_IDS).T)
+    state, every = _Blocks(blocks), np.arange(blocks)
+    out, size = np.zeros((blocks, BLOCK_IDS + 2), np.uint32), np.zeros(blocks, np.int64)
     for now in table[:min(BLOCK_IDS, len(ids))]:
         state.predict()
-        two, one, new = state.counts
-        event = np.where(state.guess[0] == now, 0, np.where(state.guess[1] == now, 1, 2))
-        put(state.narrow((event > 0) * two + (event > 1) * one, np.choose(event, state.counts), two + one + new))
-        band, miss = _BAND_OF.take(now), event == 2
-        before, upto = state.band_range(band)
-        put(state.narrow(np.where(miss, before, 0), np.where(miss, upto - before, 1),
-                         np.where(miss, state.bands[:, -1], 1)))
-        put(state.narrow(np.where(miss, now - BANDS[band], 0), 1, np.where(miss, _WIDTHS[band], 1)))
-        state.learn(now, event, band)
-    for shift in (32, 16, 0):
-        out[every, size] = (state.low >> shift) & 0xFFFF
+        two, one = (guess == now for guess in state.guess)
+        one &= ~two
+        state.narrow_to_model(two, one)
+        band = np.where(two | one, _N, _BAND_OF.take(now))
+        state.narrow_to_band(band)
+        state.narrow((now & _LAST.take(band)).astype(np.uint64), 1, _BITS.take(band))
+        ready, words = state.settle()
+        out[ready, size[ready]] = words
+        size[ready] += 1
+        state.learn(now, two, one)
+    for shift in (32, 0):
+        out[every, size] = (state.low >> shift) & 0xFFFFFFFF
         size += 1
     held = np.minimum(BLOCK_IDS, len(ids) - every * BLOCK_IDS)
     check = [zlib.crc32(padded[b * BLOCK_IDS:][:n].astype("<u2").tobytes()) for b, n in enumerate(held)]
     head = np.stack([held, size, np.array(check, np.int64)], axis=1) if blocks else np.zeros((0, 3))
     return np.array([blocks], "<u4").tobytes() + head.astype("<u4").tobytes() + b"".join(
-        out[b, :n].astype("<u2").tobytes() for b, n in enumerate(size))
+        out[b, :n].astype("<u4").tobytes() for b, n in enumerate(size))
 
 
 def decode(coded: bytes) -> np.ndarray:
     """The ids that ``encode`` was given. A damaged block raises ValueError."""
     blocks = int(np.frombuffer(coded, "<u4", 1)[0])
     held, size, check = np.frombuffer(coded, "<u4", 3 * blocks, 4).reshape(blocks, 3).astype(np.int64).T
-    words = np.concatenate([np.frombuffer(coded, "<u2", offset=4 + 12 * blocks), np.zeros(1, np.uint16)])
-    words = words.astype(np.int64)
+    words = np.append(np.frombuffer(coded, "<u4", offset=4 + 12 * blocks), 0).astype(np.uint64)
     at, end = np.cumsum(size) - size, len(words) - 1
-    state, every, code = _Predictors(blocks), np.arange(blocks), np.zeros(blocks, np.int64)
-    for _ in range(3):
-        code = code << 16 | words[np.minimum(at, end)]
-        at += 1
-
-    def get(ready: np.ndarray) -> None:
-        while len(ready):
-            code[ready] = ((code[ready] << 16) & _LOW) | words[np.minimum(at[ready], end)]
-            at[ready] += 1
-            ready = state.shift(ready)
+    state = _Blocks(blocks)
+    code = words[at] << 32 | words[np.minimum(at + 1, end)]
+    at += 2
 
-    def wanted(total: np.ndarray) -> np.ndarray:
-        return np.minimum((code - state.low) // np.maximum(state.width // total, 1), total - 1)
+    def part(bits: np.ndarray | int, last: np.ndarray | int) -> np.ndarray:
+        """In which of 2**bits parts of its range each code lies."""
+        return np.minimum((code - state.low) // np.maximum(state.width >> bits, 1), last).view(np.int64)
 
-    table = np.zeros((BLOCK_IDS, blocks), np.int64)
+    table = np.zeros((BLOCK_IDS, blocks), np.int32)
     for i in range(int(held.max(initial=0))):
         state.predict()
-        two, one, new = state.counts
-        want = wanted(two + one + new)
-        event = (want >= two).astype(np.int64) + (want >= two + one)
-        get(state.narrow((event > 0) * two + (event > 1) * one, np.choose(event, state.counts), two + one + new))
-        miss = event == 2
-        total = np.where(miss, state.bands[:, -1], 1)
-        band = np.minimum((state.bands <= wanted(total).astype(np.int32)[:, None]).sum(axis=1), len(_WIDTHS) - 1)
-        before, upto = state.band_range(band)
-        get(state.narrow(np.where(miss, before, 0), np.where(miss, upto - before, 1), total))
-        total = np.where(miss, _WIDTHS[band], 1)
-        offset = wanted(total)
-        get(state.narrow(offset, 1, total))
-        now = np.where(miss, BANDS[band] + offset, np.where(event == 0, *state.guess))
-        state.learn(now, event, _BAND_OF.take(now, mode="clip"))
+        place = part(8, 255)
+        two, other = place < state.end_two, place >= state.end_one
+        one = ~(two | other)
+        state.narrow_to_model(two, one)
+        band = np.where(other, state.band_at.take(state.parts + part(_SHARE_BITS, _SHARES - 1)), _N)
+        state.narrow_to_band(band)
+        bits = _BITS.take(band)
+        offset = part(bits, _LAST.take(band).astype(np.uint64))
+        state.narrow(offset.view(np.uint64), 1, bits)
+        now = np.where(two, state.guess[0], np.where(one, state.guess[1], _STARTS.take(band) + offset.astype(np.int32)))
+        ready, _ = state.settle()
+        code[ready] = code[ready] << 32 | words[np.minimum(at[ready], end)]
+        at[ready] += 1
+        state.learn(now, two, one)
         table[i] = now
     ids = np.ascontiguousarray(table.T)
     for b, n in enumerate(held):
