@@ -12,6 +12,7 @@ from __future__ import annotations
 import json
 import zlib
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -73,6 +74,13 @@ class WordTokenizer:
                 else self._ids(t).tobytes() for t, p in zip(texts, parts, strict=True)]
 
 
+@lru_cache(maxsize=1)
+def word_tokenizer(definition: str) -> WordTokenizer:
+    """One tokenizer per Python worker: its later tasks know the words of the
+    earlier ones."""
+    return WordTokenizer(definition)
+
+
 def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
     """Encode every text and write the coded ids, each document closed by
     ``END_ID``, in ascending order of doc_id. ``path`` must be new. A null text
@@ -90,7 +98,7 @@ def write_tokens(docs: DataFrame, tokenizer_file: str, path: str) -> None:
                                           names=["shard", "chunk", "n_ids", "doc_ids", "lengths", "coded"])
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        words, number, size = WordTokenizer(tokenizer()), 0, 0
+        words, number, size = word_tokenizer(tokenizer()), 0, 0
         ids: list[int] = []
         coded: list[bytes] = []
         for batch in batches:
