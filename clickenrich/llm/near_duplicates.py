@@ -204,18 +204,22 @@ def _rest(placed: DataFrame, nodes: DataFrame, sets: DataFrame, sim: Similarity)
     with anything else in the bucket.
 
     Buckets with one leader hold much the same documents, so they are searched
-    as one family. A family is cut into blocks of about ``BLOCK`` documents, and
-    every pair of blocks is a task's group; only links leave it.
+    as one family. Its members outside, and all its members, are each cut into
+    blocks of about ``BLOCK`` documents. Every pair of an outside block and a
+    block of all is a task's group; only links leave it.
     """
     family = cut_lineage(placed.groupBy(F.col("main.leader").alias("leader"), F.col("b").alias("doc_id")).agg(
         F.max(F.col("of") != F.col("main.of")).alias("apart"), F.first("of").alias("of")))
-    blocks = family.groupBy("leader").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))
-    dealt = family.join(blocks, "leader").withColumn("own", F.pmod(F.hash("doc_id"), "blocks")).withColumn(
-        "other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
-    full = dealt.join(nodes.select("doc_id", "n_shingles", "sketch"), "doc_id").join(sets, "doc_id")
+    blocks = family.groupBy("leader").agg(
+        F.ceil(F.count("*") / BLOCK).cast("int").alias("ys"),
+        F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("xs")).where("xs > 0")
+    full = family.join(blocks, "leader").join(nodes.select("doc_id", "n_shingles", "sketch"), "doc_id").join(
+        sets, "doc_id")
     columns = ["doc_id", "of", "n_shingles", "sketch", "items"]
-    asking = full.where("apart").select("leader", F.col("own").alias("x"), F.col("other").alias("y"), *columns)
-    all_of = full.select("leader", F.col("other").alias("x"), F.col("own").alias("y"), *columns)
+    block = {x: F.pmod(F.hash("doc_id"), f"{x}s").alias(x) for x in "xy"}
+    each = {x: F.explode(F.sequence(F.lit(0), F.col(f"{x}s") - 1)).alias(x) for x in "xy"}
+    asking = full.where("apart").select("leader", block["x"], each["y"], *columns)
+    all_of = full.select("leader", each["x"], block["y"], *columns)
 
     def search(left: pa.Table, right: pa.Table) -> pa.Table:
         links = []
