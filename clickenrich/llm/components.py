@@ -5,7 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.llm.text import cut_lineage
+from clickenrich.llm.text import written
+
+
+def _stored(df: DataFrame) -> DataFrame:
+    """A table, not a checkpoint: what is left of the links soon fits in a few
+    small files, which are read by few tasks and joined by their known size."""
+    return written(df, "links")
 
 
 def connected_components(links: DataFrame) -> DataFrame:
@@ -18,13 +24,13 @@ def connected_components(links: DataFrame) -> DataFrame:
     with the logarithm of the longest chain.
     """
     a, b = links.columns
-    open_links = cut_lineage(_between(links.select(F.col(a).alias("a"), F.col(b).alias("b"))))
+    open_links = _stored(_between(links.select(F.col(a).alias("a"), F.col(b).alias("b"))))
     ids = open_links.select(F.col("a").alias("id")).union(open_links.select("b")).distinct()
-    labels = cut_lineage(ids.withColumn("component", F.col("id")))
+    labels = _stored(ids.withColumn("component", F.col("id")))
     while not open_links.isEmpty():
-        parents = _roots(cut_lineage(open_links.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("root"))))
-        labels = cut_lineage(_renamed(labels, "component", parents))
-        open_links = cut_lineage(_between(_renamed(_renamed(open_links, "a", parents), "b", parents)))
+        parents = _roots(_stored(open_links.groupBy(F.col("b").alias("child")).agg(F.min("a").alias("root"))))
+        labels = _stored(_renamed(labels, "component", parents))
+        open_links = _stored(_between(_renamed(_renamed(open_links, "a", parents), "b", parents)))
     return labels
 
 
@@ -37,7 +43,7 @@ def _roots(parents: DataFrame) -> DataFrame:
     """Follow parents of parents, doubling the distance each time."""
     while True:
         up = parents.select(F.col("child").alias("root"), F.col("root").alias("above"))
-        longer = cut_lineage(parents.join(up, "root", "left").select("child", "root", "above"))
+        longer = _stored(parents.join(up, "root", "left").select("child", "root", "above"))
         if longer.where("above is not null").isEmpty():
             return parents
         parents = longer.select("child", F.coalesce("above", "root").alias("root"))

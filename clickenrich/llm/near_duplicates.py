@@ -26,7 +26,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from clickenrich.llm.components import connected_components
-from clickenrich.llm.text import LOWER_TABLE, cut_lineage, map_texts
+from clickenrich.llm.text import LOWER_TABLE, map_texts, written
 
 EMPTY = np.uint64(2**64 - 1)
 #: Documents of one family that a task compares with as many others.
@@ -146,18 +146,18 @@ def near_duplicates(docs: DataFrame, sim: Similarity = Similarity()) -> DataFram
     their union. Texts without words, and null texts, are linked with nothing.
     doc_id must be unique and not null.
     """
-    all_docs = cut_lineage(sketches(docs, sim))
+    all_docs = _stored(sketches(docs, sim))
     same = all_docs.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("node"))
-    same = cut_lineage(same)
+    same = _stored(same)
     nodes = all_docs.join(same.select(F.col("node").alias("doc_id")), "doc_id", "left_semi")
 
     members = nodes.select(F.explode("buckets").alias("bucket"), F.col("doc_id").alias("b"))
     shared = members.groupBy("bucket").agg(F.count("*").alias("n")).where("n > 1")
-    members = cut_lineage(members.join(shared, "bucket"))
+    members = _stored(members.join(shared, "bucket"))
     # What others were copied from meets most of them, and leads its buckets.
-    company = cut_lineage(members.groupBy("b").agg(F.sum("n").alias("met")))
-    members = cut_lineage(members.drop("n").join(company, "b"))
-    sets = cut_lineage(map_texts(
+    company = _stored(members.groupBy("b").agg(F.sum("n").alias("met")))
+    members = _stored(members.drop("n").join(company, "b"))
+    sets = _stored(map_texts(
         docs.select("doc_id", "text").join(company.select(F.col("b").alias("doc_id")), "doc_id", "left_semi"),
         "items array<long>", lambda texts: {"items": [shingles(t, sim.words).view(np.int64) for t in texts]}))
 
@@ -183,6 +183,10 @@ def near_duplicates(docs: DataFrame, sim: Similarity = Similarity()) -> DataFram
         .withColumn("kept", F.col("doc_id") == F.col("component_id")))
 
 
+def _stored(df: DataFrame) -> DataFrame:
+    return written(df, "near-duplicates")
+
+
 def _pairs(rows: DataFrame) -> DataFrame:
     """Distinct pairs of different documents, the smaller id first."""
     return rows.where("a != b").select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
@@ -192,7 +196,7 @@ def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
     """Members of buckets with their component (``of``), and their bucket's
     largest component and its leader (``main``)."""
     of = groups.select(F.col("id").alias("b"), F.col("component").alias("of"))
-    placed = cut_lineage(members.join(of, "b", "left").withColumn("of", F.coalesce("of", "b")))
+    placed = _stored(members.join(of, "b", "left").withColumn("of", F.coalesce("of", "b")))
     lead = F.max_by("b", F.struct("met", -F.col("b"))).alias("leader")
     largest = placed.groupBy("bucket", "of").agg(F.count("*").alias("n"), lead).groupBy("bucket").agg(
         F.max_by(F.struct("of", "leader"), F.struct("n", "of")).alias("main"), F.count("*").alias("components"))
@@ -208,7 +212,7 @@ def _rest(placed: DataFrame, nodes: DataFrame, sets: DataFrame, sim: Similarity)
     blocks of about ``BLOCK`` documents. Every pair of an outside block and a
     block of all is a task's group; only links leave it.
     """
-    family = cut_lineage(placed.groupBy(F.col("main.leader").alias("leader"), F.col("b").alias("doc_id")).agg(
+    family = _stored(placed.groupBy(F.col("main.leader").alias("leader"), F.col("b").alias("doc_id")).agg(
         F.max(F.col("of") != F.col("main.of")).alias("apart"), F.first("of").alias("of")))
     blocks = family.groupBy("leader").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("ys"),
@@ -253,7 +257,7 @@ def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:
     between = links.join(of["a"], "a", "left").join(of["b"], "b", "left").select(
         F.coalesce("of_a", "a").alias("a"), F.coalesce("of_b", "b").alias("b"))
     joined = connected_components(between).select(F.col("id").alias("was"), F.col("component").alias("now"))
-    return cut_lineage(
+    return _stored(
         groups.join(joined, F.col("component") == F.col("was"), "left")
         .select("id", F.coalesce("now", "component").alias("component"))
         .union(joined.join(groups.select(F.col("id").alias("was")), "was", "left_anti").select("was", "now")))
