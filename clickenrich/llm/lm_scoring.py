@@ -1,21 +1,22 @@
 """Documents scored by prediction by partial matching.
 
-The model is a trie. A word that training texts hold is predicted as a whole,
-from its count. Any other word escapes to bytes: each byte is predicted from
-the two before it, escaping to shorter contexts while it is new there, and
-symbols that a longer context has ruled out are left out of the shorter ones'
-counts. White space is predicted by kind.
-
-Word counts stay distributed, as they grow with the corpus. Documents are
-dealt into blocks, a block asks for the counts of its own distinct words, and
-then scores its texts against that small dictionary. Only the byte contexts are
-sent to every task; there are 65,536 at most.
+The model is a trie of byte contexts. Each byte of a text, and its end, is
+predicted from the ``order`` bytes before it, across words and lines. Where a
+context has never seen the byte, the model escapes to the next shorter one, and
+symbols that the longer context has ruled out are left out of the shorter one's
+counts.
+
+The chance of a byte depends only on itself and its context: a run of
+``order`` + 1 bytes. Documents are dealt into blocks, and a block asks once for
+each of its distinct runs. Spark adds up the runs' counts. Runs whose contexts
+end alike meet in one group, which holds all longer contexts that their chances
+need; contexts of up to two bytes are sent to every task. Counts of words, for
+the plain score beside it, travel the same way.
 """
 
 from __future__ import annotations
 
 from collections import Counter
-from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,167 +26,201 @@ from pyspark.sql import functions as F
 from clickenrich.llm.text import LOWER_TABLE, shared, written
 
 BLOCK_BYTES = 8_000_000
-SPACES = [b" ", b"\t", b"\n", b"\v", b"\f", b"\r"]
-END = ""  # of a text
-GAP = "  "  # the empty word between two white-space characters
-
-
-class ByteContexts:
-    """log10 probability of a byte after two others, for words of training
-    texts that are each counted once: new words resemble rare ones."""
-
-    def __init__(self, contexts: np.ndarray, symbols: np.ndarray, counts: np.ndarray):
-        order = [np.zeros((1, 256)), np.zeros((256, 256))]
-        np.add.at(order[0], (0, symbols), counts)
-        np.add.at(order[1], (contexts & 255, symbols), counts)
-        seen, row = np.unique(contexts, return_inverse=True)
-        longest = np.zeros((len(seen), 256))
-        longest[row, symbols] = counts
-        # Rows: known pairs of bytes, then single bytes for pairs that are new.
-        self.row = np.arange(65536) % 256 + len(seen)
-        self.row[seen] = np.arange(len(seen))
-        above = [np.concatenate([longest, np.zeros((256, 256))]),
-                 order[1][np.concatenate([seen & 255, np.arange(256)]).astype(np.int64)],
-                 np.broadcast_to(order[0], (len(seen) + 256, 256)), np.ones((len(seen) + 256, 256))]
-        chance = np.zeros((len(seen) + 256, 256))
-        left, escape = np.ones(chance.shape, bool), np.ones((len(chance), 1))
-        for level, known in enumerate(above):
-            known = known * left
-            new = (known > 0) & left
-            kinds = new.sum(axis=1, keepdims=True) if level < 3 else np.zeros((len(chance), 1))
-            total = known.sum(axis=1, keepdims=True) + kinds
-            share = escape / np.maximum(total, 1)
-            chance += known * share
-            escape = np.where(total > 0, kinds * share, escape)
-            left &= ~new
-        self.log = np.log10(np.maximum(chance, 1e-300)).astype(np.float32)
-
-    def spell(self, words: list[bytes]) -> np.ndarray:
-        """log10 probability of each word's bytes and its end."""
-        if not words:
-            return np.zeros(0)
-        contexts, symbols, starts = spelled(words)
-        return np.add.reduceat(self.log[self.row[contexts], symbols].astype(np.float64), starts)
-
-
-def spelled(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(two bytes before, byte) for all bytes of the words and a space after
-    each, and where each word starts among them."""
-    raw = np.frombuffer(b"  " + b"  ".join(words) + b"  ", np.uint8).astype(np.int64)
-    size = np.fromiter(map(len, words), np.int64, len(words)) + 1
-    symbols = np.delete(np.arange(2, len(raw)), np.cumsum(size + 1) - 1)
-    return raw[symbols - 2] << 8 | raw[symbols - 1], raw[symbols], np.cumsum(size) - size
-
-
-def _tokens(text: str) -> tuple[list[bytes], dict[str, int]]:
-    """The words of a text, and how often each white-space character, the empty
-    word between two of them and the end occur."""
-    raw = text.encode().translate(LOWER_TABLE)
-    words = raw.split()
-    other = {c.decode(): n for c in SPACES if (n := raw.count(c))}
-    other[GAP] = sum(other.values()) + 1 - len(words)
-    other[END] = 1
-    return words, other
-
-
-def _block_words(table: pa.Table) -> pa.Table:
-    """Distinct tokens of a block with their count in its training texts."""
+#: Distinct runs whose chances are worked out together.
+RUNS_AT_ONCE = 5_000
+#: Longest context that is sent to every task.
+SENT_ORDER = 2
+#: Ends a text and fills the context of its first bytes; UTF-8 never has it.
+END_BYTE = 255
+END = ""  # of a text, among its words
+#: Largest table by which numbers are dealt to runs without sorting them.
+TABLE_SIZE = 1 << 25
+
+
+class Contexts:
+    """Counts of the symbols after all contexts of one length. A key holds the
+    context's bytes and the symbol; ``shorter`` are the contexts a byte less."""
+
+    def __init__(self, keys: np.ndarray, counts: np.ndarray, order: int, shorter: Contexts | None):
+        self.mask = (1 << 8 * (order + 1)) - 1
+        self.keys, place = np.unique(keys & self.mask, return_inverse=True)
+        self.counts = np.bincount(place, counts, len(self.keys))
+        self.contexts, place = np.unique(self.keys >> 8, return_inverse=True)
+        self.total = np.bincount(place, self.counts, len(self.contexts))
+        self.kinds = np.bincount(place, minlength=len(self.contexts))
+        # What the shorter context counts for the same symbols.
+        self.ruled_out = np.bincount(place, shorter.count(self.keys), len(self.contexts)) if shorter else self.total * 0
+
+    def count(self, runs: np.ndarray) -> np.ndarray:
+        return _looked_up(self.keys, runs & self.mask, self.counts)[0]
+
+    def after(self, runs: np.ndarray) -> list[np.ndarray]:
+        """Total, kinds and ruled_out of each run's context, 0 if it is new."""
+        return _looked_up(self.contexts, (runs & self.mask) >> 8, self.total, self.kinds, self.ruled_out)
+
+
+def _looked_up(keys: np.ndarray, wanted: np.ndarray, *values: np.ndarray) -> list[np.ndarray]:
+    if not len(keys):
+        return [np.zeros(len(wanted)) for _ in values]
+    at = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
+    return [np.where(keys[at] == wanted, v[at], 0) for v in values]
+
+
+def trie(keys: np.ndarray, counts: np.ndarray, order: int, levels: tuple[Contexts, ...] = ()) -> tuple[Contexts, ...]:
+    """Contexts of 0 to ``order`` bytes; ``levels`` are those already known."""
+    for n in range(len(levels), order + 1):
+        levels += (Contexts(keys, counts, n, levels[-1] if levels else None),)
+    return levels
+
+
+def log_chances(levels: tuple[Contexts, ...], runs: np.ndarray) -> np.ndarray:
+    """log10 probability of each run's last byte after the others."""
+    chance, escape = np.zeros(len(runs)), np.ones(len(runs))
+    new = np.ones(len(runs), bool)
+    seen_total = seen_kinds = np.zeros(len(runs))
+    for level in reversed(levels):
+        total, kinds, ruled_out = level.after(runs)
+        count = level.count(runs)
+        left = kinds - seen_kinds
+        share = escape / np.maximum(total - seen_total + left, 1)
+        chance = np.where(new & (count > 0), count * share, chance)
+        new &= count == 0
+        escape = np.where(left > 0, left * share, escape)
+        seen_total, seen_kinds = ruled_out, kinds
+    return np.log10(np.where(new, escape / (256 - seen_kinds), chance))
+
+
+def _numbered(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and each key's place among them. Keys are
+    below ``size``."""
+    if size > TABLE_SIZE:
+        return np.unique(keys, return_inverse=True)
+    seen = np.zeros(size, bool)
+    seen[keys] = True
+    distinct = np.flatnonzero(seen)
+    place = np.zeros(size, np.int32)
+    place[distinct] = np.arange(len(distinct))
+    return distinct, place[keys]
+
+
+def byte_runs(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct runs of ``order`` + 1 bytes in order, and the place among
+    them of the run up to each byte and the end of every text."""
+    gap = bytes([END_BYTE]) * order
+    raw = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
+    predicted = np.ones(len(raw), bool)
+    ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + order)
+    for n in range(1, order):  # only the first byte of a gap is an end
+        predicted[ends + n] = False
+    names, codes = _numbered(raw, 256)
+    symbols, at = names, codes
+    for n in range(1, order + 1):
+        keys = at[:-1].astype(np.int64) * len(symbols) + codes[n:]
+        if n == order:
+            keys = keys[predicted[order:]]
+        distinct, at = _numbered(keys, len(names) * len(symbols))
+        names = names[distinct // len(symbols)] << 8 | symbols[distinct % len(symbols)]
+    return names, at
+
+
+def _lowered(table: pa.Table) -> list[bytes]:
+    return [t.encode().translate(LOWER_TABLE) for t in table["text"].to_pylist()]
+
+
+ASKED = "block long, token string, run long, n long"
+
+
+def _asked(table: pa.Table, order: int) -> pa.Table:
+    """Distinct words and byte runs of a block with their count in its training
+    texts; a row has either."""
+    texts, held_out = _lowered(table), table["held_out"].to_numpy()
     known: Counter = Counter()
-    other: Counter = Counter(dict.fromkeys([END, GAP, *(c.decode() for c in SPACES)], 0))  # each block needs them
     new: set[bytes] = set()
-    for text, held_out in zip(table["text"].to_pylist(), table["held_out"].to_pylist(), strict=True):
-        words, rest = _tokens(text)
-        if held_out:
-            new.update(words)
-        else:
-            known.update(words)
-            other.update(rest)
+    for text, out in zip(texts, held_out, strict=True):
+        (new if out else known).update(text.split())
     new.difference_update(known)
-    tokens = [*(w.decode() for w in known), *other, *(w.decode() for w in new)]
-    counts = [*known.values(), *other.values(), *[0] * len(new)]
-    return pa.table({"block": pa.array([table["block"][0].as_py()] * len(tokens), pa.int64()),
-                     "token": pa.array(tokens, pa.string()), "n": pa.array(counts, pa.int64())})
-
-
-def _is_word(token: str = "token") -> Column:
-    return ~F.col(token).rlike(r"^(\s|$)")
-
-
-def _byte_contexts(words: DataFrame) -> ByteContexts:
-    """Byte contexts of the distinct words in ``token``. Their counts are added
-    up by Spark; at most 65,536 contexts of 256 bytes reach this process."""
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        total = np.zeros(0, np.int64)
-        keys = np.zeros(0, np.int64)
-        for batch in batches:
-            contexts, symbols, _ = spelled([w.encode() for w in batch.column(0).to_pylist()])
-            key, n = np.unique(np.concatenate([keys, contexts << 8 | symbols]), return_inverse=True)
-            total = np.bincount(n, np.concatenate([total, np.ones(len(symbols), np.int64)])).astype(np.int64)
-            keys = key
-        yield pa.RecordBatch.from_arrays([pa.array(keys), pa.array(total)], names=["key", "n"])
-
-    rows = words.select("token").mapInArrow(count, "key long, n long").groupBy("key").agg(F.sum("n").alias("n"))
-    table = rows.toArrow()
-    key = table["key"].to_numpy()
-    return ByteContexts(key >> 8, key & 255, table["n"].to_numpy())
-
-
-def score(docs: DataFrame, held_out: Column) -> DataFrame:
+    tokens = [END, *(w.decode() for w in known), *(w.decode() for w in new)]
+    runs, at = byte_runs(texts, order)
+    trains = np.repeat(~held_out, np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    counts = np.concatenate([[np.count_nonzero(~held_out)], np.fromiter(known.values(), np.int64, len(known)),
+                             np.zeros(len(new), np.int64), np.bincount(at[trains], minlength=len(runs))])
+    return pa.table({
+        "block": pa.array(np.full(len(counts), table["block"][0].as_py())),
+        "token": pa.array(tokens + [None] * len(runs), pa.string()),
+        "run": pa.concat_arrays([pa.nulls(len(tokens), pa.int64()), pa.array(runs, pa.int64())]),
+        "n": pa.array(counts.astype(np.int64))})
+
+
+def _run_chances(asked: DataFrame, order: int) -> DataFrame:
+    """run and value, its last byte's log10 probability, for all distinct runs."""
+    counts = written(asked.where("run is not null").groupBy("run").agg(F.sum("n").alias("n")), "byte-runs")
+    short = counts.where("n > 0").groupBy(
+        F.col("run").bitwiseAND((1 << 8 * (SENT_ORDER + 1)) - 1).alias("key")).agg(F.sum("n").alias("n")).toArrow()
+    levels = shared(asked.sparkSession, trie(
+        short["key"].to_numpy(), short["n"].to_numpy(), min(order, SENT_ORDER)))
+
+    def chances(table: pa.Table) -> pa.Table:
+        runs, n = table["run"].to_numpy(), table["n"].to_numpy()
+        values = log_chances(trie(runs[n > 0], n[n > 0], order, levels()), runs)
+        return pa.table({"run": table["run"], "value": pa.array(values)})
+
+    # All runs that share the shortest context not sent are in one group.
+    context = F.shiftright("run", 8).bitwiseAND((1 << 8 * (SENT_ORDER + 1)) - 1)
+    groups = counts.count() // RUNS_AT_ONCE + 1
+    return counts.groupBy(F.pmod(F.xxhash64(context), F.lit(groups))).applyInArrow(chances, "run long, value double")
+
+
+def score(docs: DataFrame, held_out: Column, order: int = 4) -> DataFrame:
     """doc_id, held_out, n_tokens (words and one end), n_known (of them, in
     training texts), train_tokens, base_score (add-0.1 unigram log10
-    probability of the tokens) and score (log10 probability of the text).
+    probability of the tokens) and score (log10 probability of the text's bytes
+    and its end, each after up to ``order`` bytes, 1 to 6).
 
     Texts are lower-cased (A-Z). Those where ``held_out`` is not true train the
     model; all are scored. A null text is an empty one: just an end. With no
-    training text at all, every word is new.
+    training text at all, every byte is new.
     """
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     blocks = size // BLOCK_BYTES + 1
     dealt = docs.select(
         "doc_id", F.coalesce(held_out, F.lit(False)).alias("held_out"), F.coalesce("text", F.lit("")).alias("text"),
         F.pmod(F.xxhash64("doc_id"), F.lit(blocks)).alias("block"))
-    asked = written(dealt.groupBy("block").applyInArrow(_block_words, "block long, token string, n long"), "words")
-    counts = asked.groupBy("token").agg(F.sum("n").alias("count"))
-    known = counts.where("count > 0")
-    total = known.agg(
-        F.coalesce(F.sum(F.when(_is_word() | (F.col("token") == END), F.col("count"))), F.lit(0)).alias("tokens"),
-        F.count(F.when(_is_word() | (F.col("token") == END), 1)).alias("kinds"),
-        F.coalesce(F.sum(F.when(_is_word() | (F.col("token") == GAP), F.col("count"))), F.lit(0)).alias("words"),
-        F.count(F.when(_is_word() | (F.col("token") == GAP), 1)).alias("word_kinds"),
-        F.coalesce(F.sum(F.when(~_is_word() & (F.col("token") != GAP), F.col("count"))), F.lit(0)).alias("spaces"),
-    ).first().asDict()
-    contexts = shared(docs.sparkSession, _byte_contexts(known.where(_is_word())))
-
-    def score_block(texts: pa.Table, words: pa.Table) -> pa.Table:
-        tokens = [w.encode() for w in words["token"].to_pylist()]
-        place = {w: i for i, w in enumerate(tokens)}
-        count = words["count"].to_numpy().astype(np.float64)
+    asked = written(dealt.groupBy("block").applyInArrow(lambda table: _asked(table, order), ASKED), "asked")
+    words = asked.where("token is not null")
+    counts = words.groupBy("token").agg(F.sum("n").alias("value"))
+    total = counts.where("value > 0").agg(
+        F.coalesce(F.sum("value"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first().asDict()
+
+    def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
+        is_word = answers["token"].is_valid()
+        words, runs = answers.filter(is_word), answers.filter(answers["run"].is_valid()).sort_by("run")
+        place = {w.encode(): i for i, w in enumerate(words["token"].to_pylist())}
+        count = words["value"].to_numpy()
         base = np.log10((count + 0.1) / (total["tokens"] + 0.1 * (total["kinds"] + 1)))
-        # A known word, else an escape and its bytes.
-        all_words = total["words"] + max(total["word_kinds"], 1)
-        model = np.log10(np.maximum(count, 1) / all_words)
-        new = np.flatnonzero(count == 0)
-        model[new] = np.log10(max(total["word_kinds"], 1) / all_words) + contexts().spell(
-            [tokens[i].strip() for i in new])
-        space = np.log10((count + 1) / (total["spaces"] + len(SPACES) + 1))
-        rows = []
-        for text in texts["text"].to_pylist():
-            found, rest = _tokens(text)
+        end = place[END.encode()]
+        lowered = _lowered(texts)
+        n_tokens, n_known, base_score = [], [], []
+        for text in lowered:
+            found = text.split()
             at = np.fromiter(map(place.__getitem__, found), np.int64, len(found))
-            end = place[END.encode()]
-            rows.append((
-                len(found) + 1, int(np.count_nonzero(count[at]) + (count[end] > 0)), base[at].sum() + base[end],
-                model[at].sum() + rest.pop(GAP) * model[place[GAP.encode()]]
-                + sum(n * space[place[c.encode()]] for c, n in rest.items())))
-        n_tokens, n_known, base_score, text_score = zip(*rows, strict=True) if rows else [()] * 4
+            n_tokens.append(len(found) + 1)
+            n_known.append(int(np.count_nonzero(count[at]) + (count[end] > 0)))
+            base_score.append(base[at].sum() + base[end])
+        # The block's distinct runs in order are the answers in order.
+        _, at = byte_runs(lowered, order)
+        size = np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1
+        text_score = np.add.reduceat(runs["value"].to_numpy()[at], np.cumsum(size) - size)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(n_tokens, pa.int64()),
             "n_known": pa.array(n_known, pa.int64()),
-            "train_tokens": pa.array([total["tokens"]] * len(rows), pa.int64()),
+            "train_tokens": pa.array([total["tokens"]] * len(lowered), pa.int64()),
             "base_score": pa.array(base_score, pa.float64()), "score": pa.array(text_score, pa.float64())})
 
-    answers = asked.select("block", "token").join(counts, "token").select("block", "token", "count")
+    nothing = F.lit(None)
+    answers = words.select("block", "token").join(counts, "token").select(
+        "block", "token", nothing.cast("long").alias("run"), F.col("value").cast("double").alias("value")).union(
+        asked.where("run is not null").select("block", "run").join(_run_chances(asked, order), "run").select(
+            "block", nothing.cast("string").alias("token"), "run", "value"))
     return dealt.groupBy("block").cogroup(answers.groupBy("block")).applyInArrow(
         score_block, "doc_id long, held_out boolean, n_tokens long, n_known long, train_tokens long, "
                      "base_score double, score double")

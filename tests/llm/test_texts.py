@@ -56,10 +56,45 @@ def test_scores(spark):
         assert rows[i].score < 0
 
 
-def test_byte_contexts_are_distributions():
-    contexts, symbols, _ = lm_scoring.spelled([b"ab", b"", b"abc"])
-    model = lm_scoring.ByteContexts(contexts, symbols, contexts * 0 + 1)
-    assert abs((10.0 ** model.log.astype(float)).sum(axis=1) - 1).max() < 1e-5
+def partial_matching(texts: list[str], text: str, order: int) -> float:
+    """log10 probability of a text, byte by byte and with plain dictionaries."""
+    seen: dict[bytes, Counter] = {}
+    pad = b"\xff" * order
+    for t in texts:
+        raw = pad + t.encode() + b"\xff"
+        for i in range(order, len(raw)):
+            for n in range(order + 1):
+                seen.setdefault(raw[i - n:i], Counter())[raw[i]] += 1
+    raw, result = pad + text.encode() + b"\xff", 0.0
+    for i in range(order, len(raw)):
+        out: set[int] = set()
+        for n in range(order, -1, -1):
+            left = {s: k for s, k in seen.get(raw[i - n:i], {}).items() if s not in out}
+            whole = sum(left.values()) + len(left)
+            if raw[i] in left:
+                result += math.log10(left[raw[i]] / whole)
+                break
+            result += math.log10(len(left) / whole) if left else 0
+            out |= set(left)
+        else:
+            result -= math.log10(256 - len(out))
+    return result
+
+
+def test_scores_follow_contexts_across_words(spark):
+    rng = random.Random(3)
+    prose = "the old man went down to the sea and the young dog ran after him over the warm sand"
+    words = prose.split()
+    rng.shuffle(words)
+    texts = [prose, prose + "\nthe end", "a man and a dog", "", prose, " ".join(words), "żółw  %", "the sea"]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for order in (1, 4, 6):
+        found = {r.doc_id: r.score for r in lm_scoring.score(docs, F.col("doc_id") >= 4, order).collect()}
+        assert all(abs(found[i] - partial_matching(texts[:4], t, order)) < 1e-6 for i, t in enumerate(texts))
+        # The same words, shuffled; a single byte of context ends at the space between them.
+        assert order == 1 or found[4] > found[5] + 3
+    untrained = lm_scoring.score(docs.where("doc_id = 7"), F.lit(True)).first()
+    assert abs(untrained.score + 8 * math.log10(256)) < 1e-9
 
 
 def test_mix_meets_its_targets(spark):
