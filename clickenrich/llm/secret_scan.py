@@ -45,7 +45,12 @@ def common_words(docs: DataFrame, most: int = 300) -> list[str]:
 
 def candidates(docs: DataFrame) -> DataFrame:
     """doc_id, at (number of the word, from 0), candidate, lead (the word's
-    characters before it), before (the two words before) and after."""
+    characters before it), before (the two words before) and after.
+
+    A word without spaces, such as a URL or dense JSON, may hold many. The lead
+    then starts with the candidate before, and only the first and the last one
+    have words before and after: what is kept grows with the text alone.
+    """
     split = docs.select("doc_id", F.split("text", f"[{SPACE}]+").alias("words"))
     long_words = F.filter(F.sequence(F.lit(0), F.size("words") - 1), lambda i: F.length(F.get("words", i)) >= 16)
     found = split.where("words is not null").select("doc_id", "words", F.explode(long_words).alias("at"))
@@ -53,10 +58,15 @@ def candidates(docs: DataFrame) -> DataFrame:
     def word(step: int) -> Column:
         return F.coalesce(F.get("words", F.col("at") + step), F.lit(""))
 
-    return found.select(
-        "doc_id", "at", F.regexp_extract(word(0), CANDIDATE, 0).alias("candidate"),
-        F.regexp_extract(word(0), f"^(.*?){CANDIDATE}", 1).alias("lead"),
-        F.concat_ws(" ", word(-2), word(-1)).alias("before"), word(1).alias("after")).where("candidate != ''")
+    matches = F.regexp_extract_all(word(0), F.lit(CANDIDATE), F.lit(0))
+    parts = F.arrays_zip(
+        matches.alias("candidate"), F.concat(F.array(F.lit("")), matches).alias("previous"),
+        F.regexp_extract_all(word(0), F.lit(rf"(?s)\G(.*?){CANDIDATE}"), F.lit(1)).alias("gap"),
+        F.array(F.concat_ws(" ", word(-2), word(-1))).alias("before"),
+        F.concat(F.array_repeat(F.lit(""), F.size(matches) - 1), F.array(word(1))).alias("after"))
+    return found.select("doc_id", "at", F.inline(parts)).where("candidate != ''").select(
+        "doc_id", "at", "candidate", F.concat("previous", "gap").alias("lead"),
+        F.coalesce("before", F.lit("")).alias("before"), "after")
 
 
 def measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
@@ -66,6 +76,8 @@ def measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
     def share(pattern: str) -> Column:
         return F.regexp_count(text, F.lit(pattern)) / size
 
+    # A candidate may hold its own name, as in token=...
+    lead = F.concat("lead", F.regexp_extract(text, "^(.*=)[^=]", 1))
     rest = F.regexp_replace(F.lower(text), "|".join(sorted(dictionary, key=len, reverse=True)) or "$", "")
     inputs = {
         "length": size,
@@ -77,8 +89,8 @@ def measured(found: DataFrame, dictionary: list[str]) -> DataFrame:
         "covered": 1 - F.length(rest) / size,
         "slashes": share("/"),
         "dots": share("[.]"),
-        "named": F.concat_ws(" ", "before", "lead").rlike(SECRET_NAMES),
-        "assigned": F.concat("before", "lead").rlike("[=:]"),
+        "named": F.concat_ws(" ", "before", lead).rlike(SECRET_NAMES),
+        "assigned": F.concat("before", lead).rlike("[=:]"),
         "quoted": F.col("lead").rlike("[\"'`]$"),
         "plain_after": F.col("after").rlike("^[a-z]+[.,]?$"),
     }
@@ -97,10 +109,10 @@ def labelled_by_name(found: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, options: ForestOptions = ForestOptions()) -> PipelineModel | None:
     """The forest for measured candidates with a ``label``, or None if they
     are all of one class. The sample depends on the rows alone."""
-    order = F.xxhash64("doc_id", "at")
+    order = [F.xxhash64("doc_id", "at"), "candidate", "lead"]
     sample = written(
-        labelled.where("label = 1").orderBy(order).limit(options.examples)
-        .union(labelled.where("label = 0").orderBy(order).limit(options.examples)), "labelled-findings")
+        labelled.where("label = 1").orderBy(*order).limit(options.examples)
+        .union(labelled.where("label = 0").orderBy(*order).limit(options.examples)), "labelled-findings")
     if sample.select("label").distinct().count() < 2:
         return None
     inputs = [c for c in sample.columns if c.startswith("x_")]
@@ -111,14 +123,15 @@ def train(labelled: DataFrame, options: ForestOptions = ForestOptions()) -> Pipe
 def scan(docs: DataFrame, options: ForestOptions = ForestOptions(), labelled: DataFrame | None = None) -> DataFrame:
     """doc_id, at, candidate and probability of all findings that stand.
 
-    ``labelled`` has doc_id, at and label (1 a secret, 0 none) of reviewed
-    findings; without it, those that their surroundings settle are used. With
+    ``labelled`` has doc_id, at, candidate and label (1 a secret, 0 none) of
+    reviewed findings; without it, those that their surroundings settle are used. With
     examples of one class only nothing can be learnt, and findings stand if
     they are assigned to a credential's name. Null texts have no findings.
     """
     found = written(measured(candidates(docs), common_words(docs)), "secret-candidates")
     known = labelled_by_name(found) if labelled is None else found.join(
-        labelled.select("doc_id", "at", F.col("label").cast("double").alias("label")), ["doc_id", "at"])
+        labelled.groupBy("doc_id", "at", "candidate").agg(F.max("label").cast("double").alias("label")),
+        ["doc_id", "at", "candidate"])
     model = train(known, options)
     if model is None:
         judged = found.withColumn("probability", F.col("x_named") * F.col("x_assigned"))

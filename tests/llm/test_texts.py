@@ -146,3 +146,18 @@ def test_secrets(spark):
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
     found = Counter(r.doc_id for r in secret_scan.scan(docs).collect())
     assert all(found[i] == 1 for i in range(200)) and not found[202]
+
+
+def test_all_secrets_of_a_word(spark):
+    rng = random.Random(7)
+    key = lambda: "".join(rng.choice("0123456789abcdefghijkLMNOPQRSTUV") for _ in range(40))
+    # Credentials made up for the test.
+    a, b, c, d = key(), key(), key(), key()
+    texts = [f'words before token = "{key()}" words after extraordinarilylongword' for _ in range(200)]
+    texts += [f'export AWS_SECRET_ACCESS_KEY="{a}"', f"see https://files.example.org/some/path?token={b}",
+              f'{{"description":"internationalization","token":"{c}","n":1,"password":"{d}"}}']
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = [(r.doc_id, r.candidate) for r in secret_scan.scan(docs).collect()]
+    assert {(200, a), (201, f"token={b}"), (202, c), (202, d)} <= set(found)
+    leads = {r.candidate: r.lead for r in secret_scan.candidates(docs.where("doc_id >= 200")).collect()}
+    assert leads[a] == 'AWS_SECRET_ACCESS_KEY="' and leads[d] == f'{c}","n":1,"password":"'
