@@ -1,17 +1,19 @@
 """Quality rules whose thresholds come with a guarantee.
 
 Each rule measures one share per document (symbols, capitals, repeated lines,
-repeated words). Its threshold is chosen on labelled documents so that, in
-every stratum, the share of good documents that the rules reject stays below
+repeated words). Thresholds are chosen on labelled documents so that, in every
+stratum, the share of good documents that the rules together reject stays below
 ``max_false_rejection`` with probability ``confidence``:
 
-* A threshold passes when the exact binomial probability of seeing so few
-  rejected good documents, if the true rate were at the limit, is small.
-* Thresholds of a rule are tested from the most lenient on, up to the first
-  that fails, so they need no correction among themselves. Rules and strata
-  share the error probability equally, and rules share the limit.
-* Of the thresholds that pass, the one that separates the labels best is used;
-  without such a threshold the rule rejects nothing in that stratum.
+* Bad documents and a quarter of the good ones show where each rule separates
+  them best. A rule that does not separate them is not used.
+* All thresholds of a stratum then move together, from rejecting nothing
+  towards those places. The other good documents test each step: it passes when
+  the exact binomial probability of seeing so few of them rejected, if the true
+  rate were at the limit, is small.
+* Steps are tested in order, up to the first that fails, so they need no
+  correction among themselves; only strata share the error probability. The
+  last step that passes stands; without one, nothing is rejected there.
 """
 
 from __future__ import annotations
@@ -42,6 +44,10 @@ RULES = {
 }
 
 
+#: One in so many good documents shows where to put thresholds; the others test them.
+GUIDES = 4
+
+
 @dataclass(frozen=True)
 class RiskControl:
     """Limits on rejecting good documents, and the thresholds to try."""
@@ -130,41 +136,62 @@ def choose_thresholds(measured: DataFrame, labels: DataFrame, control: RiskContr
     quality (1 good, 0 bad, null ignored). Rows counted here number strata x
     rules x thresholds at most.
     """
+    known = measured.join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id").select(
+        "stratum", "quality", (F.pmod(F.xxhash64("doc_id"), F.lit(GUIDES)) == 0).alias("guides"),
+        F.create_map(*[x for r, e in RULES.items() for x in (F.lit(r), F.expr(e))]).alias("shares"))
+    aims = _best_thresholds(known.where("quality = 0 or guides"), control).withColumnRenamed("stratum", "of")
+
+    # Steps from 1, where nothing is rejected, to 0, the best thresholds.
+    steps = F.array(*[F.lit(t) for t in (0.0, *control.thresholds)])
+
+    def moved(step: Column) -> Column:
+        return F.transform_values("aims", lambda _, aim: aim + step * (1 - aim))
+
+    def rejects(step: Column) -> Column:
+        return F.exists(F.map_entries(moved(step)), lambda x: F.col("shares")[x["key"]] > x["value"])
+
+    # A document on level L is rejected by the L steps nearest to 0.
+    counted = known.where("quality = 1 and not guides").join(aims, F.col("stratum").eqNullSafe(F.col("of"))).groupBy(
+        "stratum", F.size(F.filter(steps, rejects)).alias("level")).agg(F.count("*").alias("good"))
+    table = counted.groupBy("stratum").agg(
+        F.sum("good").alias("all_good"), F.collect_list(F.struct("level", "good")).alias("levels"))
+    strata = table.agg(F.count("*").alias("strata"))
+    chance = F.udf(lambda k, n: binomial_cdf(k, n, control.max_false_rejection), "double")
+    lenient_first = Window.partitionBy("stratum").orderBy(F.desc("step"))
+    last = (
+        table.select("stratum", "all_good", "levels", F.posexplode(steps).alias("place", "step"))
+        .withColumn("good", _above("place", "good"))
+        .join(F.broadcast(strata))  # one row
+        .withColumn("passes", chance("good", "all_good") <= F.lit(1 - control.confidence) / F.col("strata"))
+        .withColumn("passes", F.min("passes").over(lenient_first))
+        .where("passes").groupBy("stratum").agg(F.min("step").alias("step")))
+    return last.join(aims, F.col("stratum").eqNullSafe(F.col("of"))).select(
+        "stratum", moved(F.col("step")).alias("limits"))
+
+
+def _above(place: str, name: str) -> Column:
+    """Sum of ``name`` in ``levels`` above a place."""
+    return F.aggregate("levels", F.lit(0).cast("long"),
+                       lambda s, x: s + F.when(x["level"] > F.col(place), x[name]).otherwise(0))
+
+
+def _best_thresholds(known: DataFrame, control: RiskControl) -> DataFrame:
+    """Per stratum, the map of rule to the threshold that separates the labels
+    best (``aims``), for rules that reject more bad documents than good ones.
+    Good documents stand for ``GUIDES`` each."""
     grid = F.array(*[F.lit(t) for t in control.thresholds])
-    known = measured.join(labels.select("doc_id", "quality").where("quality in (0, 1)"), "doc_id")
-    shares = known.select(
-        "stratum", "quality",
-        F.explode(F.create_map(*[x for r, e in RULES.items() for x in (F.lit(r), F.expr(e))]))
-        .alias("rule", "share"))
+    shares = known.select("stratum", "quality", F.explode("shares").alias("rule", "share"))
     level = F.size(F.filter(grid, lambda t: t < F.col("share")))
     counted = shares.groupBy("stratum", "rule", level.alias("level")).agg(
-        F.sum("quality").alias("good"), F.sum(1 - F.col("quality")).alias("bad"))
+        F.sum(F.when(F.col("quality") == 0, 1).otherwise(-GUIDES)).alias("gain"))
     # A document on level L is rejected by the first L thresholds.
-    table = counted.groupBy("stratum", "rule").agg(
-        F.sum("good").alias("all_good"), F.collect_list(F.struct("level", "good", "bad")).alias("levels"))
-    tests = table.select(
-        "stratum", "rule", "all_good", "levels", F.posexplode(grid).alias("step", "threshold"))
-
-    def total(name: str) -> Column:
-        return F.aggregate("levels", F.lit(0).cast("long"),
-                           lambda s, x: s + F.when(x["level"] > F.col("step"), x[name]).otherwise(0))
-
-    tests = tests.select("stratum", "rule", "all_good", "threshold", total("good").alias("good"),
-                         total("bad").alias("bad"))
-    limit = control.max_false_rejection / len(RULES)
-    chance = F.udf(lambda k, n: binomial_cdf(k, n, limit), "double")
-    strata = tests.agg(F.countDistinct(F.coalesce("stratum", F.lit(""))).alias("strata"))
-    error = (1 - control.confidence) / len(RULES)
-    lenient_first = Window.partitionBy("stratum", "rule").orderBy(F.desc("threshold"))
-    passed = (
-        tests.join(F.broadcast(strata))  # one row
-        .withColumn("passes", chance("good", "all_good") <= F.lit(error) / F.col("strata"))
-        .withColumn("passes", F.min("passes").over(lenient_first))
-        .where("passes and bad > good"))
-    best = passed.groupBy("stratum", "rule").agg(
-        F.max_by("threshold", F.struct(F.col("bad") - F.col("good"), "threshold")).alias("threshold"))
+    table = counted.groupBy("stratum", "rule").agg(F.collect_list(F.struct("level", "gain")).alias("levels"))
+    best = (
+        table.select("stratum", "rule", "levels", F.posexplode(grid).alias("place", "threshold"))
+        .withColumn("gain", _above("place", "gain")).where("gain > 0").groupBy("stratum", "rule")
+        .agg(F.max_by("threshold", F.struct("gain", "threshold")).alias("threshold")))
     return best.groupBy("stratum").agg(
-        F.map_from_entries(F.collect_list(F.struct("rule", "threshold"))).alias("limits"))
+        F.map_from_entries(F.collect_list(F.struct("rule", "threshold"))).alias("aims"))
 
 
 def judge(docs: DataFrame, labels: DataFrame, stratum: str = "lang", control: RiskControl = RiskControl(),

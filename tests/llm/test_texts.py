@@ -32,6 +32,18 @@ def test_quality_rules_reject_bad_texts_only(spark):
     assert quality.judge(docs.limit(0), labels).count() == 0
 
 
+def test_few_labels_are_enough_for_quality_rules(spark):
+    rng = random.Random(5)
+    word = lambda: "".join(rng.choice("abcdefghij") for _ in range(rng.randrange(2, 9)))
+    strata = [("aa", 321), ("bb", 505), ("cc", 507), (None, 900), ("dd", 30)]  # good documents of each
+    rows = [(lang, i < n, " ".join(word() + "##" * (i >= n) for _ in range(60))) for lang, n in strata for i in range(n + 40)]
+    docs = spark.createDataFrame([(i, t, lang, "s") for i, (lang, _, t) in enumerate(rows)], TEXTS)
+    labels = spark.createDataFrame([(i, int(good)) for i, (_, good, _) in enumerate(rows)], "doc_id long, quality int")
+    kept = {r.doc_id: r.kept for r in quality.judge(docs, labels).collect()}
+    # Thirty good documents cannot prove any rule safe.
+    assert all(kept[i] == (good or lang == "dd") for i, (lang, good, _) in enumerate(rows))
+
+
 def test_license_places(spark):
     notice = licenses.NOTICES[1][1].replace("free of charge, ", "")
     texts = ["The MIT MIT License, apache-license", notice, None, "", "license mit", "x General PUBLIC license"]
