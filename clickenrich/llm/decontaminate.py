@@ -12,11 +12,12 @@ import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import reduce
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.llm.text import PLAIN_TABLE, map_texts, shared
+from clickenrich.llm.text import PLAIN_TABLE, map_texts, shared, written
 
 #: Words of items that one automaton holds; further items get further
 #: automata. It bounds what is sent to the executors to some 50 MB.
@@ -144,7 +145,7 @@ def _item_words(text: str | None) -> list[bytes]:
 
 def _blocks(items: DataFrame) -> Iterator[list[tuple[str, list[bytes]]]]:
     """Items in blocks of about ``WORDS_AT_ONCE`` words. They reach this
-    process one partition at a time, and only one block is held."""
+    process one partition at a time."""
     block, size = [], 0
     for row in items.select(F.col("item_id").cast("string"), "text").toLocalIterator():
         words = _item_words(row[1])
@@ -169,35 +170,45 @@ def _placed(text: str, spans: list[list[int]]) -> list[dict[str, int]]:
     return [{"start": a, "end": b, "from_char": x, "to_char": y} for (a, b), (x, y) in zip(spans, chars, strict=True)]
 
 
-def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10) -> DataFrame:
-    """doc_id, n_words, spans (leaked words and the characters they cover, ends
+def find_leaks(docs: DataFrame, items: DataFrame, window: int = 10, keep: str = "doc_id") -> DataFrame:
+    """The ``keep`` column, n_words, spans (leaked words and the characters they cover, ends
     exclusive) and items (sorted ids) for every document.
 
     A text without words, or null, has no leaks; so has every text when there
     are no items. An item of fewer words than a window is one window; one
-    without words is none. Repeated items count once per id.
+    without words is none. Repeated items count once per id. Every row has its
+    own result, whatever its id.
     """
-    found = []
-    for block in _blocks(items):
-        automaton = shared(docs.sparkSession, ItemAutomaton(block, window))
-
-        def columns(texts: list[str], automaton=automaton) -> dict[str, list]:
-            out: dict[str, list] = {"n_words": [], "spans": [], "items": []}
-            for text in texts:
-                words = _item_words(text)
-                spans, names = automaton().leaks(words)
-                out["n_words"].append(len(words))
-                out["spans"].append(_placed(text, spans))
-                out["items"].append(sorted(names))
-            return out
-
-        found.append(map_texts(docs, f"n_words long, spans {SPANS}, items array<string>", columns))
-    if len(found) == 1:
-        return found[0]
-    return reduce(DataFrame.union, found).groupBy("doc_id").agg(
+    blocks = _blocks(items)
+    first, second = next(blocks), next(blocks, None)
+    if second is None:
+        return _find(docs, first, window, (keep,))
+    # Stored with a number for each row, by which the passes' results meet.
+    rows = written(docs.select(F.monotonically_increasing_id().alias("_row"), keep, F.col("text").alias("_passed")), "texts")
+    found = [_find(rows, block, window, ("_row",), "_passed") for block in chain([first, second], blocks)]
+    merged = reduce(DataFrame.union, found).groupBy("_row").agg(
         F.first("n_words").alias("n_words"),
         _merged(F.array_sort(F.flatten(F.collect_list("spans")))).alias("spans"),
         F.array_sort(F.array_distinct(F.flatten(F.collect_list("items")))).alias("items"))
+    return rows.select("_row", keep).join(merged, "_row").drop("_row")
+
+
+def _find(docs: DataFrame, block: list[tuple[str, list[bytes]]], window: int, keep: tuple[str, ...],
+          text: str = "text") -> DataFrame:
+    """The ``keep`` columns with the leaks of one block of items."""
+    automaton = shared(docs.sparkSession, ItemAutomaton(block, window))
+
+    def columns(texts: list[str]) -> dict[str, list]:
+        out: dict[str, list] = {"n_words": [], "spans": [], "items": []}
+        for text in texts:
+            words = _item_words(text)
+            spans, names = automaton().leaks(words)
+            out["n_words"].append(len(words))
+            out["spans"].append(_placed(text, spans))
+            out["items"].append(sorted(names))
+        return out
+
+    return map_texts(docs, f"n_words long, spans {SPANS}, items array<string>", columns, keep, text)
 
 
 def _merged(spans: Column) -> Column:
@@ -232,10 +243,9 @@ def _without_spans(text: Column, spans: Column) -> Column:
 def remove_leaks(docs: DataFrame, items: DataFrame, limits: LeakLimits = LeakLimits()) -> DataFrame:
     """The documents, with all their columns, without leaks: short ones are cut
     from the text, and documents covered beyond the limit are dropped."""
-    leaks = find_leaks(docs, items, limits.window).where(F.size("spans") > 0).select(
-        F.col("doc_id").alias("_leaky"), F.col("spans").alias("_spans"),
-        (leaked_words() / F.col("n_words")).alias("_coverage"))
-    both = docs.join(leaks, F.col("doc_id") == F.col("_leaky"), "left").where(
-        F.coalesce("_coverage", F.lit(0)) <= limits.max_coverage)
-    cut = F.when(F.col("_spans").isNull(), F.col("text")).otherwise(_without_spans(F.col("text"), F.col("_spans")))
-    return both.withColumn("text", cut).select(*docs.columns)
+    whole = docs.select(F.struct(*docs.columns).alias("_doc"), "text")
+    found = find_leaks(whole, items, limits.window, "_doc").where(
+        (F.size("spans") == 0) | (leaked_words() / F.col("n_words") <= limits.max_coverage))
+    text = F.col("_doc.text")
+    cut = F.when(F.size("spans") == 0, text).otherwise(_without_spans(text, F.col("spans")))
+    return found.select(*[cut.alias(c) if c == "text" else F.col("_doc")[c].alias(c) for c in docs.columns])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+from clickenrich.llm import decontaminate
 from clickenrich.llm.decontaminate import ItemAutomaton, LeakLimits, find_leaks, remove_leaks
 
 
@@ -38,3 +39,20 @@ def test_leaks_are_cut_or_dropped(spark):
     assert sorted(left) == [0, 2, 3, 4, 5]
     assert left[0].text == "start . " + "end " * 40 and left[5].text == " " + "x " * 20 and left[0].spans == "kept"
     assert remove_leaks(docs, items.limit(0)).count() == 6
+
+
+def test_rows_with_equal_or_no_ids_stay_apart(spark, monkeypatch):
+    item = "one two three four five six seven eight nine ten"
+    other = "red blue green pink grey black white brown gold teal"
+    filler = " ".join(f"word{i}" for i in range(60))
+    rows = [(None, f"{filler} {item}"), (None, "nothing here"), (7, f"{item} {filler} {other}"), (7, filler), (7, filler), (8, None)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    items = spark.createDataFrame([("a", item), ("b", other)], "item_id string, text string")
+    for at_once in (100_000, 10):  # one automaton, then two
+        monkeypatch.setattr(decontaminate, "WORDS_AT_ONCE", at_once)
+        found = [(r.doc_id, r.n_words, len(r.spans), r["items"]) for r in find_leaks(docs, items).collect()]
+        assert sorted(found, key=str) == sorted([
+            (None, 70, 1, ["a"]), (None, 2, 0, []), (7, 80, 2, ["a", "b"]), (7, 60, 0, []), (7, 60, 0, []), (8, 0, 0, [])], key=str)
+        kept = remove_leaks(docs, items, LeakLimits(max_coverage=0.3)).collect()
+        assert sorted(((r.doc_id, r.text and r.text.strip()) for r in kept), key=str) == sorted([
+            (None, filler), (None, "nothing here"), (7, filler), (7, filler), (7, filler), (8, None)], key=str)
