@@ -29,10 +29,9 @@ def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def keep_clean(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents without passages of test items. A text that quotes one is
-    likely to discuss it too, so it goes as a whole."""
-    items = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
-    return decontaminate.remove_leaks(docs, items, decontaminate.LeakLimits(max_coverage=0.0))
+    """Documents without passages of test items: short ones are cut, and texts
+    that largely consist of them go as a whole."""
+    return decontaminate.remove_leaks(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

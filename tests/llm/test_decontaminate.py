@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import random
 
+import corpus_pipeline
 from clickenrich.llm import decontaminate
 from clickenrich.llm.decontaminate import ItemAutomaton, LeakLimits, find_leaks, remove_leaks
 
@@ -56,3 +57,12 @@ def test_rows_with_equal_or_no_ids_stay_apart(spark, monkeypatch):
         kept = remove_leaks(docs, items, LeakLimits(max_coverage=0.3)).collect()
         assert sorted(((r.doc_id, r.text and r.text.strip()) for r in kept), key=str) == sorted([
             (None, filler), (None, "nothing here"), (7, filler), (7, filler), (7, filler), (8, None)], key=str)
+
+
+def test_corpus_keeps_the_rest_of_a_text_with_a_short_leak(spark, scratch_dir):
+    item = "one two three four five six seven eight nine ten"
+    filler = " ".join(f"word{i}" for i in range(60))
+    spark.createDataFrame([("a", item)], "item_id string, text string").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    docs = spark.createDataFrame([(1, f"{item} {filler}"), (2, f"{item} and more")], "doc_id long, text string")
+    kept = corpus_pipeline.keep_clean(spark, docs, scratch_dir).collect()
+    assert [(r.doc_id, r.text.strip()) for r in kept] == [(1, filler)]
