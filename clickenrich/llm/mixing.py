@@ -109,7 +109,13 @@ def mix(docs: DataFrame, weights: DataFrame, quality: str | None = None, plan: M
 
 
 def take(docs: DataFrame, mixed: DataFrame) -> DataFrame:
-    """The rows of ``docs``, each as often as the mix takes its document."""
-    wanted = mixed.where("epochs > 0").select(F.col("doc_id").alias("_taken"), "epochs")
-    return docs.join(wanted.withColumnRenamed("epochs", "_epochs"), F.col("doc_id") == F.col("_taken")) \
+    """The rows of ``docs``, each as often as the mix takes it. ``mixed`` has a
+    row for each of them; those with equal or no doc_id are paired by number."""
+    def numbered(rows: DataFrame, name: str, order: Column) -> DataFrame:
+        return rows.withColumn(name, F.row_number().over(Window.partitionBy("doc_id").orderBy(order)))
+
+    wanted = numbered(mixed, "_pair", F.desc("epochs")).where("epochs > 0").select(
+        F.col("doc_id").alias("_taken"), "_pair", F.col("epochs").alias("_epochs"))
+    rows = numbered(docs, "_number", F.xxhash64("text"))
+    return rows.join(wanted, F.col("doc_id").eqNullSafe(F.col("_taken")) & (F.col("_number") == F.col("_pair"))) \
         .withColumn("_epoch", F.explode(F.sequence(F.lit(1), F.col("_epochs").cast("int")))).select(*docs.columns)

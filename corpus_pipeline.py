@@ -24,7 +24,8 @@ def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def keep_one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One document of each group of near duplicates."""
+    """One document of each group of near duplicates, and one row of each document."""
+    docs = docs.dropDuplicates(["doc_id", "text"])
     return without(docs, near_duplicates.near_duplicates(docs).where("not kept"))
 
 

@@ -9,6 +9,7 @@ from collections import Counter
 
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from clickenrich.llm import chat, licenses, lm_scoring, mixing, personal_data, quality, secret_scan
 
 TEXTS = "doc_id long, text string, lang string, source string"
@@ -123,6 +124,20 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0), weights).count() == 0
 
 
+def test_mix_takes_rows_with_equal_or_no_ids(spark):
+    rows = [(None, "a b"), (None, "c d e"), (1, "f g"), (1, "f g"), (1, "f g"), (2, "h"), (3, "i j")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    epochs = [(None, 2), (None, 2), (1, 2), (1, 2), (1, 1), (2, 0), (3, 1)]
+    taken = Counter(map(tuple, mixing.take(docs, spark.createDataFrame(epochs, "doc_id long, epochs long")).collect()))
+    assert taken == {(None, "a b"): 2, (None, "c d e"): 2, (1, "f g"): 5, (3, "i j"): 1}
+
+
+def test_corpus_keeps_one_row_of_each_document(spark, scratch_dir):
+    text = " ".join(f"word{i}" for i in range(60))
+    docs = spark.createDataFrame([(1, text), (1, text), (2, "other words")], "doc_id long, text string")
+    assert sorted(r.doc_id for r in corpus_pipeline.keep_one_of_each(spark, docs, scratch_dir).collect()) == [1, 2]
+
+
 def test_personal_data_beyond_the_patterns(spark):
     rng = random.Random(4)
     digits = lambda n: "".join(str(rng.randrange(10)) for _ in range(n))
