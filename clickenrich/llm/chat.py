@@ -21,18 +21,18 @@ from pyspark.sql import functions as F
 from clickenrich.llm.text import cut_lineage
 
 TURN_START, TURN_END = "<|im_start|>", "<|im_end|>"
-#: Strings that chat templates treat as control tokens.
-CONTROL = re.compile(r"\\|<\|[^|]*\|>|</?s>|\[/?INST\]|<</?SYS>>")
+#: Control strings of chat templates start with one of the last two.
+ESCAPED = re.compile(r"[\\<\[]")
 
 
 def escape(text: str) -> str:
-    """Break up control strings with a backslash after their first character;
-    a backslash of the text is doubled."""
-    return CONTROL.sub(lambda m: m[0][0] + "\\" + m[0][1:], text)
+    """Put a backslash after every backslash, ``<`` and ``[``, which breaks up
+    all control strings."""
+    return ESCAPED.sub(lambda m: m[0] + "\\", text)
 
 
 def unescape(text: str) -> str:
-    return re.sub(r"\\(\\?)", r"\1", text)
+    return re.sub(r"([\\<\[])\\", r"\1", text)
 
 
 def chains(conversations: DataFrame) -> DataFrame:
