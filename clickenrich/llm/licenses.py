@@ -4,7 +4,8 @@ Every pair of neighbouring words of a document is looked up among the word
 pairs of license templates. A hit votes for a diagonal: the place in the
 document where the template would start. The votes of a true copy meet on one
 diagonal, or on neighbouring ones where words were added or left out. Merged
-diagonals with enough of a template's pairs are notices.
+diagonals are notices if enough of the template's pairs stand there, word by
+word and each counted once.
 
 A phrase is a template that must match in full.
 """
@@ -59,8 +60,8 @@ def templates(spark: SparkSession) -> DataFrame:
 
 
 def _pairs(texts: DataFrame) -> DataFrame:
-    """Each row with its words, and once for each word: position and the hash
-    of the word and the next. A text without words keeps one row."""
+    """Each row once for each of its words: n_words, position, and the pair of
+    the word and the next with its hash. A text without words keeps one row."""
     words = F.regexp_extract_all(ascii_lower(F.coalesce("text", F.lit(""))), F.lit(PLAIN_WORD), F.lit(0))
     split = texts.withColumn("words", words).drop("text")
     pairs = F.arrays_zip(F.col("words").alias("w"), F.slice("words", 2, F.greatest(F.size("words"), F.lit(1))).alias("v"))
@@ -70,7 +71,7 @@ def _pairs(texts: DataFrame) -> DataFrame:
 
 
 def find_notices(docs: DataFrame, known: DataFrame, coverage: float = 0.6, drift: int = 3) -> DataFrame:
-    """Per document: doc_id, n_words and ``found``, an array of notices with
+    """Per row of ``docs``: doc_id, n_words and ``found``, an array of notices with
     template, label, is_phrase, start (the word where the template starts) and
     share (of the template's pairs that were found).
 
@@ -79,29 +80,32 @@ def find_notices(docs: DataFrame, known: DataFrame, coverage: float = 0.6, drift
     """
     pairs = cut_lineage(
         _pairs(known).where(~(F.col("pair.w").isin(FUNCTION_WORDS) & F.col("pair.v").isin(FUNCTION_WORDS)))
-        .where("pair.v is not null").select("template", "label", "is_phrase", "hash", F.col("at").alias("template_at"))
+        .where("pair.v is not null").select("template", "label", "is_phrase", "hash", F.col("at").alias("template_at"),
+                                            F.col("pair").alias("template_pair"))
         .withColumn("votes_needed", F.count("*").over(Window.partitionBy("template"))))
     if pairs.count() <= BROADCAST_PAIRS:
         pairs = F.broadcast(pairs)
     # The first word's row stays without a match too, so that every document has a row.
-    hits = _pairs(docs.select("doc_id", "text")).drop("pair").join(pairs, "hash", "left").where(
-        "template is not null or coalesce(at, 0) = 0")
-    diagonals = hits.groupBy("doc_id", "n_words", "template", "label", "is_phrase", "votes_needed",
-                             (F.col("at") - F.col("template_at")).alias("start")).agg(F.count("template").alias("votes"))
-    by_start = Window.partitionBy("doc_id", "template").orderBy("start")
+    numbered = docs.select("doc_id", "text", F.monotonically_increasing_id().alias("row"))
+    hits = _pairs(numbered).join(pairs, "hash", "left").where("template is not null or coalesce(at, 0) = 0")
+    same_words = F.when(F.col("pair") == F.col("template_pair"), F.col("template_at"))
+    diagonals = hits.groupBy("row", "doc_id", "n_words", "template", "label", "is_phrase", "votes_needed",
+                             (F.col("at") - F.col("template_at")).alias("start")).agg(
+        F.collect_set(same_words).alias("places"))
+    by_start = Window.partitionBy("row", "template").orderBy("start")
     apart = F.col("is_phrase") | (F.col("start") - F.lag("start").over(by_start) > drift)
     merged = (
         diagonals.withColumn("new", F.coalesce(apart, F.lit(True)).cast("int"))
         .withColumn("notice", F.sum("new").over(by_start))
-        .groupBy("doc_id", "n_words", "template", "label", "is_phrase", "notice")
-        .agg(F.max_by("start", F.struct("votes", -F.col("start"))).alias("start"),
-             F.least(F.sum("votes") / F.first("votes_needed"), F.lit(1.0)).alias("share")))
+        .groupBy("row", "doc_id", "n_words", "template", "label", "is_phrase", "notice")
+        .agg(F.max_by("start", F.struct(F.size("places"), -F.col("start"))).alias("start"),
+             (F.size(F.array_distinct(F.flatten(F.collect_list("places")))) / F.first("votes_needed")).alias("share")))
     good = (F.col("share") >= F.when(F.col("is_phrase"), 1.0).otherwise(coverage)) & F.col("template").isNotNull()
     # Variants of one notice start at about the same word; the best match stands.
-    near = Window.partitionBy("doc_id").orderBy("start").rangeBetween(-drift, drift)
+    near = Window.partitionBy("row").orderBy("start").rangeBetween(-drift, drift)
     best = F.max(F.when(good & ~F.col("is_phrase"), F.col("share"))).over(near)
     stands = F.col("is_phrase") | (F.col("share") >= best)
-    return merged.withColumn("stands", good & stands).groupBy("doc_id").agg(
+    return merged.withColumn("stands", good & stands).groupBy("row", "doc_id").agg(
         F.max("n_words").alias("n_words"),
         F.collect_list(F.when(F.col("stands"), F.struct("template", "label", "is_phrase", "start", "share")))
         .alias("found"))
