@@ -11,8 +11,7 @@ _RUNS = re.compile(r"[a-z]+|[A-Z]+|[0-9]+|[^\x00-\x7f]+")
 
 def shape(word: str) -> str:
     """The word with letters reduced to one per run and digits to zeros."""
-    return _RUNS.sub(lambda m: "0" * min(len(m[0]), 20) if m[0][0].isdigit() and m[0][0] < "\x80"
-                     else "A" if "A" <= m[0][0] <= "Z" else "a", word)[:60]
+    return _RUNS.sub(lambda m: "0" * len(m[0]) if "0" <= m[0][0] <= "9" else "A" if "A" <= m[0][0] <= "Z" else "a", word)
 
 
 def features(shaped: str) -> list[str]:

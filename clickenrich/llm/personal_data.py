@@ -3,7 +3,8 @@
 The patterns find e-mail and IP addresses, card and phone numbers of a fixed
 form. A conditional random field over word shapes learns from a small table of
 labelled lines how such data look in context, and marks further spans that no
-pattern matches: a phone number without its country code, a mistyped card.
+pattern matches: a phone number without its country code, a card number with
+other marks between its digits.
 """
 
 from __future__ import annotations
@@ -19,9 +20,11 @@ from clickenrich.llm.crf import ChainModel, Lines, ShapeIds
 from clickenrich.llm.text import map_texts, shared
 
 KINDS = ("email", "ip", "card", "phone")
+#: A run that could start an e-mail or IP address is taken once and as a whole,
+#: so long runs need no second look; it counts if the named rest follows.
 PATTERNS = {
-    "email": re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+"),
-    "ip": re.compile(r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"),
+    "email": re.compile(r"[A-Za-z0-9._%+-]++(?P<rest>@[A-Za-z0-9-]++(\.[A-Za-z0-9-]++)++)?"),
+    "ip": re.compile(r"[0-9]++(?P<rest>(\.[0-9]++){3})?"),
     "card": re.compile(r"[0-9]([\x20-]?[0-9])+"),
     "phone": re.compile(r"\+[0-9][\x20().0-9-]+[0-9]"),
 }
@@ -37,6 +40,7 @@ class Span(NamedTuple):
 
 
 def _valid(kind: str, found: str) -> bool:
+    """Whether a match passes the checks of its kind."""
     digits = [int(c) for c in found if "0" <= c <= "9"]
     if kind == "ip":
         parts = [p.lstrip("0") for p in found.split(".")]
@@ -54,7 +58,7 @@ def strict_spans(text: str) -> list[Span]:
     digits = len(raw) > len(raw.translate(None, b"0123456789"))
     here = {"email": "@" in text, "ip": digits, "card": digits, "phone": digits and "+" in text}
     return [Span(k, *m.span()) for k, kind in enumerate(KINDS) if here[kind]
-            for m in PATTERNS[kind].finditer(text) if _valid(kind, m[0])]
+            for m in PATTERNS[kind].finditer(text) if ("rest" not in m.re.groupindex or m["rest"]) and _valid(kind, m[0])]
 
 
 def _tags(line: str, at: int, spans: list[Span]) -> list[int]:
@@ -67,7 +71,8 @@ def example_lines(docs: DataFrame, sample: int = 5000) -> DataFrame:
     """A labelled table out of the texts themselves: lines of up to ``sample``
     documents with the patterns' finds as labels. It has the lines that hold
     finds or digits, and every 200th other one. The sample depends on doc_id."""
-    chosen = docs.select("doc_id", "text").where("text is not null").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    ids = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi")
 
     def columns(texts: list[str]) -> dict[str, list]:
         out = []
@@ -126,7 +131,10 @@ class Finder:
                         a = spans[i].pop().start
                     spans[i].append(Span(tag - 1, a, b))
                 last = tag if word else 0
-        return spans
+        # Shapes of words can't tell a card number from others; its checksum can.
+        card = KINDS.index("card")
+        return [[s for s in found if s.kind != card or _valid("card", text[s.start:s.end])]
+                for text, found in zip(texts, spans, strict=True)]
 
     def find(self, texts: list[str]) -> tuple[list[list[Span]], list[list[Span]]]:
         """Per text, the patterns' spans, and those with the model's further
