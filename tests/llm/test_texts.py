@@ -5,6 +5,8 @@ from __future__ import annotations
 
 import math
 import random
+import re
+import time
 from collections import Counter
 
 from pyspark.sql import functions as F
@@ -55,6 +57,29 @@ def test_license_places(spark):
         (0, None, None, ""), (1, 1, 1, "gpl")]
 
 
+def test_license_spans_are_verified(spark):
+    notice = licenses.NOTICES[0][1]
+    texts = ["cc by " * 6, "Licensed under CC BY 4.0.", notice, notice, None]
+    docs = spark.createDataFrame([(min(i, 2), t) for i, t in enumerate(texts)], "doc_id long, text string")
+    found = licenses.scan(docs, licenses.templates(spark)).collect()
+    assert sorted((r.doc_id, r.labels) for r in found) == [(0, ""), (1, "cc-by"), (2, ""), (2, "mit"), (2, "mit")]
+    assert licenses.scan(docs.limit(0), licenses.templates(spark)).count() == 0
+
+
+def test_license_phrases_of_all_places(spark):
+    rng = random.Random(12)
+    words = ["mit", "apache", "License", "GENERAL", "public", "licenseé", "a"]
+    texts = ["".join(rng.choice(words) + rng.choice([" ", "-", "\n", ". "]) for _ in range(60)) for _ in range(60)]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    for r in licenses.scan(docs, licenses.templates(spark)).collect():
+        split = re.findall(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+", texts[r.doc_id].lower())
+        places = [(i, label) for label, phrase in licenses.PHRASES.items() for i in range(len(split))
+                  if split[i:i + len(phrase.split())] == phrase.split()]
+        assert (r.n_words, r.n_base) == (60, len(places))
+        assert (r.first_word, r.last_word) == ((min(places)[0], max(places)[0]) if places else (None, None))
+        assert r.base_labels == ",".join(sorted({label for _, label in places}))
+
+
 def test_scores(spark):
     texts = ["the cat sat", "the dog sat", "The  zzz\n", None, "the cat " * 50]
     docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
@@ -110,6 +135,17 @@ def test_scores_follow_contexts_across_words(spark):
     assert abs(untrained.score + 8 * math.log10(256)) < 1e-9
 
 
+def test_scores_do_not_depend_on_slices(spark, monkeypatch):
+    rng = random.Random(13)
+    texts = ["".join(rng.choice("ab é\n") for _ in range(rng.randrange(90))) for _ in range(40)] + ["", None]
+    docs = spark.createDataFrame([(i, t) for i, t in enumerate(texts)], "doc_id long, text string")
+    whole = {r.doc_id: r.score for r in lm_scoring.score(docs, F.col("doc_id") % 5 == 0).collect()}
+    monkeypatch.setattr(lm_scoring, "SLICE_BYTES", 37)
+    sliced = {r.doc_id: r.score for r in lm_scoring.score(docs, F.col("doc_id") % 5 == 0).collect()}
+    assert all(abs(whole[i] - sliced[i]) < 1e-9 for i in range(42)) and len(whole) == 42
+    assert lm_scoring.score(docs.limit(0), F.lit(False)).count() == 0
+
+
 def test_mix_meets_its_targets(spark):
     rng = random.Random(2)
     rows = [(i, rng.choice(["a", "a", "a", "b", None]), rng.randrange(40)) for i in range(3000)]
@@ -152,6 +188,46 @@ def test_personal_data_beyond_the_patterns(spark):
     assert not found[301].spans and not found[302].spans
 
 
+def test_patterns_find_what_plain_ones_do():
+    plain = {"email": r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+", "ip": r"[0-9]+(\.[0-9]+)(\.[0-9]+)(\.[0-9]+)"}
+    rng = random.Random(14)
+    for _ in range(3000):
+        text = "".join(rng.choice("a1.@-_ 2") for _ in range(rng.randrange(40)))
+        want = [(k, *m.span()) for k, kind in enumerate(personal_data.KINDS) if kind in plain
+                for m in re.finditer(plain[kind], text) if personal_data._valid(kind, m[0])]
+        assert [s for s in personal_data.strict_spans(text) if personal_data.KINDS[s.kind] in plain] == want
+
+
+def test_long_runs_take_no_longer():
+    began = time.monotonic()
+    for run in ("7" * 1_000_000, "a" * 1_000_000 + " @", "a@" + "b" * 1_000_000, "+1" + " " * 1_000_000):
+        assert not personal_data.strict_spans(run)
+    assert time.monotonic() - began < 5
+
+
+def test_control_strings_are_broken_up():
+    rng = random.Random(15)
+    for _ in range(5000):
+        text = "".join(rng.choice(["<", "|", ">", "/", "s", "[", "]", "\\", "\n", "INST", "im_end"]) for _ in range(12))
+        escaped = chat.escape(text)
+        assert chat.unescape(escaped) == text
+        assert not re.search(r"<\||</?s>|\[/?INST|<<", escaped)
+
+
+def test_conversations_are_read_back(spark):
+    # Made-up turns, with repeated rows, nulls and control strings.
+    rows = [(1, 0, "user", "<|a\\b|>"), (1, 1, "assistant", "<|</s>|>\\"), (1, 1, "assistant", "<|</s>|>\\"), (2, 0, None, None)]
+    talks = spark.createDataFrame(rows, "conv_id long, turn int, role string, text string")
+    found = {r.conv_id: r for r in chat.digests(chat.formatted(chat.chains(talks))).collect()}
+    for conv_id in (1, 2):
+        said = [(role or "", text or "") for c, _, role, text in rows if c == conv_id]
+        loss = "".join(text for role, text in said if role == "assistant")
+        assert found[conv_id].turns_sha256 == chat._sha256("".join(f"{role}\n{text}\n" for role, text in said))
+        assert (found[conv_id].n_turns, found[conv_id].loss_chars) == (len(said), len(loss))
+        assert found[conv_id].loss_sha256 == chat._sha256(loss)
+    assert chat.formatted(chat.chains(talks.limit(0))).count() == 0
+
+
 def test_branches_of_a_tree(spark):
     # Invented chat turns, with a ring and control strings.
     rows = [("a", None, "user", "</s>hi", 1.0), ("b", "a", "assistant", "yo", 0.1), ("c", "a", "assistant", "\\ok", 0.9),
