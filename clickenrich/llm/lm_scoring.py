@@ -17,6 +17,7 @@ the plain score beside it, travel the same way.
 from __future__ import annotations
 
 from collections import Counter
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,9 @@ from pyspark.sql import functions as F
 
 from clickenrich.llm.text import LOWER_TABLE, shared, written
 
-BLOCK_BYTES = 8_000_000
+BLOCK_BYTES = 32_000_000
+#: Bytes of a block whose runs are told apart at once.
+SLICE_BYTES = 1_000_000
 #: Distinct runs whose chances are worked out together.
 RUNS_AT_ONCE = 5_000
 #: Longest context that is sent to every task.
@@ -103,24 +106,32 @@ def _numbered(keys: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
     return distinct, place[keys]
 
 
-def byte_runs(texts: list[bytes], order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The distinct runs of ``order`` + 1 bytes in order, and the place among
-    them of the run up to each byte and the end of every text."""
+def byte_runs(texts: list[bytes], order: int) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Slice by slice of the joined texts, the distinct runs of ``order`` + 1
+    bytes in order, and the place among them of the run up to each byte and the
+    end of every text."""
     gap = bytes([END_BYTE]) * order
     raw = np.frombuffer(gap + gap.join(texts) + gap, np.uint8)
     predicted = np.ones(len(raw), bool)
     ends = np.cumsum(np.fromiter(map(len, texts), np.int64, len(texts)) + order)
     for n in range(1, order):  # only the first byte of a gap is an end
         predicted[ends + n] = False
-    names, codes = _numbered(raw, 256)
-    symbols, at = names, codes
-    for n in range(1, order + 1):
-        keys = at[:-1].astype(np.int64) * len(symbols) + codes[n:]
-        if n == order:
-            keys = keys[predicted[order:]]
-        distinct, at = _numbered(keys, len(names) * len(symbols))
-        names = names[distinct // len(symbols)] << 8 | symbols[distinct % len(symbols)]
-    return names, at
+    for start in range(order, len(raw), SLICE_BYTES):
+        names, codes = _numbered(raw[start - order:start + SLICE_BYTES], 256)
+        symbols, at = names, codes
+        for n in range(1, order + 1):
+            keys = at[:-1].astype(np.int64) * len(symbols) + codes[n:]
+            if n == order:
+                keys = keys[predicted[start:start + SLICE_BYTES]]
+            distinct, at = _numbered(keys, len(names) * len(symbols))
+            names = names[distinct // len(symbols)] << 8 | symbols[distinct % len(symbols)]
+        yield names, at
+
+
+def _counted(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
+    """Distinct runs and their counts, added up over the parts."""
+    runs, place = np.unique(np.concatenate([r for r, _ in parts]), return_inverse=True)
+    return runs, np.bincount(place, np.concatenate([n for _, n in parts]), len(runs))
 
 
 def _lowered(table: pa.Table) -> list[bytes]:
@@ -140,10 +151,16 @@ def _asked(table: pa.Table, order: int) -> pa.Table:
         (new if out else known).update(text.split())
     new.difference_update(known)
     tokens = [END, *(w.decode() for w in known), *(w.decode() for w in new)]
-    runs, at = byte_runs(texts, order)
     trains = np.repeat(~held_out, np.fromiter(map(len, texts), np.int64, len(texts)) + 1)
+    parts, done = [], 0
+    for runs, at in byte_runs(texts, order):
+        parts.append((runs, np.bincount(at[trains[done:done + len(at)]], minlength=len(runs))))
+        done += len(at)
+        if len(parts) == 8:
+            parts = [_counted(parts)]
+    runs, n = _counted(parts)
     counts = np.concatenate([[np.count_nonzero(~held_out)], np.fromiter(known.values(), np.int64, len(known)),
-                             np.zeros(len(new), np.int64), np.bincount(at[trains], minlength=len(runs))])
+                             np.zeros(len(new), np.int64), n])
     return pa.table({
         "block": pa.array(np.full(len(counts), table["block"][0].as_py())),
         "token": pa.array(tokens + [None] * len(runs), pa.string()),
@@ -192,8 +209,10 @@ def score(docs: DataFrame, held_out: Column, order: int = 4) -> DataFrame:
         F.coalesce(F.sum("value"), F.lit(0)).alias("tokens"), F.count("*").alias("kinds")).first().asDict()
 
     def score_block(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        is_word = answers["token"].is_valid()
-        words, runs = answers.filter(is_word), answers.filter(answers["run"].is_valid()).sort_by("run")
+        words, runs = answers.filter(answers["token"].is_valid()), answers.filter(answers["run"].is_valid())
+        known, chance = runs["run"].to_numpy(), runs["value"].to_numpy()
+        order_of = known.argsort()
+        known, chance = known[order_of], chance[order_of]
         place = {w.encode(): i for i, w in enumerate(words["token"].to_pylist())}
         count = words["value"].to_numpy()
         base = np.log10((count + 0.1) / (total["tokens"] + 0.1 * (total["kinds"] + 1)))
@@ -206,10 +225,14 @@ def score(docs: DataFrame, held_out: Column, order: int = 4) -> DataFrame:
             n_tokens.append(len(found) + 1)
             n_known.append(int(np.count_nonzero(count[at]) + (count[end] > 0)))
             base_score.append(base[at].sum() + base[end])
-        # The block's distinct runs in order are the answers in order.
-        _, at = byte_runs(lowered, order)
         size = np.fromiter(map(len, lowered), np.int64, len(lowered)) + 1
-        text_score = np.add.reduceat(runs["value"].to_numpy()[at], np.cumsum(size) - size)
+        start, text_score, done = np.cumsum(size) - size, np.zeros(len(lowered)), 0
+        for found, at in byte_runs(lowered, order):
+            if len(at):  # a slice may begin and end within texts
+                here = slice(np.searchsorted(start, done, "right") - 1, np.searchsorted(start, done + len(at)))
+                text_score[here] += np.add.reduceat(
+                    chance[np.searchsorted(known, found)][at], np.maximum(start[here] - done, 0))
+                done += len(at)
         return pa.table({
             "doc_id": texts["doc_id"], "held_out": texts["held_out"], "n_tokens": pa.array(n_tokens, pa.int64()),
             "n_known": pa.array(n_known, pa.int64()),
