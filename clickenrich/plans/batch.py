@@ -15,7 +15,6 @@ from clickenrich.functions.decode import visitor_id_text
 from clickenrich.operators.asof import visit_state_as_of
 from clickenrich.operators.enrich import (
     attach_visit_half,
-    enrich_hits,
     enriched_visit_states,
     enriched_visits,
     hit_half,
@@ -34,21 +33,26 @@ def documents_for_hits(hit_ids: DataFrame, hits: DataFrame, visits: DataFrame, a
     The visit table is pruned to the visits of those hits before its
     current states are taken, and the dictionary plan is chosen once."""
     strategy = choose_strategy(actions, strategy)
-    wanted = hit_ids.select("idlink_va").distinct()
-    chosen = distinct_hits(hits.join(wanted, "idlink_va", "left_semi"))
+    chosen, visit_rows = _pruned(hit_ids, hits, visits)
     half = hit_half(chosen, actions, strategy, distinct=True)
-    wanted_visits = chosen.select("idvisit").distinct()
-    visit_rows = visits.join(wanted_visits, "idvisit", "left_semi")
     return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy))
 
 
+def _pruned(hit_ids: DataFrame, hits: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
+    wanted = hit_ids.select("idlink_va").distinct()
+    chosen = distinct_hits(hits.join(wanted, "idlink_va", "left_semi"))
+    return chosen, visits.join(chosen.select("idvisit").distinct(), "idvisit", "left_semi")
+
+
 def _documents(matches: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
                strategy: str, prune: bool) -> DataFrame:
-    if prune:
-        docs = documents_for_hits(matches, hits, visits, actions, strategy)
-    else:
-        docs = enrich_hits(hits, visits, actions, strategy)
-    return matches.join(docs, "idlink_va", "inner").select("msg_id", *DOCUMENT_FIELDS)
+    """A document for each of ``matches`` (msg_id, idlink_va). They join the
+    hits where those lie by idlink_va already; only then comes the visit, so
+    finished documents are not moved again."""
+    strategy = choose_strategy(actions, strategy)
+    chosen, visit_rows = _pruned(matches, hits, visits) if prune else (distinct_hits(hits), visits)
+    half = hit_half(chosen, actions, strategy, distinct=True).join(matches, "idlink_va")
+    return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy)).select("msg_id", *DOCUMENT_FIELDS)
 
 
 def batch_enrich_notifications(notifications: DataFrame, hits: DataFrame, visits: DataFrame,

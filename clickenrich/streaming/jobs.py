@@ -7,7 +7,9 @@ exactly-once across stops and restarts.
 
 The enrichment runs in ``foreachBatch``: for each micro-batch the log
 tables are opened again (so the batch sees them as they are now) and pruned
-to the batch's keys before the joins. Every write of a batch goes to that
+to the batch's keys before the joins. With keyed copies of the tables
+(``KeyedTables``) a small batch reads only the files that hold its keys; whole
+snapshots suit runs that catch up on a large part of the log. Every write of a batch goes to that
 batch's own folder (``batch_id=N``), which it overwrites, so
 a batch that is replayed after a failure replaces its own output instead of
 adding to it: the store, the receipts, the archive and the feed each hold
@@ -19,6 +21,7 @@ from __future__ import annotations
 import logging
 import os
 from collections.abc import Callable
+from contextlib import nullcontext
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -26,14 +29,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from clickenrich.operators import documents as layouts
+from clickenrich.operators.lookups import AUTO, BROADCAST
 from clickenrich.operators.notifications import reject_notifications
 from clickenrich.plans import batch as plans
 from clickenrich.sources import sinks
 from clickenrich.sources.tables import read_table
+from clickenrich.streaming.keyed_tables import KeyedTables, planned_for_few_rows
 
 log = logging.getLogger(__name__)
 
-TablesOpener = Callable[[], tuple[DataFrame, DataFrame, DataFrame]]
+TablesOpener = Callable[[], tuple[DataFrame, DataFrame, DataFrame]] | KeyedTables
 
 
 def parquet_tables(spark: SparkSession, tables_dir: str) -> TablesOpener:
@@ -125,6 +130,11 @@ def _batch_folder(path: str, batch_id: int) -> str:
     return f"{path}/batch_id={batch_id}"
 
 
+def _exists(spark: SparkSession, path: str) -> bool:
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return folder.getFileSystem(spark._jsc.hadoopConfiguration()).exists(folder)
+
+
 def _take_back(spark: SparkSession, paths: list[str], batch_id: int) -> None:
     """Remove what a failed batch has just written."""
     for path in paths:
@@ -160,14 +170,16 @@ class EnrichOptions:
 
 
 def build_documents(messages: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
-                    options: EnrichOptions) -> DataFrame:
-    """Documents of a batch of messages, typed, with ``msg_id`` and ``doc_id``."""
+                    options: EnrichOptions, pruned: bool = False) -> DataFrame:
+    """Documents of a batch of messages, typed, with ``msg_id`` and ``doc_id``.
+    ``pruned``: the tables hold little but what the messages need."""
+    strategy = BROADCAST if pruned else AUTO
     if options.live:
-        docs = plans.live_lookup_documents(messages, hits, visits, actions).drop("visit_state_time")
+        docs = plans.live_lookup_documents(messages, hits, visits, actions, strategy).drop("visit_state_time")
     elif options.match == "first":
-        docs = plans.first_match_documents(messages, hits, visits, actions, prune=True)
+        docs = plans.first_match_documents(messages, hits, visits, actions, strategy, prune=not pruned)
     else:
-        docs = plans.batch_enrich_notifications(messages, hits, visits, actions, prune=True)
+        docs = plans.batch_enrich_notifications(messages, hits, visits, actions, strategy, prune=not pruned)
     return docs.withColumn("doc_id", layouts.document_id("msg_id", "idlink_va"))
 
 
@@ -180,10 +192,12 @@ def lay_out(docs: DataFrame, layout: str) -> DataFrame:
     return layouts.typed_documents(docs, extra=extra)
 
 
-def split_failed_documents(docs: DataFrame, max_bytes: int | None) -> tuple[DataFrame, DataFrame]:
+def split_failed_documents(docs: DataFrame, max_bytes: int | None,
+                           seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """``(good, failed)``: a document fails when it cannot be stored (no hit
     id, no store id, or larger than ``max_bytes`` as JSON); failed rows keep
-    their ids, the whole ``document`` as JSON and an ``error`` text."""
+    their ids, the whole ``document`` as JSON and an ``error`` text. Reading
+    ``good`` lets ``seen`` count the ``stored`` and the ``failed`` ones."""
     document = F.to_json(F.struct(*[F.col(c) for c in docs.columns]))
     too_large = F.lit(False) if max_bytes is None else F.octet_length(document) > F.lit(max_bytes)
     error = (
@@ -193,7 +207,9 @@ def split_failed_documents(docs: DataFrame, max_bytes: int | None) -> tuple[Data
                                                 F.lit(" bytes")))
     )
     checked = docs.withColumn("__error", error)
-    good = checked.where(F.col("__error").isNull()).drop("__error")
+    counted = checked if seen is None else checked.observe(
+        seen, F.count_if(F.col("__error").isNull()).alias("stored"), F.count("__error").alias("failed"))
+    good = counted.where(F.col("__error").isNull()).drop("__error")
     failed = checked.where(F.col("__error").isNotNull()).select(
         "msg_id", "idlink_va", "doc_id", document.alias("document"), F.col("__error").alias("error"))
     return good, failed
@@ -202,41 +218,32 @@ def split_failed_documents(docs: DataFrame, max_bytes: int | None) -> tuple[Data
 def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, folders: StreamFolders,
                  options: EnrichOptions) -> None:
     """Process one micro-batch: documents to the store, failed documents to
-    the dead-letter folder, then receipts and the batch's totals."""
+    the dead-letter folder, then receipts and the batch's totals. A batch that
+    was quarantined and now succeeds leaves the quarantine."""
     spark = batch.sparkSession
     messages, docs = batch.persist(), None
     outputs = [folders.store, folders.dead_letter, folders.receipts, folders.archive, folders.feed]
     try:
         try:
-            hits, visits, actions = open_tables()
-            docs = lay_out(build_documents(messages, hits, visits, actions, options), options.layout)
-            docs = docs.persist()
-            good, failed = split_failed_documents(docs, options.max_document_bytes)
-            totals = Observation(f"batch_{batch_id}")
-            observed = good.observe(totals, F.count(F.lit(1)).alias("documents"))
-            if options.document_store is not None:
-                sinks.write_documents(observed, options.document_store)
+            few = False
+            if isinstance(open_tables, KeyedTables):
+                with planned_for_few_rows(spark):  # to look up a bounded number of keys
+                    *tables, few = open_tables.open(messages)
             else:
-                _write_batch_partition(observed, folders.store, batch_id)
-            _write_batch_partition(failed, folders.dead_letter, batch_id)
-            _write_batch_partition(good.select("msg_id", "idlink_va", "doc_id"), folders.receipts, batch_id)
-            if options.archive:
-                archived = good.withColumn("event_date", F.to_date("server_time"))
-                _write_batch_partition(archived, folders.archive, batch_id, ("idsite", "event_date"))
-            if options.feed:
-                _write_batch_partition(layouts.training_records(good), folders.feed, batch_id)
-            counts = totals.get
-            failed_n = failed.count()
-            _report(spark, folders, batch_id, "ok", messages.count(), counts.get("documents", 0),
-                    failed_n, None)
-            log.info("batch %s: %s documents stored, %s failed", batch_id, counts.get("documents", 0), failed_n)
+                tables = open_tables()
+            with planned_for_few_rows(spark) if few else nullcontext():
+                docs = lay_out(build_documents(messages, *tables, options, pruned=few), options.layout).persist()
+                stored, failed = _write_outputs(docs, batch_id, folders, options)
+                if _exists(spark, _batch_folder(folders.quarantine, batch_id)):
+                    _write_batch_partition(_quarantined(messages, None).limit(0), folders.quarantine, batch_id)
+                _report(spark, folders, batch_id, "ok", messages.count(), stored, failed, None)
+            log.info("batch %s: %s documents stored, %s failed", batch_id, stored, failed)
         except Exception as e:
             if options.on_error != "quarantine":
                 raise
             log.error("batch %s failed and is quarantined: %s", batch_id, e)
             _take_back(spark, outputs, batch_id)
-            _write_batch_partition(messages.withColumn("error", F.lit(str(e))),
-                                   folders.quarantine, batch_id)
+            _write_batch_partition(_quarantined(messages, str(e)), folders.quarantine, batch_id)
             _report(spark, folders, batch_id, "quarantined", messages.count(), 0, 0, str(e))
     finally:
         messages.unpersist()
@@ -244,6 +251,32 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
             docs.unpersist()
 
 
+def _quarantined(messages: DataFrame, error: str | None) -> DataFrame:
+    return messages.withColumn("error", F.lit(error).cast("string"))
+
+
+def _write_outputs(docs: DataFrame, batch_id: int, folders: StreamFolders, options: EnrichOptions) -> tuple[int, int]:
+    """Write all outputs of a batch; returns how many documents were stored and
+    how many failed."""
+    seen = Observation(f"batch_{batch_id}")
+    observed, _ = split_failed_documents(docs, options.max_document_bytes, seen)
+    if options.document_store is not None:
+        sinks.write_documents(observed, options.document_store)
+    else:
+        _write_batch_partition(observed, folders.store, batch_id)
+    counts = seen.get
+    good, failed = split_failed_documents(docs, options.max_document_bytes)
+    if counts["failed"] or _exists(docs.sparkSession, _batch_folder(folders.dead_letter, batch_id)):
+        _write_batch_partition(failed, folders.dead_letter, batch_id)
+    _write_batch_partition(good.select("msg_id", "idlink_va", "doc_id"), folders.receipts, batch_id)
+    if options.archive:
+        archived = good.withColumn("event_date", F.to_date("server_time"))
+        _write_batch_partition(archived, folders.archive, batch_id, ("idsite", "event_date"))
+    if options.feed:
+        _write_batch_partition(layouts.training_records(good), folders.feed, batch_id)
+    return counts["stored"], counts["failed"]
+
+
 def _report(spark: SparkSession, folders: StreamFolders, batch_id: int, status: str, messages: int,
             documents: int, failed: int, error: str | None) -> None:
     row = spark.createDataFrame(
