@@ -22,7 +22,7 @@ from clickenrich.functions.decode import (
     visitor_id_text,
 )
 from clickenrich.operators import documents as layouts
-from clickenrich.operators import enrich, lookups, notifications as notes, snapshots
+from clickenrich.operators import behaviour, enrich, lookups, notifications as notes, snapshots
 from clickenrich.plans import batch
 from clickenrich.session import job_dir
 from clickenrich.sources import sinks
@@ -127,6 +127,20 @@ def enrich_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return enrich.enrich_hits(hits, visits, actions)
 
 
+# Behaviour -------------------------------------------------------------------
+
+def recommend_next_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each page, the ten pages that most visits moved on to."""
+    hits, actions = _t(spark, tables_dir, "hits", "actions")
+    return behaviour.recommend_next_pages(hits, actions)
+
+
+def visitor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The feature table for machine learning: one row per visitor."""
+    hits, visits = _t(spark, tables_dir, "hits", "visits")
+    return behaviour.visitor_features(hits, visits)
+
+
 # Notifications ---------------------------------------------------------------
 
 def parse_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:
