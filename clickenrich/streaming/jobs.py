@@ -30,7 +30,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickenrich.operators import documents as layouts
 from clickenrich.operators.lookups import AUTO, BROADCAST
-from clickenrich.operators.notifications import reject_notifications
+from clickenrich.operators.notifications import accepted_notifications, reject_notifications
 from clickenrich.plans import batch as plans
 from clickenrich.sources import sinks
 from clickenrich.sources.tables import read_table
@@ -78,6 +78,18 @@ class StreamFolders:
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
 
+    @property
+    def unmatched(self) -> str:
+        return os.path.join(self.root, "unmatched")
+
+    @property
+    def rejects(self) -> str:
+        return os.path.join(self.root, "rejects")
+
+    @property
+    def ledger(self) -> str:
+        return os.path.join(self.root, "ledger")
+
     @property
     def archive(self) -> str:
         return os.path.join(self.root, "archive")
@@ -152,7 +164,8 @@ class EnrichOptions:
     state recorded when the message arrived. ``on_error``: ``"fail"`` stops
     the stream on a failed batch (it is retried from the checkpoint on
     restart); ``"quarantine"`` keeps the batch's raw messages and the error
-    and goes on. ``archive`` and ``feed`` add the archive folder and the
+    and goes on. ``keep_unmatched`` sets accepted messages without a hit aside
+    for a replay. ``archive`` and ``feed`` add the archive folder and the
     training feed as further outputs of every batch. ``document_store``
     sends the documents to a document collection instead of the store folder.
     ``max_document_bytes`` is the limit of a store that refuses larger ones;
@@ -163,6 +176,7 @@ class EnrichOptions:
     layout: str = "typed"
     live: bool = False
     on_error: str = "fail"
+    keep_unmatched: bool = False
     archive: bool = False
     feed: bool = False
     max_document_bytes: int | None = None
@@ -222,7 +236,7 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
     was quarantined and now succeeds leaves the quarantine."""
     spark = batch.sparkSession
     messages, docs = batch.persist(), None
-    outputs = [folders.store, folders.dead_letter, folders.receipts, folders.archive, folders.feed]
+    outputs = [folders.store, folders.dead_letter, folders.receipts, folders.archive, folders.feed, folders.unmatched]
     try:
         try:
             few = False
@@ -234,6 +248,9 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
             with planned_for_few_rows(spark) if few else nullcontext():
                 docs = lay_out(build_documents(messages, *tables, options, pruned=few), options.layout).persist()
                 stored, failed = _write_outputs(docs, batch_id, folders, options)
+                if options.keep_unmatched:
+                    accepted = accepted_notifications(messages, keep=()).join(docs, "msg_id", "left_anti")
+                    _write_batch_partition(messages.join(accepted, "msg_id", "left_semi"), folders.unmatched, batch_id)
                 if _exists(spark, _batch_folder(folders.quarantine, batch_id)):
                     _write_batch_partition(_quarantined(messages, None).limit(0), folders.quarantine, batch_id)
                 _report(spark, folders, batch_id, "ok", messages.count(), stored, failed, None)
