@@ -10,9 +10,10 @@ follows the batch, not the store, and a replayed batch changes nothing.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Iterator, Mapping
 from dataclasses import dataclass, field
 
+import pyarrow as pa
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -189,6 +190,33 @@ def write_documents(docs: DataFrame, target: DocumentCollection) -> None:
     w.save()
 
 
+Insert = Callable[[str, str], None]
+
+
+def insert_each(docs: DataFrame, connect: Callable[[], Insert]) -> DataFrame:
+    """Insert documents one by one, and go on when one is refused.
+
+    ``connect`` is called once in each task and returns the function that
+    inserts a document, given its ``doc_id`` and its JSON text. Returns
+    ``doc_id`` and ``error``, null for documents that were stored. Write this
+    result down before using it: every reading inserts. A task that is repeated
+    inserts again too, so the store should replace documents of equal id."""
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        insert = connect()
+        for batch in batches:
+            errors = []
+            for doc_id, document in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                try:
+                    insert(doc_id, document)
+                    errors.append(None)
+                except Exception as e:  # whatever the store's client raises belongs to this document
+                    errors.append(f"{type(e).__name__}: {e}")
+            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(errors, pa.string())], names=["doc_id", "error"])
+
+    document = F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"})
+    return docs.select("doc_id", document).mapInArrow(run, "doc_id string, error string")
+
+
 def append_new_documents(spark: SparkSession, hits: DataFrame, visits: DataFrame, actions: DataFrame,
                          path: str) -> None:
     """Append documents for the hits that have none at ``path`` yet.

@@ -24,7 +24,7 @@ from collections.abc import Callable
 from contextlib import nullcontext
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -74,6 +74,10 @@ class StreamFolders:
     def dead_letter(self) -> str:
         return os.path.join(self.root, "dead_letter")
 
+    @property
+    def inserts(self) -> str:
+        return os.path.join(self.root, "inserts")
+
     @property
     def quarantine(self) -> str:
         return os.path.join(self.root, "quarantine")
@@ -167,7 +171,9 @@ class EnrichOptions:
     and goes on. ``keep_unmatched`` sets accepted messages without a hit aside
     for a replay. ``archive`` and ``feed`` add the archive folder and the
     training feed as further outputs of every batch. ``document_store``
-    sends the documents to a document collection instead of the store folder.
+    sends the documents to a document collection instead of the store folder;
+    ``insert`` does so one by one (see ``sinks.insert_each``), so that a refused
+    document is set aside with its error and the others are stored.
     ``max_document_bytes`` is the limit of a store that refuses larger ones;
     files take documents of any size.
     """
@@ -181,6 +187,7 @@ class EnrichOptions:
     feed: bool = False
     max_document_bytes: int | None = None
     document_store: sinks.DocumentCollection | None = None
+    insert: Callable[[], sinks.Insert] | None = None
 
 
 def build_documents(messages: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
@@ -206,13 +213,17 @@ def lay_out(docs: DataFrame, layout: str) -> DataFrame:
     return layouts.typed_documents(docs, extra=extra)
 
 
+def _as_json(docs: DataFrame) -> Column:
+    return F.to_json(F.struct(*docs.columns))
+
+
 def split_failed_documents(docs: DataFrame, max_bytes: int | None,
                            seen: Observation | None = None) -> tuple[DataFrame, DataFrame]:
     """``(good, failed)``: a document fails when it cannot be stored (no hit
     id, no store id, or larger than ``max_bytes`` as JSON); failed rows keep
     their ids, the whole ``document`` as JSON and an ``error`` text. Reading
     ``good`` lets ``seen`` count the ``stored`` and the ``failed`` ones."""
-    document = F.to_json(F.struct(*[F.col(c) for c in docs.columns]))
+    document = _as_json(docs)
     too_large = F.lit(False) if max_bytes is None else F.octet_length(document) > F.lit(max_bytes)
     error = (
         F.when(F.col("idlink_va").isNull(), F.lit("document has no hit id"))
@@ -277,12 +288,21 @@ def _write_outputs(docs: DataFrame, batch_id: int, folders: StreamFolders, optio
     how many failed."""
     seen = Observation(f"batch_{batch_id}")
     observed, _ = split_failed_documents(docs, options.max_document_bytes, seen)
-    if options.document_store is not None:
+    if options.insert is not None:
+        _write_batch_partition(sinks.insert_each(observed, options.insert), folders.inserts, batch_id)
+    elif options.document_store is not None:
         sinks.write_documents(observed, options.document_store)
     else:
         _write_batch_partition(observed, folders.store, batch_id)
     counts = seen.get
     good, failed = split_failed_documents(docs, options.max_document_bytes)
+    if options.insert is not None:
+        refused = docs.sparkSession.read.parquet(_batch_folder(folders.inserts, batch_id)).where("error is not null")
+        failed = failed.union(good.select("msg_id", "idlink_va", "doc_id", _as_json(good).alias("document")).join(
+            refused, "doc_id").select(*failed.columns))
+        good = good.join(refused, "doc_id", "left_anti")
+        n = refused.count()
+        counts = {"stored": counts["stored"] - n, "failed": counts["failed"] + n}
     if counts["failed"] or _exists(docs.sparkSession, _batch_folder(folders.dead_letter, batch_id)):
         _write_batch_partition(failed, folders.dead_letter, batch_id)
     _write_batch_partition(good.select("msg_id", "idlink_va", "doc_id"), folders.receipts, batch_id)

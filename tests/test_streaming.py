@@ -3,6 +3,7 @@ failures kept aside without stopping the stream."""
 
 from __future__ import annotations
 
+import json
 import os
 
 from pyspark.sql import Window
@@ -110,6 +111,33 @@ def test_oversized_documents_go_to_dead_letter(spark, scratch_dir):
     assert failed.where(~F.col("error").startswith("document exceeds")).count() == 0
 
 
+def test_a_refused_document_does_not_stop_the_others(spark, scratch_dir):
+    d = tables("sf0.001")
+    notes = read_table(spark, d, "notifications")
+    store = os.path.join(scratch_dir, "collection")
+    os.mkdir(store)
+
+    def connect():
+        def insert(doc_id, document):
+            if doc_id[0] in "07":
+                raise ValueError("refused for the test")
+            with open(os.path.join(store, doc_id), "w") as f:
+                f.write(document)
+        return insert
+
+    folders = jobs.StreamFolders(os.path.join(scratch_dir, "out"))
+    jobs.enrich_batch(notes, 0, jobs.parquet_tables(spark, d), folders, jobs.EnrichOptions(insert=connect, feed=True))
+    want = {r.doc_id: r for r in jobs.build_documents(
+        notes, *jobs.parquet_tables(spark, d)(), jobs.EnrichOptions()).select("doc_id", "idlink_va").collect()}
+    failed = {r.doc_id: r for r in spark.read.parquet(folders.dead_letter).collect()}
+    assert set(failed) == {i for i in want if i[0] in "07"} and set(os.listdir(store)) == set(want) - set(failed)
+    for i, r in failed.items():
+        assert r.error == "ValueError: refused for the test" and json.loads(r.document)["idlink_va"] == want[i].idlink_va
+    assert spark.read.parquet(folders.receipts).count() == len(want) - len(failed) == spark.read.parquet(folders.feed).count()
+    report = spark.read.parquet(folders.totals).first()
+    assert (report.documents, report.failed) == (len(want) - len(failed), len(failed))
+
+
 def test_a_failed_batch_leaves_nothing_and_can_be_replayed(spark, scratch_dir, monkeypatch):
     d = tables("sf0.001")
     notes = read_table(spark, d, "notifications")
