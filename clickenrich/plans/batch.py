@@ -55,6 +55,11 @@ def _documents(matches: DataFrame, hits: DataFrame, visits: DataFrame, actions:
     return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy)).select("msg_id", *DOCUMENT_FIELDS)
 
 
+def documents_of_matches(matches: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame) -> DataFrame:
+    """Documents of ``matches`` (msg_id, idlink_va), built for those hits alone."""
+    return _documents(matches, hits, visits, actions, AUTO, prune=True)
+
+
 def batch_enrich_notifications(notifications: DataFrame, hits: DataFrame, visits: DataFrame,
                                actions: DataFrame, strategy: str = AUTO, prune: bool = False) -> DataFrame:
     """One document per accepted message and matching hit: ``msg_id`` then

@@ -86,6 +86,10 @@ class StreamFolders:
     def unmatched(self) -> str:
         return os.path.join(self.root, "unmatched")
 
+    @property
+    def pairs(self) -> str:
+        return os.path.join(self.root, "pairs")
+
     @property
     def rejects(self) -> str:
         return os.path.join(self.root, "rejects")
@@ -135,8 +139,7 @@ def stream_unmatched_notifications(stream: DataFrame, hits: DataFrame, table: st
     return _start(unmatched_notifications(stream, hits), table, checkpoint, available_now, processing_time)
 
 
-def _write_batch_partition(df: DataFrame, path: str, batch_id: int,
-                           partition_by: tuple[str, ...] = ()) -> None:
+def write_batch(df: DataFrame, path: str, batch_id: int, partition_by: tuple[str, ...] = ()) -> None:
     """Replace the batch's own folder, also when there is nothing to write now."""
     df.write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*partition_by).parquet(
         _batch_folder(path, batch_id))
@@ -261,9 +264,9 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
                 stored, failed = _write_outputs(docs, batch_id, folders, options)
                 if options.keep_unmatched:
                     accepted = accepted_notifications(messages, keep=()).join(docs, "msg_id", "left_anti")
-                    _write_batch_partition(messages.join(accepted, "msg_id", "left_semi"), folders.unmatched, batch_id)
+                    write_batch(messages.join(accepted, "msg_id", "left_semi"), folders.unmatched, batch_id)
                 if _exists(spark, _batch_folder(folders.quarantine, batch_id)):
-                    _write_batch_partition(_quarantined(messages, None).limit(0), folders.quarantine, batch_id)
+                    write_batch(_quarantined(messages, None).limit(0), folders.quarantine, batch_id)
                 _report(spark, folders, batch_id, "ok", messages.count(), stored, failed, None)
             log.info("batch %s: %s documents stored, %s failed", batch_id, stored, failed)
         except Exception as e:
@@ -271,7 +274,7 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
                 raise
             log.error("batch %s failed and is quarantined: %s", batch_id, e)
             _take_back(spark, outputs, batch_id)
-            _write_batch_partition(_quarantined(messages, str(e)), folders.quarantine, batch_id)
+            write_batch(_quarantined(messages, str(e)), folders.quarantine, batch_id)
             _report(spark, folders, batch_id, "quarantined", messages.count(), 0, 0, str(e))
     finally:
         messages.unpersist()
@@ -289,11 +292,11 @@ def _write_outputs(docs: DataFrame, batch_id: int, folders: StreamFolders, optio
     seen = Observation(f"batch_{batch_id}")
     observed, _ = split_failed_documents(docs, options.max_document_bytes, seen)
     if options.insert is not None:
-        _write_batch_partition(sinks.insert_each(observed, options.insert), folders.inserts, batch_id)
+        write_batch(sinks.insert_each(observed, options.insert), folders.inserts, batch_id)
     elif options.document_store is not None:
         sinks.write_documents(observed, options.document_store)
     else:
-        _write_batch_partition(observed, folders.store, batch_id)
+        write_batch(observed, folders.store, batch_id)
     counts = seen.get
     good, failed = split_failed_documents(docs, options.max_document_bytes)
     if options.insert is not None:
@@ -304,13 +307,13 @@ def _write_outputs(docs: DataFrame, batch_id: int, folders: StreamFolders, optio
         n = refused.count()
         counts = {"stored": counts["stored"] - n, "failed": counts["failed"] + n}
     if counts["failed"] or _exists(docs.sparkSession, _batch_folder(folders.dead_letter, batch_id)):
-        _write_batch_partition(failed, folders.dead_letter, batch_id)
-    _write_batch_partition(good.select("msg_id", "idlink_va", "doc_id"), folders.receipts, batch_id)
+        write_batch(failed, folders.dead_letter, batch_id)
+    write_batch(good.select("msg_id", "idlink_va", "doc_id"), folders.receipts, batch_id)
     if options.archive:
         archived = good.withColumn("event_date", F.to_date("server_time"))
-        _write_batch_partition(archived, folders.archive, batch_id, ("idsite", "event_date"))
+        write_batch(archived, folders.archive, batch_id, ("idsite", "event_date"))
     if options.feed:
-        _write_batch_partition(layouts.training_records(good), folders.feed, batch_id)
+        write_batch(layouts.training_records(good), folders.feed, batch_id)
     return counts["stored"], counts["failed"]
 
 
@@ -320,7 +323,7 @@ def _report(spark: SparkSession, folders: StreamFolders, batch_id: int, status:
         [(status, messages, documents, failed, error)],
         "status string, messages bigint, documents bigint, failed bigint, error string",
     )
-    _write_batch_partition(row, folders.totals, batch_id)
+    write_batch(row, folders.totals, batch_id)
 
 
 def stream_enrich_documents(stream: DataFrame, open_tables: TablesOpener, folders: StreamFolders,
