@@ -22,7 +22,7 @@ from clickenrich.functions.decode import (
     visitor_id_text,
 )
 from clickenrich.operators import documents as layouts
-from clickenrich.operators import behaviour, enrich, lookups, notifications as notes, snapshots
+from clickenrich.operators import behaviour, enrich, lookups, notifications as notes, returns, snapshots
 from clickenrich.plans import batch
 from clickenrich.session import job_dir
 from clickenrich.sources import sinks
@@ -50,6 +50,12 @@ def current_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return sinks.upsert_current_visits(spark, visits, out)
 
 
+def visit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every recorded visit state with the time span in which it was valid."""
+    (visits,) = _t(spark, tables_dir, "visits")
+    return sinks.merge_visit_history(spark, visits, job_dir(spark, "visit_history", tables_dir))
+
+
 def hit_order_lateness(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Hits recorded as earlier than a lower-id hit of their visit (late extracts)."""
     (hits,) = _t(spark, tables_dir, "hits")
@@ -135,6 +141,12 @@ def recommend_next_pages(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.recommend_next_pages(hits, actions)
 
 
+def label_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Examples for learning: each visit, and whether the visitor came back."""
+    hits, visits = _t(spark, tables_dir, "hits", "visits")
+    return returns.label_visits(hits, visits)
+
+
 def visitor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table for machine learning: one row per visitor."""
     hits, visits = _t(spark, tables_dir, "hits", "visits")

@@ -46,6 +46,20 @@ def current_visits(visits: DataFrame) -> DataFrame:
     return latest.select([F.col("s").getField(c).alias(c) for c in cols])
 
 
+def with_valid_to(states: DataFrame) -> DataFrame:
+    """Distinct visit states with ``valid_to``: the time of the visit's next
+    state, null for the latest. A visit's states are put in order day by day,
+    so a visit with very many of them is spread over tasks."""
+    dated = states.withColumn("__day", F.to_date("visit_last_action_time"))
+    in_day = Window.partitionBy("idvisit", "__day").orderBy("visit_last_action_time")
+    days = dated.groupBy("idvisit", "__day").agg(F.min("visit_last_action_time").alias("__first")).withColumn(
+        "__next_day", F.lead("__first").over(Window.partitionBy("idvisit").orderBy("__day"))).drop("__first")
+    return (
+        dated.withColumn("__next", F.lead("visit_last_action_time").over(in_day))
+        .join(days, ["idvisit", "__day"])
+        .select(*states.columns, F.coalesce("__next", "__next_day").alias("valid_to")))
+
+
 def hit_order_lateness(hits: DataFrame, buckets: int = 1024) -> DataFrame:
     """Hits recorded as earlier than a hit with a lower id in the same visit.
 

@@ -18,7 +18,7 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from clickenrich.operators.snapshots import distinct_hits
+from clickenrich.operators.snapshots import distinct_hits, distinct_visit_states, with_valid_to
 from clickenrich.schema import VISITS_SCHEMA
 
 BUCKET = "bucket"
@@ -95,6 +95,25 @@ def upsert_current_visits(spark: SparkSession, visits: DataFrame, path: str,
     return spark.read.parquet(path).select(cols)
 
 
+def merge_visit_history(spark: SparkSession, visits: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
+    """Merge visit states into the history table at ``path`` and return it: every
+    state once, with the time span in which it was valid. A state that arrives
+    late splits the span it falls into. Only buckets with new states are
+    rewritten, so merging an extract again changes nothing."""
+    key, cols = ["idvisit", "visit_last_action_time"], VISITS_SCHEMA.names
+    new = _with_bucket(distinct_visit_states(visits.select(cols)), "idvisit", buckets)
+    held = read_or_none(spark, path)
+    if held is not None:
+        new = new.join(held.select(*key), key, "left_anti").checkpoint(eager=True)
+        new = new.unionByName(held.drop("valid_to").join(new.select(BUCKET).distinct(), BUCKET, "left_semi"))
+    # The table is read while it is written, hence the checkpoint.
+    merged = with_valid_to(new)
+    merged = merged if held is None else merged.checkpoint(eager=True)
+    merged.sortWithinPartitions(BUCKET).write.mode("overwrite").option("partitionOverwriteMode", "dynamic") \
+        .partitionBy(BUCKET).parquet(path)
+    return spark.read.parquet(path).select(*cols, "valid_to")
+
+
 def upsert_documents(spark: SparkSession, docs: DataFrame, path: str,
                      buckets: int = DEFAULT_BUCKETS) -> None:
     """Store documents by ``doc_id``; a replayed document replaces itself."""

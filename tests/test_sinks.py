@@ -27,6 +27,17 @@ def test_current_visits_upsert_keeps_latest_state(spark, scratch_dir):
     assert normalized(again.collect()) == normalized(want.collect())
 
 
+def test_late_states_split_the_spans_of_the_history(spark, scratch_dir):
+    visits = read_table(spark, tables("odd"), "visits")
+    whole = sinks.merge_visit_history(spark, visits, os.path.join(scratch_dir, "whole"), buckets=4)
+    late = F.pmod(F.xxhash64("idvisit", "visit_last_action_time"), F.lit(3)) == 0
+    path = os.path.join(scratch_dir, "parts")
+    for part in (visits.where(~late), visits.where(late), visits):
+        merged = sinks.merge_visit_history(spark, part, path, buckets=4)
+    assert normalized(merged.collect()) == normalized(whole.collect())
+    assert normalized(merged.where("valid_to is null").drop("valid_to").collect()) == normalized(current_visits(visits).collect())
+
+
 def test_document_store_replay_is_idempotent(spark, scratch_dir):
     docs = enrich.enrich_hits(*(read_table(spark, tables("sf0.001"), t) for t in ("hits", "visits", "actions")))
     docs = docs.withColumn("doc_id", F.sha2(F.col("idlink_va").cast("string"), 256))
