@@ -25,6 +25,8 @@ REASONS = (EMPTY, MALFORMED, MISSING_UUID)
 # A number behind the key, as in "uuid": 1.50
 _NUMBER_MEMBER = r'"uuid"\s*:\s*(-?[0-9]+(?:\.[0-9]+)?(?:[eE][+-]?[0-9]+)?)'
 
+_TEXT_MEMBER = r'"uuid"\s*:\s*"([^"\\]*)"'
+
 # Strict reading: no single quotes, no NaN or Infinity, no comments.
 _STRICT_JSON = {
     "allowSingleQuotes": "false",
@@ -46,10 +48,12 @@ def _is_single_object(value: Column) -> Column:
 
 def _as_written(member: Column, value: Column) -> Column:
     """The reader rewrites long and fractional numbers; this takes the last
-    literal of equal value that stands behind the key."""
+    literal of equal value that stands behind the key. A text member that
+    looks like a number is already as written."""
     literals = F.regexp_extract_all(value, F.lit(_NUMBER_MEMBER), F.lit(1))
     same = F.filter(literals, lambda n: n.try_cast("double") == member.try_cast("double"))
-    return F.when(member.rlike(r"^-?[0-9]"), F.coalesce(F.try_element_at(same, F.lit(-1)), member)).otherwise(member)
+    is_text = F.array_contains(F.regexp_extract_all(value, F.lit(_TEXT_MEMBER), F.lit(1)), member)
+    return F.when(member.rlike(r"^-?[0-9]") & ~is_text, F.coalesce(F.try_element_at(same, F.lit(-1)), member)).otherwise(member)
 
 
 def _reason(blank: Column, single: Column, member: Column) -> Column:

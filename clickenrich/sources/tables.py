@@ -22,15 +22,19 @@ def table_path(tables_dir: str, name: str) -> str:
     return os.path.join(tables_dir, f"{name}.parquet")
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """One log table from its Parquet snapshot, with the project's schema."""
-    df = spark.read.parquet(table_path(tables_dir, name))
+def with_fixed_schema(df: DataFrame, name: str) -> DataFrame:
+    """The columns that jobs know of the log table ``name``, with their types."""
     schema = TABLE_SCHEMAS.get(name)
     if schema is None:
         return df
     return df.select([df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
 
 
+def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
+    """One log table from its Parquet snapshot, with the project's schema."""
+    return with_fixed_schema(spark.read.parquet(table_path(tables_dir, name)), name)
+
+
 def read_log_tables(spark: SparkSession, tables_dir: str) -> dict[str, DataFrame]:
     return {name: read_table(spark, tables_dir, name) for name in LOG_TABLES}
 
@@ -39,13 +43,14 @@ def read_jdbc_table(
     spark: SparkSession,
     url: str,
     table: str,
+    name: str,
     properties: Mapping[str, str] | None = None,
     partition_column: str | None = None,
     lower_bound: int | None = None,
     upper_bound: int | None = None,
     num_partitions: int | None = None,
 ) -> DataFrame:
-    """A log table read from the tracker's database.
+    """The log table ``name``, which the tracker's database holds as ``table``.
 
     Give a numeric ``partition_column`` (an id) with its bounds for a parallel
     scan: Spark then opens ``num_partitions`` connections, each reading one id
@@ -63,4 +68,4 @@ def read_jdbc_table(
             .option("upperBound", str(upper_bound))
             .option("numPartitions", str(num_partitions))
         )
-    return reader.load()
+    return with_fixed_schema(reader.load(), name)

@@ -34,11 +34,11 @@ from clickenrich.operators.notifications import accepted_notifications, reject_n
 from clickenrich.plans import batch as plans
 from clickenrich.sources import sinks
 from clickenrich.sources.tables import read_table
-from clickenrich.streaming.keyed_tables import KeyedTables, planned_for_few_rows
+from clickenrich.streaming.keyed_tables import TablesByKey, planned_for_few_rows
 
 log = logging.getLogger(__name__)
 
-TablesOpener = Callable[[], tuple[DataFrame, DataFrame, DataFrame]] | KeyedTables
+TablesOpener = Callable[[], tuple[DataFrame, DataFrame, DataFrame]] | TablesByKey
 
 
 def parquet_tables(spark: SparkSession, tables_dir: str) -> TablesOpener:
@@ -254,7 +254,7 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
     try:
         try:
             few = False
-            if isinstance(open_tables, KeyedTables):
+            if isinstance(open_tables, TablesByKey):
                 with planned_for_few_rows(spark):  # to look up a bounded number of keys
                     *tables, few = open_tables.open(messages)
             else:

@@ -37,6 +37,8 @@ VECTORS = [
     ('{"uuid":"a"}', "a", None),
     ('{"uuid":"a","x":1}', "a", None),
     ('{"uuid":42}', "42", None),
+    ('{"uuid":5.0,"uuid":"5"}', "5", None),
+    ('{"uuid":"12e4","x":{"uuid":120000}}', "12e4", None),
     ('{"uuid":""}', "", None),
     ('{"uuid":{"a": 1}}', '{"a":1}', None),
     ('{"uuid":"a","uuid":"b"}', "b", None),

@@ -4,9 +4,10 @@ from __future__ import annotations
 
 import datetime as dt
 
-from clickenrich.schema import NOTIFICATIONS_SCHEMA
+from clickenrich.schema import NOTIFICATIONS_SCHEMA, TABLE_SCHEMAS
 from clickenrich.sources.notifications import kafka_messages
-from clickenrich.sources.tables import read_log_tables
+from clickenrich.sources.tables import read_log_tables, read_table, with_fixed_schema
+from clickenrich.sources.tracker_database import key_conditions, literal
 from conftest import tables
 
 
@@ -25,6 +26,24 @@ def test_kafka_records_become_notifications(spark):
     assert rows[1].topic_partition == 3 and isinstance(rows[1].received_at, dt.datetime)
 
 
+def test_keys_become_conditions(spark):
+    hits = read_table(spark, tables("odd"), "hits")
+    keys = [r[0] for r in hits.select("kafka_push_uuid").where("kafka_push_uuid is not null").distinct().limit(25).collect()]
+    conditions = key_conditions("kafka_push_uuid", keys, keys_per_query=10)
+    assert len(conditions) == 3
+    assert sum(hits.where(c).count() for c in conditions) == hits.where(hits.kafka_push_uuid.isin(keys)).count()
+    # A made-up uuid that tries to leave its quotes.
+    assert literal("x' OR '1'='1") == "_utf8mb4 X'" + b"x' OR '1'='1".hex() + "'" and literal(-7) == "-7"
+
+
+def test_rows_of_a_database_get_the_fixed_schema(spark):
+    # Column types as a driver might report them, and a column that no job knows.
+    raw = spark.createDataFrame([("5", "Home", 7, "1", None, "x")],
+                                "idaction string, name string, hash int, type string, url_prefix int, more string")
+    typed = with_fixed_schema(raw, "actions")
+    assert typed.schema == TABLE_SCHEMAS["actions"] and tuple(typed.first()) == (5, "Home", 7, 1, None)
+
+
 def test_log_tables_have_the_fixed_schema(spark):
     t = read_log_tables(spark, tables("sf0.001"))
     assert set(t) == {"hits", "visits", "actions", "notifications"}
