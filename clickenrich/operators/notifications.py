@@ -91,19 +91,14 @@ def notification_outcomes(notifications: DataFrame, hits: DataFrame) -> DataFram
     """Exactly five rows: how many messages were empty, malformed, missing a
     uuid, unmatched or matched, and how many documents (matches) each group
     produced. The message counts add up to the size of the log."""
-    parsed = parse_notifications(notifications)
-    keys = announced_hit_keys(hits)
-    per_uuid = keys.groupBy("kafka_push_uuid").agg(F.count(F.lit(1)).alias("hits"))
-    # Only accepted messages take part in the join: rejected ones have no
-    # uuid, and null keys would all meet in one task.
-    accepted = parsed.where(F.col("reason").isNull())
-    joined = accepted.join(per_uuid, accepted["uuid"] == per_uuid["kafka_push_uuid"], "left")
-    matched = joined.groupBy(
-        F.when(F.col("hits").isNull(), F.lit("unmatched")).otherwise(F.lit("matched")).alias("outcome")
-    ).agg(F.count(F.lit(1)).alias("messages"), F.coalesce(F.sum("hits"), F.lit(0)).alias("documents"))
-    rejected = parsed.where(F.col("reason").isNotNull()).groupBy(F.col("reason").alias("outcome")).agg(
-        F.count(F.lit(1)).alias("messages"), F.lit(0).cast("bigint").alias("documents"))
-    counted = matched.unionByName(rejected)
+    # Messages are counted per uuid, or per reason if they have none: one row
+    # for each takes part in the join, whatever the number of messages.
+    said = parse_notifications(notifications).groupBy("reason", "uuid").agg(F.count(F.lit(1)).alias("messages"))
+    per_uuid = announced_hit_keys(hits).groupBy("kafka_push_uuid").agg(F.count(F.lit(1)).alias("hits"))
+    outcome = F.when(F.col("hits").isNull(), F.lit("unmatched")).otherwise(F.lit("matched"))
+    counted = said.join(per_uuid, F.col("uuid") == F.col("kafka_push_uuid"), "left").groupBy(
+        F.coalesce("reason", outcome).alias("outcome")
+    ).agg(F.sum("messages").alias("messages"), F.sum(F.col("messages") * F.col("hits")).alias("documents"))
     spark = notifications.sparkSession
     names = spark.createDataFrame(
         [(o, i) for i, o in enumerate((EMPTY, MALFORMED, MISSING_UUID, "unmatched", "matched"))],

@@ -127,20 +127,15 @@ def read_store(spark: SparkSession, path: str) -> DataFrame:
 def archive_documents(docs: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write documents to ``path`` partitioned by ``idsite`` and ``event_date``.
 
-    Each site and day gets one writer task per ``rows_per_file`` rows: the
-    rows are counted per site and day first (one small, pre-aggregated
-    table of site-days) and a hash of the hit id picks the writer. A dominant
-    site is thus split over as many tasks as it needs, and small site-days
-    stay in one file. Rewriting a day replaces only that day's folders.
+    Rows are dealt to writers by site and day. Adaptive execution splits a
+    dominant site's day over as many tasks as its size needs and lets one task
+    write several small days, one file each. No file has more than
+    ``rows_per_file`` rows. Rewriting a day replaces only that day's folders.
     """
     dated = docs.withColumn("event_date", F.to_date("server_time"))
-    writers = dated.groupBy("idsite", "event_date").agg(
-        F.ceil(F.count(F.lit(1)) / F.lit(rows_per_file)).cast("long").alias("__writers"))
-    salted = dated.join(F.broadcast(writers), ["idsite", "event_date"], "left").withColumn(
-        "__writer", F.pmod(F.xxhash64("idlink_va"), F.col("__writers")))
     (
-        salted.repartition("idsite", "event_date", "__writer")
-        .drop("__writers", "__writer")
+        dated.hint("rebalance", "idsite", "event_date")
+        .sortWithinPartitions("idsite", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .option("maxRecordsPerFile", str(rows_per_file))
