@@ -9,6 +9,8 @@ output under the session's shared folder and return it read back.
 
 from __future__ import annotations
 
+import datetime as dt
+import logging
 import os
 
 from pyspark.sql import DataFrame, SparkSession
@@ -22,13 +24,16 @@ from clickenrich.functions.decode import (
     visitor_id_text,
 )
 from clickenrich.operators import documents as layouts
-from clickenrich.operators import behaviour, enrich, lookups, notifications as notes, returns, snapshots
+from clickenrich.operators import behaviour, enrich, lookups, notifications as notes, predict, returns, snapshots
 from clickenrich.plans import batch
 from clickenrich.session import job_dir
 from clickenrich.sources import sinks
 from clickenrich.sources.tables import read_table
 
 
+log = logging.getLogger(__name__)
+
+
 def _t(spark: SparkSession, tables_dir: str, *names: str) -> list[DataFrame]:
     return [read_table(spark, tables_dir, n) for n in names]
 
@@ -147,6 +152,28 @@ def label_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     return returns.label_visits(hits, visits)
 
 
+def predict_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The probability that the visitor comes back within a week, for visits of
+    the last two weeks. The model learns from visits whose outcome was known
+    before those, and is saved in the job's folder beside its log loss."""
+    (hits,) = _t(spark, tables_dir, "hits")
+    out = job_dir(spark, "predict_returns", tables_dir)
+    sinks.write_table(label_visits(spark, tables_dir), os.path.join(out, "labelled"))
+    labelled = spark.read.parquet(os.path.join(out, "labelled"))
+    start, end = hits.agg(F.min("server_time"), F.max("server_time")).first()
+    model = None if end is None else predict.train_returns(
+        labelled.where(F.col("ended") <= end - dt.timedelta(days=21)), start)
+    if model is None:
+        return spark.createDataFrame([], "idvisit long, returned boolean, score double")
+    model.write().overwrite().save(os.path.join(out, "model"))
+    scored = predict.score_returns(model, labelled.where(F.col("started") > end - dt.timedelta(days=14)), start)
+    quality = predict.log_loss(scored)
+    log.info("%s scored visits with known outcome: log loss %.4f, %.4f by their share alone", *quality)
+    sinks.write_table(spark.createDataFrame([quality], "visits long, log_loss double, plain_log_loss double"),
+                      os.path.join(out, "quality"))
+    return scored
+
+
 def visitor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The feature table for machine learning: one row per visitor."""
     hits, visits = _t(spark, tables_dir, "hits", "visits")
