@@ -13,6 +13,7 @@ import datetime as dt
 import logging
 import os
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -166,7 +167,8 @@ def predict_returns(spark: SparkSession, tables_dir: str) -> DataFrame:
     if model is None:
         return spark.createDataFrame([], "idvisit long, returned boolean, score double")
     model.write().overwrite().save(os.path.join(out, "model"))
-    scored = predict.score_returns(model, labelled.where(F.col("started") > end - dt.timedelta(days=14)), start)
+    # A model that was just trained still holds its session, which cannot be sent to tasks once it observes queries.
+    scored = predict.score_returns(PipelineModel.load(os.path.join(out, "model")), labelled.where(F.col("started") > end - dt.timedelta(days=14)), start)
     quality = predict.log_loss(scored)
     log.info("%s scored visits with known outcome: log loss %.4f, %.4f by their share alone", *quality)
     sinks.write_table(spark.createDataFrame([quality], "visits long, log_loss double, plain_log_loss double"),

@@ -9,6 +9,7 @@ import os
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
+from clickenrich import jobs as batch_jobs
 from clickenrich.operators.notifications import reject_notifications
 from clickenrich.plans.batch import batch_enrich_notifications
 from clickenrich.sources.notifications import MessageFiles, read_notification_stream
@@ -159,6 +160,19 @@ def test_a_failed_batch_leaves_nothing_and_can_be_replayed(spark, scratch_dir, m
         == batch_enrich_notifications(notes, *opener()).count()
 
 
+def test_streamed_layouts_equal_those_of_the_batch_jobs(spark):
+    d = tables("sf0.001")
+    for stream, batch in ((offline.stream_string_documents, batch_jobs.string_documents),
+                          (offline.stream_compat_documents, batch_jobs.python_compat_documents),
+                          (offline.stream_archive_documents, batch_jobs.batch_enrich_notifications)):
+        got, want = stream(spark, d), batch(spark, d)
+        # Text documents keep the field names of old collections in the stream only.
+        same = got.select("msg_id", *[f"`{c}`" for c in got.columns if c not in ("msg_id", "doc_id", "batch_id", "event_date", "idsite")])
+        plain = want.drop("idsite")
+        assert len(same.columns) == len(plain.columns) and want.count() > 0
+        assert normalized(same.collect()) == normalized(plain.collect())
+
+
 def test_a_message_log_of_several_files_is_read_whole(spark, scratch_dir):
     given = tables("sf0.001")
     for name in ("notifications", "hits", "visits", "actions"):
