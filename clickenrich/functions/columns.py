@@ -8,3 +8,8 @@ from pyspark.sql import functions as F
 
 def as_column(c: Column | str) -> Column:
     return F.col(c) if isinstance(c, str) else c
+
+
+def folded(c: Column | str) -> Column:
+    """Text without surrounding white space, in lower case."""
+    return F.lower(F.regexp_replace(as_column(c), r"^\s+|\s+$", ""))

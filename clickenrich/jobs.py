@@ -25,9 +25,9 @@ from clickenrich.functions.decode import (
     visitor_id_text,
 )
 from clickenrich.operators import documents as layouts
-from clickenrich.operators import behaviour, enrich, lookups, notifications as notes, predict, returns, snapshots
+from clickenrich.operators import behaviour, enrich, lookups, notifications as notes, people, predict, returns, snapshots
 from clickenrich.plans import batch
-from clickenrich.session import job_dir
+from clickenrich.session import job_dir, passing_tables
 from clickenrich.sources import sinks
 from clickenrich.sources.tables import read_table
 
@@ -182,6 +182,15 @@ def visitor_features(spark: SparkSession, tables_dir: str) -> DataFrame:
     return behaviour.visitor_features(hits, visits)
 
 
+def link_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every visitor id with the person it belongs to, found by shared logins."""
+    hits, visits = _t(spark, tables_dir, "hits", "visits")
+    out = os.path.join(job_dir(spark, "link_visitors", tables_dir), "people")
+    with passing_tables(spark):
+        sinks.write_table(people.link_visitors(hits, visits), out)
+    return spark.read.parquet(out)
+
+
 # Notifications ---------------------------------------------------------------
 
 def parse_notifications(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,6 +15,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from clickenrich.functions.columns import folded
 from clickenrich.functions.payload import EMPTY, MALFORMED, MISSING_UUID, with_parsed_payload
 
 
@@ -133,18 +134,14 @@ def resent_notifications(notifications: DataFrame) -> DataFrame:
     )
 
 
-def _fold(c: F.Column) -> F.Column:
-    return F.lower(F.regexp_replace(c, r"^\s+|\s+$", ""))
-
-
 def near_miss_uuids(notifications: DataFrame, hits: DataFrame) -> DataFrame:
     """Unmatched messages whose uuid equals a hit's uuid once both are trimmed
     of surrounding white space and lower-cased: ``msg_id``, ``uuid`` as
     carried, ``idlink_va`` and ``kafka_push_uuid`` as stored."""
     unmatched = unmatched_notifications(notifications, hits).select(
-        "msg_id", "uuid", _fold(F.col("uuid")).alias("folded"))
+        "msg_id", "uuid", folded("uuid").alias("folded"))
     keys = announced_hit_keys(hits).select(
-        "idlink_va", "kafka_push_uuid", _fold(F.col("kafka_push_uuid")).alias("folded"))
+        "idlink_va", "kafka_push_uuid", folded("kafka_push_uuid").alias("folded"))
     return unmatched.join(keys, "folded", "inner").select("msg_id", "uuid", "idlink_va", "kafka_push_uuid")
 
 

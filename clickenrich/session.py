@@ -11,13 +11,19 @@ from __future__ import annotations
 import hashlib
 import os
 import tempfile
+import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_KEY = "spark.checkpoint.dir"
 
 
 _LOCAL_FOLDERS: dict[str, str] = {}
+#: Tables that ``written`` made inside the current ``passing_tables`` block.
+_PASSING: ContextVar[list[str] | None] = ContextVar("passing_tables", default=None)
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -53,3 +59,30 @@ def job_dir(spark: SparkSession, job: str, source: str) -> str:
 
     digest = hashlib.sha256((source if "://" in source else os.path.abspath(source)).encode()).hexdigest()[:16]
     return os.path.join(shared_dir(spark), "clickenrich", __version__, job, digest)
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` stored as a Parquet table in a new folder of the shared state
+    folder, and read back: it is computed once and survives lost executors."""
+    spark = df.sparkSession
+    path = f"{shared_dir(spark)}/tables/{name}-{uuid.uuid4().hex}"
+    made = _PASSING.get()
+    if made is not None:
+        made.append(path)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
+
+
+@contextmanager
+def passing_tables(spark: SparkSession) -> Iterator[None]:
+    """Tables that ``written`` makes inside this block are removed at its end,
+    so write down what is computed from them before it ends."""
+    made: list[str] = []
+    outer = _PASSING.set(made)
+    try:
+        yield
+    finally:
+        _PASSING.reset(outer)
+        for path in made:
+            folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+            folder.getFileSystem(spark._jsc.hadoopConfiguration()).delete(folder, True)
