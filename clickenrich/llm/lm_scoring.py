@@ -24,7 +24,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.llm.text import LOWER_TABLE, shared, written
+from clickenrich.llm.text import LOWER_TABLE, shared
+from clickenrich.session import written
 
 BLOCK_BYTES = 32_000_000
 #: Bytes of a block whose runs are told apart at once.

@@ -25,8 +25,9 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.llm.components import connected_components
-from clickenrich.llm.text import LOWER_TABLE, map_texts, written
+from clickenrich.llm.text import LOWER_TABLE, map_texts
+from clickenrich.operators.components import connected_components
+from clickenrich.session import written
 
 EMPTY = np.uint64(2**64 - 1)
 #: Documents of one family that a task compares with as many others.
@@ -203,17 +204,45 @@ def _placed(members: DataFrame, groups: DataFrame) -> DataFrame:
     return placed.join(largest.where("components > 1"), "bucket")
 
 
+def related(family: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """``family`` (leader, doc_id, of, apart) cut into families that can hold links.
+
+    Pages made from one template meet in the same buckets without being near
+    copies. Put each set in one order, with what the family's leader lacks
+    first. Two sets that are similar enough then share a shingle among the first
+    of the larger one and the very first of the smaller one. Pages that share
+    only their template don't, and drop out; no link is lost.
+    """
+    leaders = family.where("apart").select("leader").distinct().join(
+        sets.select(F.col("doc_id").alias("leader"), F.col("items").alias("common")), "leader")
+    n = F.size("items")
+    ordered = F.concat(F.array_except("items", "common"), F.array_intersect("items", "common"))
+    first = family.where("doc_id != leader").join(sets, "doc_id").join(leaders, "leader").select(
+        "leader", "doc_id", "of", F.floor(n * (100 - percent) / (100 + percent)).alias("few"),
+        F.posexplode(F.slice(ordered, F.lit(1), (F.floor(n * (100 - percent) / 100) + 1).cast("int"))).alias("at", "item"))
+    meetings = first.groupBy("leader", "item").agg(
+        F.min("doc_id").alias("with"), F.min("of").alias("low"), F.max("of").alias("high"),
+        F.max(F.col("at") <= F.col("few")).alias("early")).where("early and low != high")
+    ties = first.join(meetings, ["leader", "item"]).select("doc_id", "with")
+    names = connected_components(ties).withColumnRenamed("id", "doc_id")
+    return family.join(names, "doc_id").groupBy(F.col("component").alias("leader"), "doc_id").agg(
+        F.max("apart").alias("apart"), F.first("of").alias("of"))
+
+
 def _rest(placed: DataFrame, nodes: DataFrame, sets: DataFrame, sim: Similarity) -> DataFrame:
     """Links of the members still outside of their bucket's largest component
     with anything else in the bucket.
 
     Buckets with one leader hold much the same documents, so they are searched
-    as one family. Its members outside, and all its members, are each cut into
-    blocks of about ``BLOCK`` documents. Every pair of an outside block and a
-    block of all is a task's group; only links leave it.
+    as one family: the leader first, then all that can have links there. Its members outside, and
+    all its members, are each cut into blocks of about ``BLOCK`` documents. Every
+    pair of an outside block and a block of all is a task's group; only links
+    leave it.
     """
     family = _stored(placed.groupBy(F.col("main.leader").alias("leader"), F.col("b").alias("doc_id")).agg(
         F.max(F.col("of") != F.col("main.of")).alias("apart"), F.first("of").alias("of")))
+    to_leader = _pairs(family.where("apart").select(F.col("leader").alias("a"), F.col("doc_id").alias("b")))
+    family = _stored(related(family, sets, sim.percent))
     blocks = family.groupBy("leader").agg(
         F.ceil(F.count("*") / BLOCK).cast("int").alias("ys"),
         F.ceil(F.count_if("apart") / BLOCK).cast("int").alias("xs")).where("xs > 0")
@@ -248,7 +277,8 @@ def _rest(placed: DataFrame, nodes: DataFrame, sets: DataFrame, sim: Similarity)
 
     key = ["leader", "x", "y"]
     all_of = all_of.toDF(*all_of.columns)  # columns of its own, beside those of the same table
-    return asking.groupBy(*key).cogroup(all_of.groupBy(*key)).applyInArrow(search, "a long, b long")
+    found = asking.groupBy(*key).cogroup(all_of.groupBy(*key)).applyInArrow(search, "a long, b long")
+    return found.union(_linked(_alike(to_leader, nodes, sim), sets, sim))
 
 
 def _merged(groups: DataFrame, links: DataFrame) -> DataFrame:

@@ -18,7 +18,8 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.llm.text import SPACE, written
+from clickenrich.llm.text import SPACE
+from clickenrich.session import written
 
 CANDIDATE = r"[A-Za-z0-9+/=_.\-]{16,}"
 #: Names of things that hold a credential.

@@ -5,7 +5,7 @@ from __future__ import annotations
 import random
 from itertools import combinations
 
-from clickenrich.llm.near_duplicates import Similarity, near_duplicates
+from clickenrich.llm.near_duplicates import Similarity, near_duplicates, related
 
 SCHEMA = "doc_id long, text string, doc string"
 
@@ -42,3 +42,33 @@ def test_groups_equal_a_search_of_all_pairs(spark):
 
 def test_no_documents(spark):
     assert near_duplicates(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def _related(spark, sets, percent=80):
+    """Families of sets led by the first one, each a component of its own."""
+    family = spark.createDataFrame([(0, i, i, i > 0) for i in range(len(sets))],
+                                   "leader long, doc_id long, of long, apart boolean")
+    rows = spark.createDataFrame([(i, sorted(s)) for i, s in enumerate(sets)], "doc_id long, items array<long>")
+    return {r.doc_id: r.leader for r in related(family, rows, percent).collect()}
+
+
+def test_pages_of_one_template_are_not_compared(spark):
+    template = set(range(1000, 1180))  # 180 shingles, and 25 to 35 of their own: 72 to 78% alike
+    pages = [template | {10_000 * (i + 1) + k for k in range(25 + i % 11)} for i in range(400)]
+    assert _related(spark, pages) == {}
+    copy = pages[7] - {1000} | {5}
+    assert set(_related(spark, [*pages, copy])) == {7, 400}
+
+
+def test_similar_sets_stay_in_one_family(spark):
+    rng = random.Random(3)
+    sets = []
+    for _ in range(25):
+        base = set(rng.sample(range(400), rng.choice([1, 2, 5, 9, 40, 150])))
+        for _ in range(6):
+            kept = {x for x in base if rng.random() > 0.1}
+            sets.append((kept | set(rng.sample(range(400), len(base) // 12))) or base)
+    found = _related(spark, sets)
+    links = [(a, b) for a, b in combinations(range(1, len(sets)), 2)
+             if 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b])]
+    assert len(links) > 50 and all(a in found and found[a] == found[b] for a, b in links)
