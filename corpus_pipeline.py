@@ -2,7 +2,8 @@
 
 Bad texts go first, then near copies, then texts that repeat test items. The
 rest is mixed by source, with repeats, and stored as coded token ids. Every
-stage is written as a table before the next one reads it.
+stage is written as a table before the next one reads it. These tables stay;
+what a stage stored on its way to them is removed.
 """
 
 from __future__ import annotations
@@ -14,7 +15,7 @@ from pyspark.sql import functions as F
 
 from clickenrich.llm import decontaminate, jobs, mixing, near_duplicates, quality
 from clickenrich.llm.text import without
-from clickenrich.session import shared_dir
+from clickenrich.session import passing_tables, shared_dir
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,6 +60,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = f"{shared_dir(spark)}/corpus/{uuid.uuid4().hex}"
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for number, (_, stage) in enumerate(STAGES):
-        stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
+        with passing_tables(spark):
+            stage(spark, docs, sf_dir).write.parquet(f"{folder}/{number}")
         docs = spark.read.parquet(f"{folder}/{number}")
     return docs
