@@ -29,6 +29,7 @@ from clickenrich.operators import behaviour, enrich, lookups, notifications as n
 from clickenrich.plans import batch
 from clickenrich.session import job_dir, passing_tables
 from clickenrich.sources import sinks
+from clickenrich.sources.keyed_store import KeyedStore
 from clickenrich.sources.tables import read_table
 
 
@@ -52,8 +53,9 @@ def distinct_hits(spark: SparkSession, tables_dir: str) -> DataFrame:
 def current_visits(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Visit states upserted into a current-visits table keyed by idvisit."""
     (visits,) = _t(spark, tables_dir, "visits")
-    out = job_dir(spark, "current_visits", tables_dir)
-    return sinks.upsert_current_visits(spark, visits, out)
+    store = KeyedStore(job_dir(spark, "current_visits", tables_dir), "idvisit", order_by="visit_last_action_time")
+    store.upsert(visits)
+    return store.read(spark)
 
 
 def visit_history(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -312,10 +314,9 @@ def upsert_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Documents upserted into the file store by their stable id; running the
     job again (a replay) leaves each document stored once."""
     docs = batch.batch_enrich_notifications(*_all(spark, tables_dir))
-    store = os.path.join(job_dir(spark, "upsert_documents", tables_dir), "store")
-    sinks.upsert_documents(spark, docs.withColumn("doc_id", layouts.document_id("msg_id", "idlink_va")),
-                           store)
-    return sinks.read_store(spark, store)
+    store = KeyedStore(job_dir(spark, "upsert_documents", tables_dir), "doc_id")
+    store.upsert(docs.withColumn("doc_id", layouts.document_id("msg_id", "idlink_va")))
+    return store.read(spark)
 
 
 def incremental_enrich_hits(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -1,11 +1,5 @@
-"""Where documents and side tables go: tables, the archive, the training feed
-and keyed stores that accept replays.
-
-Keyed stores (current visits, the document store) are folders partitioned by
-a hash bucket of the key. An upsert reads only the buckets its batch
-touches, merges them with the batch, cuts the lineage with a checkpoint and
-overwrites exactly those buckets (dynamic partition overwrite), so the cost
-follows the batch, not the store, and a replayed batch changes nothing.
+"""Where documents and side tables go: tables, the archive, the training feed,
+the visit history and document collections.
 """
 
 from __future__ import annotations
@@ -46,55 +40,6 @@ def _with_bucket(df: DataFrame, key: str, buckets: int) -> DataFrame:
     return df.withColumn(BUCKET, F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int"))
 
 
-def upsert_by_key(spark: SparkSession, updates: DataFrame, path: str, key: str,
-                  order_by: str | None = None, buckets: int = DEFAULT_BUCKETS) -> None:
-    """Merge ``updates`` into the bucketed table at ``path``, one row per ``key``.
-
-    With ``order_by`` the row with the greatest value wins, whichever side it
-    is on (a late, older row never replaces a newer one, and on a tie the
-    stored row stays, since equal states are copies); without it the update
-    wins. Only the buckets where an update wins are rewritten, so replaying
-    data that is already stored rewrites nothing.
-    """
-    cols = list(updates.columns)
-    fresh = _with_bucket(updates, key, buckets).withColumn("__new", F.lit(1))
-    existing = read_or_none(spark, path)
-    if existing is not None:
-        touched = fresh.select(BUCKET).distinct()
-        old = existing.join(touched, BUCKET, "left_semi").select(*cols, BUCKET).withColumn("__new", F.lit(0))
-        fresh = fresh.unionByName(old)
-    tie_to_new = F.col("__new") if order_by is None else -F.col("__new")
-    rank = F.struct(*([F.col(order_by)] if order_by else []), tie_to_new)
-    row = F.struct(*[F.col(c) for c in cols], F.col(BUCKET), F.col("__new"))
-    merged = (
-        fresh.groupBy(key).agg(F.max_by(row, rank).alias("r"))
-        .select([F.col("r").getField(c).alias(c) for c in cols + [BUCKET, "__new"]])
-    )
-    if existing is not None:
-        changed = merged.where(F.col("__new") == 1).select(BUCKET).distinct()
-        merged = merged.join(changed, BUCKET, "left_semi").checkpoint(eager=True)
-    # The merge output is spread evenly by key; each task writes one file per
-    # bucket it holds, so no task has to take a whole bucket.
-    (
-        merged.drop("__new")
-        .sortWithinPartitions(BUCKET)
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(path)
-    )
-
-
-def upsert_current_visits(spark: SparkSession, visits: DataFrame, path: str,
-                          buckets: int = DEFAULT_BUCKETS) -> DataFrame:
-    """Upsert visit states into the current-visits table at ``path`` and
-    return the table (one row per idvisit, the latest state)."""
-    cols = [f.name for f in VISITS_SCHEMA.fields]
-    upsert_by_key(spark, visits.select(cols), path, "idvisit", order_by="visit_last_action_time",
-                  buckets=buckets)
-    return spark.read.parquet(path).select(cols)
-
-
 def merge_visit_history(spark: SparkSession, visits: DataFrame, path: str, buckets: int = DEFAULT_BUCKETS) -> DataFrame:
     """Merge visit states into the history table at ``path`` and return it: every
     state once, with the time span in which it was valid. A state that arrives
@@ -114,16 +59,6 @@ def merge_visit_history(spark: SparkSession, visits: DataFrame, path: str, bucke
     return spark.read.parquet(path).select(*cols, "valid_to")
 
 
-def upsert_documents(spark: SparkSession, docs: DataFrame, path: str,
-                     buckets: int = DEFAULT_BUCKETS) -> None:
-    """Store documents by ``doc_id``; a replayed document replaces itself."""
-    upsert_by_key(spark, docs, path, "doc_id", buckets=buckets)
-
-
-def read_store(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.parquet(path).drop(BUCKET)
-
-
 def archive_documents(docs: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write documents to ``path`` partitioned by ``idsite`` and ``event_date``.
 

@@ -1,4 +1,4 @@
-"""Keyed stores, the archive and the incremental backfill."""
+"""The visit history, the archive and the incremental backfill."""
 
 from __future__ import annotations
 
@@ -14,19 +14,6 @@ from conftest import tables
 from oracle import normalized
 
 
-def test_current_visits_upsert_keeps_latest_state(spark, scratch_dir):
-    visits = read_table(spark, tables("odd"), "visits")
-    path = os.path.join(scratch_dir, "current")
-    cut = visits.agg(F.expr("percentile_approx(visit_last_action_time, 0.5)")).first()[0]
-    older = visits.where(F.col("visit_last_action_time") <= F.lit(cut))
-    sinks.upsert_current_visits(spark, visits.where(F.col("visit_last_action_time") > F.lit(cut)), path, buckets=4)
-    table = sinks.upsert_current_visits(spark, older, path, buckets=4)  # late, older states
-    want = current_visits(visits)
-    assert normalized(table.collect()) == normalized(want.collect())
-    again = sinks.upsert_current_visits(spark, visits, path, buckets=4)  # a replay changes nothing
-    assert normalized(again.collect()) == normalized(want.collect())
-
-
 def test_late_states_split_the_spans_of_the_history(spark, scratch_dir):
     visits = read_table(spark, tables("odd"), "visits")
     whole = sinks.merge_visit_history(spark, visits, os.path.join(scratch_dir, "whole"), buckets=4)
@@ -38,16 +25,6 @@ def test_late_states_split_the_spans_of_the_history(spark, scratch_dir):
     assert normalized(merged.where("valid_to is null").drop("valid_to").collect()) == normalized(current_visits(visits).collect())
 
 
-def test_document_store_replay_is_idempotent(spark, scratch_dir):
-    docs = enrich.enrich_hits(*(read_table(spark, tables("sf0.001"), t) for t in ("hits", "visits", "actions")))
-    docs = docs.withColumn("doc_id", F.sha2(F.col("idlink_va").cast("string"), 256))
-    path = os.path.join(scratch_dir, "store")
-    sinks.upsert_documents(spark, docs, path, buckets=4)
-    sinks.upsert_documents(spark, docs, path, buckets=4)
-    stored = sinks.read_store(spark, path)
-    assert stored.count() == docs.count() == stored.select("doc_id").distinct().count()
-
-
 def test_archive_is_partitioned_by_site_and_day(spark, scratch_dir):
     docs = enrich.enrich_hits(*(read_table(spark, tables("sf0.001"), t) for t in ("hits", "visits", "actions")))
     path = os.path.join(scratch_dir, "archive")
