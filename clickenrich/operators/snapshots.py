@@ -60,7 +60,7 @@ def with_valid_to(states: DataFrame) -> DataFrame:
         .select(*states.columns, F.coalesce("__next", "__next_day").alias("valid_to")))
 
 
-def hit_order_lateness(hits: DataFrame, buckets: int = 1024) -> DataFrame:
+def hit_order_lateness(hits: DataFrame, hits_per_range: int = 100_000) -> DataFrame:
     """Hits recorded as earlier than a hit with a lower id in the same visit.
 
     For each distinct hit: the latest ``server_time`` among the visit's hits
@@ -69,18 +69,18 @@ def hit_order_lateness(hits: DataFrame, buckets: int = 1024) -> DataFrame:
     and ``lateness_seconds`` for the late hits.
 
     A running maximum over each visit in id order would put a robot visit's
-    hits into one task. Instead the id range is cut into ``buckets`` ranges:
-    each (visit, range) is resolved by a window over its own rows, and the
+    hits into one task. Instead the ids are cut into ranges of about
+    ``hits_per_range`` hits each: each (visit, range) is resolved by a window over its own rows, and the
     latest time of the visit's earlier ranges is carried in from a summary
     with one row per visit and range.
     """
     h = hits.select("idlink_va", "idvisit", "server_time").dropDuplicates(["idlink_va"])
-    lo, hi = h.agg(F.min("idlink_va"), F.max("idlink_va")).first()
+    lo, hi, count = hits.agg(F.min("idlink_va"), F.max("idlink_va"), F.count("*")).first()
     if lo is None:
         return h.select("idlink_va", "idvisit", "server_time",
                         F.col("server_time").alias("previous_latest_time"),
                         F.lit(0.0).alias("lateness_seconds")).where(F.lit(False))
-    width = max(1, -(-(hi - lo + 1) // buckets))
+    width = max(1, (hi - lo + 1) * hits_per_range // count)
     ranged = h.withColumn("__r", F.floor((F.col("idlink_va") - F.lit(lo)) / F.lit(width)))
     per_range = ranged.groupBy("idvisit", "__r").agg(F.max("server_time").alias("__range_max"))
     before = Window.partitionBy("idvisit").orderBy("__r").rowsBetween(Window.unboundedPreceding, -1)

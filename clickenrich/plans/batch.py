@@ -24,6 +24,7 @@ from clickenrich.operators.lookups import AUTO, choose_strategy, resolve_roles
 from clickenrich.operators.notifications import match_hits, unannounced_hits
 from clickenrich.operators.snapshots import distinct_hits
 from clickenrich.schema import DOCUMENT_FIELDS, HIT_ROLES
+from clickenrich.session import written
 
 
 def documents_for_hits(hit_ids: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
@@ -129,7 +130,7 @@ def live_lookup_documents(notifications: DataFrame, hits: DataFrame, visits: Dat
     arrival), as a stream reading the live visit table would build it.
     Columns: ``msg_id``, the 112 fields, ``visit_state_time`` (the state used)."""
     strategy = choose_strategy(actions, strategy)
-    requests = _live_requests(notifications, hits, visits)
+    requests = written(_live_requests(notifications, hits, visits), "live-requests")
     half = hit_half(distinct_hits(hits.join(requests.select("idlink_va").distinct(), "idlink_va", "left_semi")),
                     actions, strategy, distinct=True)
     wanted = requests.select("idvisit").distinct()

@@ -32,6 +32,7 @@ from clickenrich.operators import documents as layouts
 from clickenrich.operators.lookups import AUTO, BROADCAST
 from clickenrich.operators.notifications import accepted_notifications, reject_notifications
 from clickenrich.plans import batch as plans
+from clickenrich.session import passing_tables
 from clickenrich.sources import sinks
 from clickenrich.sources.tables import read_table
 from clickenrich.streaming.keyed_tables import TablesByKey, planned_for_few_rows
@@ -259,7 +260,7 @@ def enrich_batch(batch: DataFrame, batch_id: int, open_tables: TablesOpener, fol
                     *tables, few = open_tables.open(messages)
             else:
                 tables = open_tables()
-            with planned_for_few_rows(spark) if few else nullcontext():
+            with planned_for_few_rows(spark) if few else nullcontext(), passing_tables(spark):
                 docs = lay_out(build_documents(messages, *tables, options, pruned=few), options.layout).persist()
                 stored, failed = _write_outputs(docs, batch_id, folders, options)
                 if options.keep_unmatched:

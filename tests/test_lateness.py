@@ -22,9 +22,9 @@ def _brute(rows):
 
 
 def test_lateness_matches_brute_force(spark):
-    for scale, buckets in (("sf0.01", 1024), ("odd", 7)):
+    for scale, hits_per_range in (("sf0.01", 10), ("sf0.01", 100_000), ("odd", 30)):
         hits = read_table(spark, tables(scale), "hits")
         rows = [tuple(r) for r in hits.select("idlink_va", "idvisit", "server_time").collect()]
-        got = {r.idlink_va: r.lateness_seconds for r in hit_order_lateness(hits, buckets).collect()}
+        got = {r.idlink_va: r.lateness_seconds for r in hit_order_lateness(hits, hits_per_range).collect()}
         assert got == _brute(rows)
         assert got
