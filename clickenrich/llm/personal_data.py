@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from clickenrich.llm.crf import ChainModel, Lines, ShapeIds
-from clickenrich.llm.text import map_texts, shared
+from clickenrich.llm.text import drawn, map_texts, shared
 
 KINDS = ("email", "ip", "card", "phone")
 #: A run that could start an e-mail or IP address is taken once and as a whole,
@@ -71,7 +71,7 @@ def example_lines(docs: DataFrame, sample: int = 5000) -> DataFrame:
     """A labelled table out of the texts themselves: lines of up to ``sample``
     documents with the patterns' finds as labels. It has the lines that hold
     finds or digits, and every 200th other one. The sample depends on doc_id."""
-    ids = docs.where("text is not null").select("doc_id").orderBy(F.xxhash64("doc_id"), "doc_id").limit(sample)
+    ids = drawn(docs.where("text is not null").select("doc_id"), sample, ("doc_id",))
     chosen = docs.join(F.broadcast(ids), "doc_id", "left_semi")
 
     def columns(texts: list[str]) -> dict[str, list]:

@@ -18,7 +18,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from clickenrich.llm.text import SPACE
+from clickenrich.llm.text import SPACE, drawn
 from clickenrich.session import written
 
 CANDIDATE = r"[A-Za-z0-9+/=_.\-]{16,}"
@@ -110,10 +110,9 @@ def labelled_by_name(found: DataFrame) -> DataFrame:
 def train(labelled: DataFrame, options: ForestOptions = ForestOptions()) -> PipelineModel | None:
     """The forest for measured candidates with a ``label``, or None if they
     are all of one class. The sample depends on the rows alone."""
-    order = [F.xxhash64("doc_id", "at"), "candidate", "lead"]
-    sample = written(
-        labelled.where("label = 1").orderBy(*order).limit(options.examples)
-        .union(labelled.where("label = 0").orderBy(*order).limit(options.examples)), "labelled-findings")
+    secrets, others = (drawn(labelled.where(F.col("label") == label), options.examples, ("doc_id", "at"), ("candidate", "lead"))
+                       for label in (1, 0))
+    sample = written(secrets.union(others), "labelled-findings")
     if sample.select("label").distinct().count() < 2:
         return None
     inputs = [c for c in sample.columns if c.startswith("x_")]

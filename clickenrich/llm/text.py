@@ -72,6 +72,18 @@ def map_texts(docs: DataFrame, schema: str, compute: Callable[[list[str]], dict[
     return narrow.mapInArrow(run, result)
 
 
+def drawn(rows: DataFrame, most: int, keys: tuple[str, ...], ties: tuple[str, ...] = ()) -> DataFrame:
+    """Up to ``most`` rows with the lowest hashes of ``keys``, the same at every run.
+
+    Of a large table, only rows below a limit that some ``2 * most`` of them pass
+    are put in order, so that not every task sends ``most`` rows to a single one."""
+    drawn_by = F.xxhash64(*keys)
+    share = (2 * most + 100) / max(rows.count(), 1)
+    if share < 1:
+        rows = rows.where(drawn_by < int(-2**63 + share * 2**64))
+    return rows.orderBy(drawn_by, *keys, *ties).limit(most)
+
+
 def shared(spark: SparkSession, value: T) -> Callable[[], T]:
     """A broadcast of any object of this package, read once per task."""
     sent = spark.sparkContext.broadcast(cloudpickle.dumps(value))

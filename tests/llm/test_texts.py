@@ -9,10 +9,12 @@ import re
 import time
 from collections import Counter
 
+import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from clickenrich.llm import chat, licenses, lm_scoring, mixing, personal_data, quality, secret_scan
+from clickenrich.llm.text import drawn
 
 TEXTS = "doc_id long, text string, lang string, source string"
 
@@ -160,6 +162,24 @@ def test_mix_meets_its_targets(spark):
     assert mixing.mix(docs.limit(0), weights).count() == 0
 
 
+@pytest.mark.parametrize("rate", [50.0, 1.0, 0.2, 0.003])
+def test_keys_of_any_rate_spread_over_the_ranges(spark, rate):
+    keys = spark.range(100_000).select((-F.log((F.col("id") + 0.5) / 100_000) / rate).alias("key"))
+    places = keys.select("key", F.floor(mixing.even_place(F.col("key")) * 1000).alias("range"))
+    ranges = places.groupBy("range").agg(F.count("*").alias("n"), F.min("key").alias("low"), F.max("key").alias("high")) \
+        .orderBy("range").collect()
+    assert max(r.n for r in ranges) <= 32 * 100
+    assert all(a.high < b.low for a, b in zip(ranges, ranges[1:]))
+
+
+def test_drawn_rows_are_those_of_the_lowest_hashes(spark):
+    rows = spark.range(20_000).select("id", F.lit(None).cast("string").alias("text"))
+    for most in (0, 7, 400, 30_000):
+        want = rows.orderBy(F.xxhash64("id"), "id").limit(most).collect()
+        assert sorted(drawn(rows, most, ("id",)).collect()) == sorted(want)
+    assert drawn(rows.limit(0), 5, ("id",)).count() == 0
+
+
 def test_mix_takes_rows_with_equal_or_no_ids(spark):
     rows = [(None, "a b"), (None, "c d e"), (1, "f g"), (1, "f g"), (1, "f g"), (2, "h"), (3, "i j")]
     docs = spark.createDataFrame(rows, "doc_id long, text string")
