@@ -33,13 +33,16 @@ class MixPlan:
     docs_per_range: int = 5000
 
 
+#: Rates of keys between which those of any weight lie, see ``even_place``.
+RATES = [10.0**power for power in range(-6, 4)]
+
+
 def even_place(key: Column) -> Column:
     """A place from 0 to 1 that grows with an exponential ``key``. Keys of rate
     1 would be spread evenly by 1 - exp(-key), but those of low rates would
     crowd at its end. The mean over rates from 1000 to a millionth leaves no
     range with more than some thirty times its share, whatever the weights."""
-    rates = [10.0**power for power in range(-6, 4)]
-    return reduce(add, [1 - F.exp(-key * rate) for rate in rates]) / len(rates)
+    return reduce(add, [1 - F.exp(-key * rate) for rate in RATES]) / len(RATES)
 
 
 def word_count(text: str = "text") -> Column:
@@ -99,7 +102,7 @@ def mix(docs: DataFrame, weights: DataFrame, quality: str | None = None, plan: M
 
     placed = (
         sized.join(budgets, F.col("source").eqNullSafe(F.col("of")))
-        .withColumn("range", F.floor(even_place(F.col("key")) * F.col("ranges"))))
+        .withColumn("range", F.floor(even_place(F.col("key")) * F.col("ranges") * len(RATES))))
     ranges = placed.groupBy("source", "range").agg(F.sum("size").alias("words"), F.first("rest").alias("rest"))
     upto = Window.partitionBy("source").orderBy("range")
     last = (
