@@ -141,6 +141,19 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
     return flat.flatten().to_numpy(zero_copy_only=False).reshape(len(flat), -1)
 
 
+def with_leaves(tree: Tree, probes: pa.RecordBatch, together: int = 1000) -> Iterator[pa.RecordBatch]:
+    """A row for each probe and leaf that it meets. A probe may meet most leaves
+    of a large tree, so no batch has more than ``together`` of these rows."""
+    for at in range(0, probes.num_rows, together):
+        part = probes.slice(at, together)
+        low, high = (part.column(i).to_numpy() for i in (4, 5))
+        anchor, leaf = tree.meets(_matrix(part.column(3)), low, high)
+        for first in range(0, len(anchor), together):
+            some = slice(first, first + together)
+            yield pa.RecordBatch.from_arrays([*part.take(pa.array(anchor[some])).columns, pa.array(leaf[some])],
+                                             names=[*part.schema.names, "leaf"])
+
+
 def usable_vectors(rows: DataFrame, scale: int = 256) -> DataFrame:
     """vec_id, label and vector, its components times ``scale`` rounded down,
     so that products are exact integers (below 2**53). Rows take no part whose
@@ -250,11 +263,7 @@ class Index:
 
         def leaves(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
-                if batch.num_rows:
-                    low, high = (batch.column(i).to_numpy() for i in (4, 5))
-                    anchor, leaf = tree().meets(_matrix(batch.column(3)), low, high)
-                    yield pa.RecordBatch.from_arrays([*batch.take(pa.array(anchor)).columns, pa.array(leaf)],
-                                                     names=[*batch.schema.names, "leaf"])
+                yield from with_leaves(tree(), batch)
 
         return self._best(narrowed.mapInArrow(leaves, PROBES), k, same_label)
 

@@ -7,6 +7,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -90,6 +91,22 @@ def test_a_window_skips_leaves():
     assert len(pairs) < 50 * tree.leaves / 2
 
 
+def test_probes_that_meet_many_leaves_come_in_small_batches():
+    rows = np.random.default_rng(12).normal(size=(600, 4))
+    tree, seen = hard_negatives.Tree(rows, (rows**2).sum(axis=1).max(), 8, 8), {}
+    tree.put(rows, seen)
+    for number, (near, far) in seen.items():
+        tree.nodes[number].near, tree.nodes[number].far = near, far
+    ids = pa.array(range(600))
+    probes = pa.RecordBatch.from_arrays(
+        [ids, ids, ids, pa.array(rows.tolist()), pa.array([-np.inf] * 600), pa.array([np.inf] * 600)],
+        names=["anchor_id", "positive_id", "label", "vector", "low", "high"])
+    batches = list(hard_negatives.with_leaves(tree, probes, 100))
+    assert max(b.num_rows for b in batches) <= 100
+    pairs = [p for b in batches for p in zip(b["anchor_id"].to_pylist(), b["leaf"].to_pylist(), strict=True)]
+    assert len(pairs) == len(set(pairs)) == 600 * tree.leaves
+
+
 def test_fingerprints_survive_small_edits(spark):
     rng = random.Random(11)
     text = lambda n: " ".join(f"w{rng.randrange(3000)}" for _ in range(n))
