@@ -59,6 +59,12 @@ def merge_visit_history(spark: SparkSession, visits: DataFrame, path: str, bucke
     return spark.read.parquet(path).select(*cols, "valid_to")
 
 
+def by_site_and_day(docs: DataFrame) -> DataFrame:
+    """Documents with their ``event_date``, those of a site and day in as few
+    tasks as their size needs."""
+    return docs.withColumn("event_date", F.to_date("server_time")).hint("rebalance", "idsite", "event_date")
+
+
 def archive_documents(docs: DataFrame, path: str, rows_per_file: int = 1_000_000) -> None:
     """Write documents to ``path`` partitioned by ``idsite`` and ``event_date``.
 
@@ -67,9 +73,8 @@ def archive_documents(docs: DataFrame, path: str, rows_per_file: int = 1_000_000
     write several small days, one file each. No file has more than
     ``rows_per_file`` rows. Rewriting a day replaces only that day's folders.
     """
-    dated = docs.withColumn("event_date", F.to_date("server_time"))
     (
-        dated.hint("rebalance", "idsite", "event_date")
+        by_site_and_day(docs)
         .sortWithinPartitions("idsite", "event_date")
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -147,23 +152,29 @@ def insert_each(docs: DataFrame, connect: Callable[[], Insert]) -> DataFrame:
 
     ``connect`` is called once in each task and returns the function that
     inserts a document, given its ``doc_id`` and its JSON text. Returns
-    ``doc_id`` and ``error``, null for documents that were stored. Write this
+    ``msg_id``, ``idlink_va``, ``doc_id``, and for refused documents their JSON
+    text as ``document`` and the ``error``; both are null for stored ones. Write this
     result down before using it: every reading inserts. A task that is repeated
     inserts again too, so the store should replace documents of equal id."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         insert = connect()
         for batch in batches:
-            errors = []
-            for doc_id, document in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+            refused, errors = [], []
+            for doc_id, document in zip(batch.column(2), batch.column(3), strict=True):
+                text = document.as_py()
                 try:
-                    insert(doc_id, document)
+                    insert(doc_id.as_py(), text)
+                    refused.append(None)
                     errors.append(None)
                 except Exception as e:  # whatever the store's client raises belongs to this document
                     errors.append(f"{type(e).__name__}: {e}")
-            yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(errors, pa.string())], names=["doc_id", "error"])
+                    refused.append(text)
+            yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(refused, pa.string()), pa.array(errors, pa.string())],
+                                             names=["msg_id", "idlink_va", "doc_id", "document", "error"])
 
     document = F.to_json(F.struct(*docs.columns), {"ignoreNullFields": "false"})
-    return docs.select("doc_id", document).mapInArrow(run, "doc_id string, error string")
+    return docs.select("msg_id", "idlink_va", "doc_id", document).mapInArrow(
+        run, "msg_id long, idlink_va long, doc_id string, document string, error string")
 
 
 def append_new_documents(spark: SparkSession, hits: DataFrame, visits: DataFrame, actions: DataFrame,
