@@ -18,6 +18,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from clickenrich.operators.notifications import accepted_notifications
 from clickenrich.plans.batch import documents_of_matches
+from clickenrich.session import passing_tables
 from clickenrich.sources.sinks import read_or_none, write_table
 from clickenrich.streaming.jobs import StreamFolders, TablesOpener, write_batch
 
@@ -46,7 +47,8 @@ def stream_await_hits(messages: DataFrame, hits: DataFrame, open_tables: TablesO
     def store(pairs: DataFrame, batch_id: int) -> None:
         pairs.persist()
         try:
-            write_batch(documents_of_matches(pairs.select("msg_id", "idlink_va"), *open_tables()), folders.store, batch_id)
+            with passing_tables(pairs.sparkSession):
+                write_batch(documents_of_matches(pairs.select("msg_id", "idlink_va"), *open_tables()), folders.store, batch_id)
             write_batch(pairs, folders.pairs, batch_id)
         finally:
             pairs.unpersist()
