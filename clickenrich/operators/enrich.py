@@ -82,8 +82,10 @@ def attach_visit_half(hit_rows: DataFrame, visit_half: DataFrame) -> DataFrame:
 
     A visit may hold a large share of the hits (a robot). In a left join
     adaptive execution splits such a partition and repeats its one visit row.
+    The visits are hashed: to sort the far more numerous wide hit rows would
+    fill the memory, and then the disk.
     """
-    joined = hit_rows.join(visit_half, "idvisit", "left")
+    joined = hit_rows.join(visit_half.hint("shuffle_hash"), "idvisit", "left")
     extra = [c for c in hit_rows.columns if c not in DOCUMENT_FIELDS]
     return joined.select(*DOCUMENT_FIELDS, *extra)
 
