@@ -86,7 +86,8 @@ def archive_documents(docs: DataFrame, path: str, rows_per_file: int = 1_000_000
 
 @dataclass(frozen=True)
 class FileFeed:
-    """Training records as JSON lines in a folder (offline stand-in for the topic)."""
+    """Training records as compressed JSON lines in a folder (offline stand-in for
+    the topic). Every record repeats the names of all fields."""
 
     path: str
 
@@ -109,7 +110,7 @@ def publish_records(records: DataFrame, feed: FileFeed | KafkaFeed, mode: str =
             w = w.option(k, v)
         w.save()
         return
-    records.write.mode(mode).json(feed.path)
+    records.write.mode(mode).option("compression", "gzip").json(feed.path)
 
 
 @dataclass(frozen=True)

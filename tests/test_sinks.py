@@ -48,3 +48,11 @@ def test_incremental_backfill_writes_each_hit_once(spark, scratch_dir):
     assert 0 < first < written.count()
     assert written.count() == written.select("idlink_va").distinct().count() == \
         hits.select("idlink_va").distinct().count()
+
+
+def test_training_records_are_stored_compressed(spark, scratch_dir):
+    records = spark.createDataFrame([("7", '{"idsite": 1}'), (None, '{"idsite": null}')], "key string, value string")
+    path = os.path.join(scratch_dir, "feed")
+    sinks.publish_records(records, sinks.FileFeed(path))
+    assert all(f.endswith(".json.gz") for f in os.listdir(path) if f.startswith("part-"))
+    assert normalized(spark.read.schema(records.schema).json(path).collect()) == normalized(records.collect())
