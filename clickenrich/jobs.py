@@ -27,6 +27,7 @@ from clickenrich.functions.decode import (
 from clickenrich.operators import documents as layouts
 from clickenrich.operators import behaviour, enrich, lookups, notifications as notes, people, predict, returns, snapshots
 from clickenrich.plans import batch
+from clickenrich.schema import VISIT_ROLES
 from clickenrich.session import job_dir, passing_tables
 from clickenrich.sources import sinks
 from clickenrich.sources.keyed_store import KeyedStore
@@ -127,7 +128,7 @@ def resolve_visit_roles(spark: SparkSession, tables_dir: str) -> DataFrame:
 def dangling_action_keys(spark: SparkSession, tables_dir: str) -> DataFrame:
     hits, visits, actions = _t(spark, tables_dir, "hits", "visits", "actions")
     return lookups.dangling_action_keys(
-        snapshots.distinct_hits(hits), snapshots.current_visits(visits), actions)
+        snapshots.distinct_hits(hits), snapshots.current_visits(visits, [r.key for r in VISIT_ROLES]), actions)
 
 
 def enriched_visits(spark: SparkSession, tables_dir: str) -> DataFrame:

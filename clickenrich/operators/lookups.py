@@ -147,36 +147,32 @@ def dangling_action_keys(hits: DataFrame, visits: DataFrame, actions: DataFrame,
 
     ``hits`` must hold each hit once and ``visits`` each visit's current
     state. All fourteen roles are counted in one pass: the keys are unpivoted
-    into narrow references, null keys are counted without any join (so they
-    never pile up in one task), and the others are matched against the
-    dictionary once: a broadcast of it when it is measured small, else a
-    shuffle join.
+    into narrow references and counted per role and key, so that a frequent key
+    never piles up in one task. These counts are matched against the dictionary
+    once: a broadcast of it when it is measured small, else a shuffle join.
     """
-    def refs(df: DataFrame, row: str, roles: Sequence[Role]) -> DataFrame:
-        return df.select(F.col(row).alias("row"), F.inline(F.array(*[
+    def refs(df: DataFrame, roles: Sequence[Role]) -> DataFrame:
+        return df.select(F.inline(F.array(*[
             F.struct(F.lit(r.name).alias("role"), F.col(r.key).cast("bigint").alias("key"))
             for r in roles
         ])))
 
-    all_refs = refs(hits, "idlink_va", HIT_ROLES).unionByName(refs(visits, "idvisit", VISIT_ROLES))
-    nulls = all_refs.groupBy("role").agg(
-        F.count_if(F.col("key").isNull()).alias("null_rows"))
+    uses = refs(hits, HIT_ROLES).unionByName(refs(visits, VISIT_ROLES)).groupBy("role", "key").agg(
+        F.count(F.lit(1)).alias("rows"))
     known = action_dictionary(actions).select(F.col("idaction").alias("key"), F.lit(True).alias("known"))
-    present = all_refs.where(F.col("key").isNotNull())
     if choose_strategy(actions, strategy) == BROADCAST:
-        matched = present.join(F.broadcast(known), "key", "left")
-    else:
-        matched = present.join(known, "key", "left")
-    dangling = matched.where(F.col("known").isNull()).groupBy("role").agg(
-        F.count(F.lit(1)).alias("dangling_rows"),
-        F.count_distinct("key").alias("dangling_keys"),
+        known = F.broadcast(known)
+    points_nowhere = F.col("key").isNotNull() & F.col("known").isNull()
+    counted = uses.join(known, "key", "left").groupBy("role").agg(
+        F.sum(F.when(points_nowhere, F.col("rows"))).alias("dangling_rows"),
+        F.count_if(points_nowhere).alias("dangling_keys"),
+        F.sum(F.when(F.col("key").isNull(), F.col("rows"))).alias("null_rows"),
     )
     spark = hits.sparkSession
     roles = spark.createDataFrame([(r.name, i) for i, r in enumerate(HIT_ROLES + VISIT_ROLES)],
                                   "role string, ord int")
     return (
-        roles.join(dangling, "role", "left")
-        .join(nulls, "role", "left")
+        roles.join(counted, "role", "left")
         .orderBy("ord")
         .select(
             "role",

@@ -8,6 +8,8 @@ greatest ``visit_last_action_time`` is the current one.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -31,19 +33,18 @@ def distinct_visit_states(visits: DataFrame) -> DataFrame:
     return visits.dropDuplicates(["idvisit", "visit_last_action_time"])
 
 
-def current_visits(visits: DataFrame) -> DataFrame:
+def current_visits(visits: DataFrame, columns: Sequence[str] = tuple(VISITS_SCHEMA.names)) -> DataFrame:
     """One row per ``idvisit``: its state with the greatest ``visit_last_action_time``.
 
     The latest state is picked with ``max_by`` inside a grouped aggregation,
     so each task first reduces its own rows to one per visit before the
     shuffle. A visit with very many states (a robot) therefore costs one row
     per task in the exchange, not one row per state. The result does not
-    depend on the order in which the states arrive.
+    depend on the order in which the states arrive. Only ``columns`` are moved.
     """
-    cols = [f.name for f in VISITS_SCHEMA.fields]
-    state = F.struct(*[F.col(c) for c in cols])
+    state = F.struct(*[F.col(c) for c in columns])
     latest = visits.groupBy("idvisit").agg(F.max_by(state, F.col("visit_last_action_time")).alias("s"))
-    return latest.select([F.col("s").getField(c).alias(c) for c in cols])
+    return latest.select([F.col("s").getField(c).alias(c) for c in columns])
 
 
 def with_valid_to(states: DataFrame) -> DataFrame:
