@@ -46,7 +46,7 @@ class KeyedStore:
         """Merge ``updates`` into the store. Repeating an update changes no row."""
         spark = updates.sparkSession
         version, kept = self._newest_list(spark)
-        name, rows = self._write(self._latest(updates.withColumn("_part", F.lit(0)), updates.columns))
+        name, rows = self._write_once_per_key(updates)
         if rows == 0 and kept:
             return
         gathered, taken_in = rows, [name]
@@ -72,6 +72,16 @@ class KeyedStore:
         write_table(rows, f"{self.path}/parts/{name}", mode="error")
         return name, self._part(rows.sparkSession, name).count()
 
+    def _write_once_per_key(self, updates: DataFrame) -> tuple[str, int]:
+        """An update without an order mostly has each key once. It is written as it
+        comes, and only if its keys' hashes then repeat, its rows are moved."""
+        if self.order_by is None:
+            name, rows = self._write(updates)
+            updates = self._part(updates.sparkSession, name)
+            if updates.select(F.xxhash64(self.key)).distinct().count() == rows:
+                return name, rows
+        return self._write(self._latest(updates.withColumn("_part", F.lit(0)), updates.columns))
+
     def _merged(self, parts: list[DataFrame]) -> DataFrame:
         """One row per key from ``parts``, oldest first. Rows of the first and
         largest part that no other part updates are passed on as they are."""

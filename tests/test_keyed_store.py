@@ -81,3 +81,12 @@ def test_current_visits_keep_the_latest_state(spark, scratch_dir):
     assert normalized(store.read(spark).collect()) == want
     store.upsert(visits)  # a replay changes nothing
     assert normalized(store.read(spark).collect()) == want
+
+
+def test_rows_are_moved_only_if_keys_repeat(spark, scratch_dir, monkeypatch):
+    moved, latest = [], KeyedStore._latest
+    monkeypatch.setattr(KeyedStore, "_latest", lambda *args: moved.append(1) or latest(*args))
+    for name, keys in (("once", [1, 2, None]), ("twice", [1, 2, 2, None, None])):
+        store = KeyedStore(f"{scratch_dir}/{name}", "k")
+        store.upsert(spark.createDataFrame([(k, "x") for k in keys], "k long, v string"))
+        assert store.read(spark).count() == 3 and bool(moved) == (name == "twice")
