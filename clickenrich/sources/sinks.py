@@ -168,8 +168,8 @@ def insert_each(docs: DataFrame, connect: Callable[[], Insert]) -> DataFrame:
                     refused.append(None)
                     errors.append(None)
                 except Exception as e:  # whatever the store's client raises belongs to this document
-                    errors.append(f"{type(e).__name__}: {e}")
                     refused.append(text)
+                    errors.append(f"{type(e).__name__}: {e}")
             yield pa.RecordBatch.from_arrays([*batch.columns[:3], pa.array(refused, pa.string()), pa.array(errors, pa.string())],
                                              names=["msg_id", "idlink_va", "doc_id", "document", "error"])
 
@@ -182,12 +182,15 @@ def append_new_documents(spark: SparkSession, hits: DataFrame, visits: DataFrame
                          path: str) -> None:
     """Append documents for the hits that have none at ``path`` yet.
 
-    Only the id column of the written documents is read to find them."""
+    Only the id column of the written documents is read to find them. Before
+    the first ones, no hit has to be looked for."""
+    from clickenrich.operators.enrich import enrich_hits
     from clickenrich.plans.batch import documents_for_hits
 
     written = read_or_none(spark, path)
-    ids = distinct_hits(hits).select("idlink_va")
-    if written is not None:
-        ids = ids.join(written.select("idlink_va"), "idlink_va", "left_anti")
-    docs = documents_for_hits(ids, hits, visits, actions)
+    if written is None:
+        docs = enrich_hits(hits, visits, actions)
+    else:
+        ids = hits.select("idlink_va").join(written.select("idlink_va"), "idlink_va", "left_anti")
+        docs = documents_for_hits(ids, hits, visits, actions)
     docs.write.mode("append").parquet(path)
