@@ -182,3 +182,13 @@ def test_a_message_log_of_several_files_is_read_whole(spark, scratch_dir):
         one, several = job(spark, given), job(spark, scratch_dir)
         assert one.count() == several.count() > 0
         assert one.exceptAll(several.select(*one.columns)).isEmpty()
+
+
+def test_a_batch_adds_one_small_file_per_site_and_day(spark, scratch_dir):
+    d = tables("sf0.001")
+    folders = jobs.StreamFolders(os.path.join(scratch_dir, "out"))
+    jobs.enrich_batch(read_table(spark, d, "notifications"), 0, jobs.parquet_tables(spark, d), folders,
+                      jobs.EnrichOptions(archive=True))
+    files = spark.read.parquet(folders.archive).groupBy("idsite", "event_date").agg(
+        F.count_distinct(F.col("_metadata.file_path")).alias("files"))
+    assert files.agg(F.max("files")).first()[0] == 1
