@@ -6,8 +6,9 @@ import json
 
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from clickenrich.functions.payload import with_parsed_payload
+from clickenrich.functions.payload import _PLAIN_OBJECT, with_parsed_payload
 
 
 def _refuse_constant(name):
@@ -83,6 +84,17 @@ def test_numbers_stay_as_written(spark):
     assert _parse(spark, ['\f{"uuid":"a"}\v']) == [("a", None)]
 
 
+def test_plain_messages_need_no_json_reader(spark):
+    plain = ['{"uuid":"a"}', ' {"x": -1, "uuid": "a", "at": "b", "n":null}\n']
+    others = ['{"uuid":"a",}', '{"uuid":"a","uuid":"b"}', '{"uuid":"a","x":01}', '{"uuid":"\\u0061"}', '{"uuid":"a\tb"}',
+              '{"x":1 "uuid":"a"}', '{"x":{"uuid":"a"}}', '{"uuid":"a"} x', '{,"uuid":"a"}']
+    df = spark.createDataFrame([(i, v) for i, v in enumerate(plain + others)], "i long, v string")
+    found = [r[0] for r in df.orderBy("i").select(F.regexp_extract("v", _PLAIN_OBJECT, 1)).collect()]
+    assert found == ["a"] * len(plain) + [""] * len(others)
+    want = [strict_reading(v) for v in plain + others]
+    assert _parse(spark, plain + others) == want
+
+
 def test_vectors_agree_with_strict_reading():
     for value, uuid, reason in VECTORS:
         assert strict_reading(value) == (uuid, reason), value
