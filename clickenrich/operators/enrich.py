@@ -18,11 +18,21 @@ from clickenrich.functions.decode import (
     ipv4_text,
     visitor_id_text,
 )
-from clickenrich.operators.lookups import AUTO, choose_strategy, resolve_hit_roles, resolve_visit_roles
+from clickenrich.operators.lookups import (
+    AUTO,
+    BROADCAST,
+    choose_strategy,
+    found_roles,
+    names_by_visit,
+    resolve_hit_roles,
+    resolve_visit_roles,
+    role_keys,
+)
 from clickenrich.operators.snapshots import current_visits, distinct_hits
 from clickenrich.schema import (
     DOCUMENT_FIELDS,
     HIT_CUSTOM,
+    HIT_ROLES,
     VISIT_COPIED,
     VISIT_DOCUMENT_FIELDS,
     VISIT_ROLES,
@@ -30,6 +40,8 @@ from clickenrich.schema import (
 
 # Hit columns a document needs besides the role keys.
 _HIT_BASE = ("idlink_va", "idsite", "kafka_push_uuid", "idvisitor", "idvisit", "server_time")
+# Hits of a visit that one task takes together.
+BUSY_VISIT = 2_000
 
 
 def enriched_visits(visits: DataFrame, actions: DataFrame, strategy: str = AUTO, current: bool = False) -> DataFrame:
@@ -52,8 +64,8 @@ def enriched_visit_states(visits: DataFrame, actions: DataFrame, strategy: str =
     return _visit_half(states, actions, ["idvisit", "visit_last_action_time"], strategy)
 
 
-def _visit_half(state: DataFrame, actions: DataFrame, key: list[str], strategy: str) -> DataFrame:
-    decoded = state.select(
+def _decoded(state: DataFrame, key: list[str]) -> DataFrame:
+    return state.select(
         *key,
         "user_id",
         config_fingerprint("config_id").alias("config_id"),
@@ -62,8 +74,11 @@ def _visit_half(state: DataFrame, actions: DataFrame, key: list[str], strategy:
         datetime_text_to_timestamp("visit_first_action_time").alias("visit_first_action_time"),
         *VISIT_COPIED,
     )
+
+
+def _visit_half(state: DataFrame, actions: DataFrame, key: list[str], strategy: str) -> DataFrame:
     keep = [*key, "user_id", "config_id", "location_ip", "visit_first_action_time", *VISIT_COPIED]
-    resolved = resolve_visit_roles(decoded, actions, keep=keep, strategy=strategy,
+    resolved = resolve_visit_roles(_decoded(state, key), actions, keep=keep, strategy=strategy,
                                    row_key=key)
     return resolved.select(*key, *VISIT_DOCUMENT_FIELDS)
 
@@ -90,13 +105,73 @@ def attach_visit_half(hit_rows: DataFrame, visit_half: DataFrame) -> DataFrame:
     return joined.select(*DOCUMENT_FIELDS, *extra)
 
 
-def enrich_hits(hits: DataFrame, visits: DataFrame, actions: DataFrame, strategy: str = AUTO) -> DataFrame:
-    """Every distinct hit as one 112-field document (the backfill)."""
+def enrich_hits(hits: DataFrame, visits: DataFrame, actions: DataFrame, strategy: str = AUTO,
+                matches: DataFrame | None = None) -> DataFrame:
+    """Every distinct hit as one 112-field document (the backfill). With
+    ``matches`` (msg_id, idlink_va), a document with its ``msg_id`` for each of them.
+
+    With a large dictionary, hits, names and visits all meet at the visit, and
+    each moves once. Only the hits of very busy visits, which would fill a task,
+    gather their names by hit and join the visit last."""
     strategy = choose_strategy(actions, strategy)
-    return attach_visit_half(
-        hit_half(hits, actions, strategy),
-        enriched_visits(visits, actions, strategy),
-    )
+    if strategy == BROADCAST:
+        return _enrich_by_hit(hits, visits, actions, strategy, matches)
+    busy = _busy_visits(hits)
+    if busy is None:
+        return _enrich_by_visit(hits, visits, actions, matches)
+
+    def of_busy(df: DataFrame, how: str) -> DataFrame:
+        return df.join(F.broadcast(busy), df["idvisit"].eqNullSafe(busy["busy"]), how)
+
+    return _enrich_by_visit(of_busy(hits, "left_anti"), visits, actions, matches).unionByName(
+        _enrich_by_hit(of_busy(hits, "left_semi"), of_busy(visits, "left_semi"), actions, strategy, matches))
+
+
+def _busy_visits(hits: DataFrame) -> DataFrame | None:
+    """Visits with over ``BUSY_VISIT`` hits (``busy``), at most one for as many
+    hits; hits without a visit count as those of one. None if there are none."""
+    busy = hits.groupBy("idvisit").agg(F.count("*").alias("hits")).where(
+        (F.col("hits") > BUSY_VISIT) | F.col("idvisit").isNull()).select("idvisit").collect()
+    return hits.sparkSession.createDataFrame([(r.idvisit,) for r in busy], "busy long") if busy else None
+
+
+def _enrich_by_hit(hits: DataFrame, visits: DataFrame, actions: DataFrame, strategy: str,
+                   matches: DataFrame | None) -> DataFrame:
+    """Matches join the hits where those lie by idlink_va already; only then
+    comes the visit, so finished documents are not moved again."""
+    half = hit_half(hits, actions, strategy)
+    if matches is not None:
+        half = half.join(matches, "idlink_va")
+    return attach_visit_half(half, enriched_visits(visits, actions, strategy))
+
+
+def _enrich_by_visit(hits: DataFrame, visits: DataFrame, actions: DataFrame, matches: DataFrame | None) -> DataFrame:
+    keys = hits.select("idvisit", role_keys(HIT_ROLES)).union(
+        current_visits(visits, ["idvisit", *[r.key for r in VISIT_ROLES]]).select("idvisit", role_keys(VISIT_ROLES)))
+    rows = hits.repartition("idvisit").dropDuplicates(["idvisit", "idlink_va"])
+    messages = []
+    if matches is not None:
+        rows = rows.join(_messages_by_visit(matches, hits), "idvisit").withColumn(
+            "messages", F.col("messages")[F.col("idlink_va")]).where(F.col("messages").isNotNull())
+        messages = ["messages"]
+    whole = rows.join(names_by_visit(keys, actions), "idvisit", "left").join(
+        _decoded(current_visits(visits), ["idvisit"]), "idvisit", "left")
+    roles = found_roles((*HIT_ROLES, *VISIT_ROLES))
+    copied = [c for c in (*_HIT_BASE, *HIT_CUSTOM, "user_id", "config_id", "location_ip", "visit_first_action_time", *VISIT_COPIED)
+              if c != "idvisitor"]
+    docs = whole.select(*copied, visitor_id_text("idvisitor").alias("idvisitor"), *roles, *messages)
+    if matches is None:
+        return docs.select(*DOCUMENT_FIELDS)
+    return docs.select(*DOCUMENT_FIELDS, F.explode("messages").alias("msg_id"))
+
+
+def _messages_by_visit(matches: DataFrame, hits: DataFrame) -> DataFrame:
+    """Per visit, a map from its matched hits to their messages."""
+    known = hits.select("idlink_va", "idvisit").repartition("idlink_va").dropDuplicates(["idlink_va"])
+    per_hit = matches.join(known, "idlink_va").repartition("idvisit").groupBy("idvisit", "idlink_va").agg(
+        F.collect_list("msg_id").alias("messages"))
+    return per_hit.groupBy("idvisit").agg(
+        F.map_from_entries(F.collect_list(F.struct("idlink_va", "messages"))).alias("messages"))
 
 
 def visit_state_times(visits: DataFrame) -> DataFrame:

@@ -105,6 +105,32 @@ def _resolve_shuffle(rows: DataFrame, dictionary: DataFrame, roles: Sequence[Rol
     return out.select([F.col(c) for c in keep] + outputs)
 
 
+def names_by_visit(keys: DataFrame, actions: DataFrame) -> DataFrame:
+    """The dictionary entries that a visit uses, one row per ``idvisit`` with a
+    map of them in ``found``. ``keys``: ``idvisit`` and an array of ``keys``.
+
+    A visit uses an entry several times, as a page and as the page before the
+    next one. Its name moves once."""
+    used = keys.repartition("idvisit").select("idvisit", F.explode("keys").alias("key")).where(
+        F.col("key").isNotNull()).dropDuplicates(["idvisit", "key"])
+    named = used.join(action_dictionary(actions).withColumnRenamed("idaction", "key"), "key")
+    entry = F.struct("key", F.struct("name", "type", "url_prefix"))
+    return named.repartition("idvisit").groupBy("idvisit").agg(F.map_from_entries(F.collect_list(entry)).alias("found"))
+
+
+def role_keys(roles: Sequence[Role]) -> F.Column:
+    return F.array(*[F.col(r.key).cast("bigint") for r in roles]).alias("keys")
+
+
+def found_roles(roles: Sequence[Role]) -> list[F.Column]:
+    """The output columns of ``roles``, taken from the map ``found``."""
+    outputs: list[F.Column] = []
+    for role in roles:
+        hit = F.col("found")[F.col(role.key).cast("bigint")]
+        outputs += _role_outputs(role, F.col(role.key), hit.getField("name"), hit.getField("type"), hit.getField("url_prefix"))
+    return outputs
+
+
 def resolve_roles(
     rows: DataFrame,
     actions: DataFrame,

@@ -44,7 +44,8 @@ def current_visits(visits: DataFrame, columns: Sequence[str] = tuple(VISITS_SCHE
     """
     state = F.struct(*[F.col(c) for c in columns])
     latest = visits.groupBy("idvisit").agg(F.max_by(state, F.col("visit_last_action_time")).alias("s"))
-    return latest.select([F.col("s").getField(c).alias(c) for c in columns])
+    # The key itself, so that Spark knows the rows to lie by visit already.
+    return latest.select([F.col(c) if c == "idvisit" else F.col("s").getField(c).alias(c) for c in columns])
 
 
 def with_valid_to(states: DataFrame) -> DataFrame:

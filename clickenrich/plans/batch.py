@@ -14,15 +14,13 @@ from pyspark.sql import functions as F
 from clickenrich.functions.decode import visitor_id_text
 from clickenrich.operators.asof import visit_state_as_of
 from clickenrich.operators.enrich import (
-    attach_visit_half,
+    enrich_hits,
     enriched_visit_states,
-    enriched_visits,
     hit_half,
     visit_state_times,
 )
 from clickenrich.operators.lookups import AUTO, choose_strategy, resolve_roles
 from clickenrich.operators.notifications import match_hits, unannounced_hits
-from clickenrich.operators.snapshots import distinct_hits
 from clickenrich.schema import DOCUMENT_FIELDS, HIT_ROLES
 from clickenrich.session import written
 
@@ -33,15 +31,13 @@ def documents_for_hits(hit_ids: DataFrame, hits: DataFrame, visits: DataFrame, a
 
     The visit table is pruned to the visits of those hits before its
     current states are taken, and the dictionary plan is chosen once."""
-    strategy = choose_strategy(actions, strategy)
-    chosen, visit_rows = _pruned(hit_ids, hits, visits)
-    half = hit_half(chosen, actions, strategy, distinct=True)
-    return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy))
+    return enrich_hits(*_pruned(hit_ids, hits, visits), actions, strategy)
 
 
 def _pruned(hit_ids: DataFrame, hits: DataFrame, visits: DataFrame) -> tuple[DataFrame, DataFrame]:
-    chosen = hits.join(hit_ids.select("idlink_va").distinct(), "idlink_va", "left_semi")
-    return distinct_hits(chosen), visits.join(chosen.select("idvisit").distinct(), "idvisit", "left_semi")
+    """Stored first, as the chosen hits are read several times."""
+    chosen = written(hits.join(hit_ids.select("idlink_va").distinct(), "idlink_va", "left_semi"), "hits")
+    return chosen, visits.join(chosen.select("idvisit").distinct(), "idvisit", "left_semi")
 
 
 def _few(wanted: DataFrame, hits: DataFrame) -> bool:
@@ -50,18 +46,14 @@ def _few(wanted: DataFrame, hits: DataFrame) -> bool:
 
 def _documents(matches: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame,
                strategy: str, prune: bool) -> DataFrame:
-    """A document for each of ``matches`` (msg_id, idlink_va). They join the
-    hits where those lie by idlink_va already; only then comes the visit, so
-    finished documents are not moved again. To prune reads the matches three
+    """A document for each of ``matches`` (msg_id, idlink_va). To prune reads the matches three
     times, so they are stored first; if they name a large share of the hits,
     pruning costs more than it saves and is left out."""
-    strategy = choose_strategy(actions, strategy)
     if prune:
         matches = written(matches, "matches")
-        prune = _few(matches, hits)
-    chosen, visit_rows = _pruned(matches, hits, visits) if prune else (distinct_hits(hits), visits)
-    half = hit_half(chosen, actions, strategy, distinct=True).join(matches, "idlink_va")
-    return attach_visit_half(half, enriched_visits(visit_rows, actions, strategy)).select("msg_id", *DOCUMENT_FIELDS)
+        if _few(matches, hits):
+            hits, visits = _pruned(matches, hits, visits)
+    return enrich_hits(hits, visits, actions, strategy, matches).select("msg_id", *DOCUMENT_FIELDS)
 
 
 def documents_of_matches(matches: DataFrame, hits: DataFrame, visits: DataFrame, actions: DataFrame) -> DataFrame:

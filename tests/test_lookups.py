@@ -2,8 +2,13 @@
 
 from __future__ import annotations
 
+import contextlib
+import io
+import re
 from collections import Counter
 
+from pyspark.sql import functions as F
+
 from clickenrich.operators import enrich
 from clickenrich.operators.lookups import BROADCAST, SHUFFLE, dangling_action_keys
 from clickenrich.operators.snapshots import current_visits, distinct_hits
@@ -24,6 +29,25 @@ def test_strategies_agree(spark):
     assert normalized(a.collect()) == normalized(b.collect())
 
 
+def test_busy_visits_agree(spark, monkeypatch):
+    hits, visits, actions = _tables(spark, "sf0.001")
+    hits = hits.withColumn("idvisit", F.when(F.col("idlink_va") % 50 > 0, F.col("idvisit")))
+    matches = hits.select((F.col("idlink_va") % 7).alias("msg_id"), "idlink_va").distinct()
+    matches = matches.union(matches.selectExpr("msg_id + 7", "idlink_va").where("msg_id = 1"))
+    want = enrich.enrich_hits(hits, visits, actions, BROADCAST, matches)
+    monkeypatch.setattr(enrich, "BUSY_VISIT", 5)
+    got = enrich.enrich_hits(hits, visits, actions, SHUFFLE, matches)
+    assert normalized(got.select(want.columns).collect()) == normalized(want.collect())
+
+
+def test_wide_hits_move_once(spark):
+    docs = enrich.enrich_hits(*_tables(spark, "sf0.001"), strategy=SHUFFLE)
+    with contextlib.redirect_stdout(io.StringIO()) as plan:
+        docs.explain("formatted")
+    moved = re.findall(r"\) Exchange\nInput \[\d+\]: (.*)", plan.getvalue())
+    assert len([columns for columns in moved if "custom_dimension_1" in columns]) == 1
+
+
 def test_dangling_counts_agree(spark):
     hits, visits, actions = _tables(spark, "odd")
     h, v = distinct_hits(hits), current_visits(visits)
