@@ -146,23 +146,27 @@ def _enrich_by_hit(hits: DataFrame, visits: DataFrame, actions: DataFrame, strat
 
 
 def _enrich_by_visit(hits: DataFrame, visits: DataFrame, actions: DataFrame, matches: DataFrame | None) -> DataFrame:
+    """Hit and visit travel as one column each: a step then copies a document's
+    hundred fields at once. Only the last step takes them apart."""
     keys = hits.select("idvisit", role_keys(HIT_ROLES)).union(
         current_visits(visits, ["idvisit", *[r.key for r in VISIT_ROLES]]).select("idvisit", role_keys(VISIT_ROLES)))
-    rows = hits.repartition("idvisit").dropDuplicates(["idvisit", "idlink_va"])
-    messages = []
+    of_hit = [c for c in (*_HIT_BASE, *HIT_CUSTOM, *[r.key for r in HIT_ROLES]) if c not in ("idvisit", "idlink_va")]
+    rows = hits.repartition("idvisit").select("idvisit", "idlink_va", F.struct(*of_hit).alias("hit")).dropDuplicates(
+        ["idvisit", "idlink_va"])
+    message = []
     if matches is not None:
-        rows = rows.join(_messages_by_visit(matches, hits), "idvisit").withColumn(
-            "messages", F.col("messages")[F.col("idlink_va")]).where(F.col("messages").isNotNull())
-        messages = ["messages"]
+        message = ["msg_id"]
+        rows = rows.join(_messages_by_visit(matches, hits), "idvisit").select(
+            "idvisit", "idlink_va", "hit", F.explode(F.col("messages")[F.col("idlink_va")]).alias("msg_id"))
+    state = _decoded(current_visits(visits), ["idvisit"])
+    of_visit = [c for c in state.columns if c != "idvisit"]
     whole = rows.join(names_by_visit(keys, actions), "idvisit", "left").join(
-        _decoded(current_visits(visits), ["idvisit"]), "idvisit", "left")
-    roles = found_roles((*HIT_ROLES, *VISIT_ROLES))
-    copied = [c for c in (*_HIT_BASE, *HIT_CUSTOM, "user_id", "config_id", "location_ip", "visit_first_action_time", *VISIT_COPIED)
-              if c != "idvisitor"]
-    docs = whole.select(*copied, visitor_id_text("idvisitor").alias("idvisitor"), *roles, *messages)
-    if matches is None:
-        return docs.select(*DOCUMENT_FIELDS)
-    return docs.select(*DOCUMENT_FIELDS, F.explode("messages").alias("msg_id"))
+        state.select("idvisit", F.struct(*of_visit).alias("visit")), "idvisit", "left")
+    fields = {c: F.col("hit")[c] for c in of_hit} | {c: F.col("visit")[c] for c in of_visit}
+    fields["idvisitor"] = visitor_id_text(fields["idvisitor"])
+    copied = [value.alias(c) for c, value in fields.items() if c in DOCUMENT_FIELDS]
+    return whole.select("idvisit", "idlink_va", *copied, *found_roles((*HIT_ROLES, *VISIT_ROLES), fields), *message).select(
+        *DOCUMENT_FIELDS, *message)
 
 
 def _messages_by_visit(matches: DataFrame, hits: DataFrame) -> DataFrame:

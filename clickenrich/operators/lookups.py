@@ -18,7 +18,7 @@ Two plans give the same rows:
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -122,12 +122,12 @@ def role_keys(roles: Sequence[Role]) -> F.Column:
     return F.array(*[F.col(r.key).cast("bigint") for r in roles]).alias("keys")
 
 
-def found_roles(roles: Sequence[Role]) -> list[F.Column]:
-    """The output columns of ``roles``, taken from the map ``found``."""
+def found_roles(roles: Sequence[Role], keys: Mapping[str, F.Column]) -> list[F.Column]:
+    """The output columns of ``roles``, taken from the map ``found`` by their ``keys``."""
     outputs: list[F.Column] = []
     for role in roles:
-        hit = F.col("found")[F.col(role.key).cast("bigint")]
-        outputs += _role_outputs(role, F.col(role.key), hit.getField("name"), hit.getField("type"), hit.getField("url_prefix"))
+        hit = F.col("found")[keys[role.key].cast("bigint")]
+        outputs += _role_outputs(role, keys[role.key], hit.getField("name"), hit.getField("type"), hit.getField("url_prefix"))
     return outputs
 
 

@@ -48,6 +48,19 @@ def test_wide_hits_move_once(spark):
     assert len([columns for columns in moved if "custom_dimension_1" in columns]) == 1
 
 
+def test_joins_hand_on_few_columns(spark):
+    """The hundred fields of a document are laid out once, after the last join."""
+    hits, visits, actions = _tables(spark, "sf0.001")
+    matches = hits.select(F.col("idlink_va").alias("msg_id"), "idlink_va").distinct()
+    steps, widths = [enrich.enrich_hits(hits, visits, actions, SHUFFLE, matches)._jdf.queryExecution().optimizedPlan()], []
+    while steps:
+        step = steps.pop()
+        steps += [step.children().apply(i) for i in range(step.children().size())]
+        if step.nodeName() == "Join":
+            widths.append(step.output().size())
+    assert widths and max(widths) < 10
+
+
 def test_dangling_counts_agree(spark):
     hits, visits, actions = _tables(spark, "odd")
     h, v = distinct_hits(hits), current_visits(visits)
