@@ -192,3 +192,18 @@ def test_a_batch_adds_one_small_file_per_site_and_day(spark, scratch_dir):
     files = spark.read.parquet(folders.archive).groupBy("idsite", "event_date").agg(
         F.count_distinct(F.col("_metadata.file_path")).alias("files"))
     assert files.agg(F.max("files")).first()[0] == 1
+
+
+def test_documents_of_an_archive_stream_are_written_once(spark, scratch_dir):
+    d = tables("sf0.001")
+    notes, opener = read_table(spark, d, "notifications"), jobs.parquet_tables(spark, d)
+    folders = jobs.StreamFolders(os.path.join(scratch_dir, "out"))
+    for _ in range(2):  # a repeated batch replaces what it had written
+        jobs.enrich_batch(notes, 0, opener, folders, jobs.EnrichOptions(archive_only=True, feed=True))
+    want = batch_enrich_notifications(notes, *opener())
+    assert not os.path.exists(folders.store)
+    assert normalized(spark.read.parquet(folders.archive).select(*want.columns).collect()) == normalized(want.collect())
+    stored = spark.read.parquet(folders.receipts).select("msg_id", "idlink_va")
+    assert normalized(stored.collect()) == normalized(want.select("msg_id", "idlink_va").collect())
+    report = spark.read.parquet(folders.totals).first()
+    assert (report.documents, report.failed) == (want.count(), 0) and spark.read.parquet(folders.feed).count() == want.count()
