@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from clickenrich.operators import enrich
 from clickenrich.operators.lookups import BROADCAST, SHUFFLE, dangling_action_keys
 from clickenrich.operators.snapshots import current_visits, distinct_hits
+from clickenrich.plans.batch import batch_enrich_notifications
 from clickenrich.sources.tables import read_table
 from conftest import tables
 from oracle import normalized
@@ -48,6 +49,19 @@ def test_wide_hits_move_once(spark):
     assert len([columns for columns in moved if "custom_dimension_1" in columns]) == 1
 
 
+def test_matches_that_know_their_visit_are_not_looked_up(spark):
+    hits, visits, actions = _tables(spark, "sf0.001")
+    matches = hits.select(F.col("idlink_va").alias("msg_id"), "idlink_va", "idvisit").distinct()
+    want = enrich.enrich_hits(hits, visits, actions, BROADCAST, matches)
+    got = enrich.enrich_hits(hits, visits, actions, SHUFFLE, matches)
+    assert normalized(got.select(want.columns).collect()) == normalized(want.collect())
+
+    notes = read_table(spark, tables("sf0.001"), "notifications")
+    plan = batch_enrich_notifications(notes, hits, visits, actions, SHUFFLE)._jdf.queryExecution().optimizedPlan().toString()
+    # Message to hit, then at the visit: messages, names (found in the dictionary) and the visit.
+    assert len(re.findall(r"Join (?:Inner|LeftOuter)", plan)) == 5
+
+
 def test_joins_hand_on_few_columns(spark):
     """The hundred fields of a document are laid out once, after the last join."""
     hits, visits, actions = _tables(spark, "sf0.001")
