@@ -40,10 +40,11 @@ def current_visits(visits: DataFrame, columns: Sequence[str] = tuple(VISITS_SCHE
     so each task first reduces its own rows to one per visit before the
     shuffle. A visit with very many states (a robot) therefore costs one row
     per task in the exchange, not one row per state. The result does not
-    depend on the order in which the states arrive. Only ``columns`` are moved.
+    depend on the order in which the states arrive. Only ``columns`` are moved,
+    packed before they are compared, so that a step copies a state as a whole.
     """
-    state = F.struct(*[F.col(c) for c in columns])
-    latest = visits.groupBy("idvisit").agg(F.max_by(state, F.col("visit_last_action_time")).alias("s"))
+    packed = visits.select("idvisit", "visit_last_action_time", F.struct(*columns).alias("state"))
+    latest = packed.groupBy("idvisit").agg(F.max_by("state", "visit_last_action_time").alias("s"))
     # The key itself, so that Spark knows the rows to lie by visit already.
     return latest.select([F.col(c) if c == "idvisit" else F.col("s").getField(c).alias(c) for c in columns])
 

@@ -80,3 +80,11 @@ def test_dangling_counts_agree(spark):
     h, v = distinct_hits(hits), current_visits(visits)
     assert Counter(map(tuple, dangling_action_keys(h, v, actions, BROADCAST).collect())) == \
         Counter(map(tuple, dangling_action_keys(h, v, actions, SHUFFLE).collect()))
+
+
+def test_visit_states_are_packed_before_they_are_compared(spark):
+    """Else every step of the comparison copies the columns one by one."""
+    _, visits, _ = _tables(spark, "sf0.001")
+    plan = current_visits(visits)._jdf.queryExecution().optimizedPlan().toString()
+    compared = re.search(r"max_by\((.*?), visit_last_action_time", plan)
+    assert compared and "struct(" not in compared.group(1)
